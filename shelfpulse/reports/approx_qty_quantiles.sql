@@ -1,0 +1,7 @@
+-- Percentiles of the quantity per sale for each line and year.
+SELECT line_id, year(sold_at)::int AS year, count(*) AS row_count,
+       quantile_disc(qty, 0.5) AS p50, quantile_disc(qty, 0.9) AS p90,
+       quantile_disc(qty, 0.99) AS p99
+FROM sale_records
+WHERE qty IS NOT NULL
+GROUP BY ALL
