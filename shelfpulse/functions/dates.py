@@ -8,6 +8,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A year and a month; both are None for the period of rows without a time.
+Period = tuple[int | None, int | None]
+
 PERIOD_KEYS = ("year", "month")
 EPOCH = date(1970, 1, 1)
 
@@ -31,8 +34,8 @@ def during(time: str, start: date, end: date) -> Column:
     return (F.col(time) >= midnight(start)) & (F.col(time) < midnight(end))
 
 
-def in_periods(time: str, periods: Collection[tuple[int | None, int | None]]) -> Column:
-    """Whether ``time`` lies in one of the (year, month) periods; (None, None) is the null time.
+def in_periods(time: str, periods: Collection[Period]) -> Column:
+    """Whether ``time`` lies in one of the periods.
 
     Runs of months become ranges, which let a scan skip files; ``year()`` would not.
     """
@@ -66,6 +69,14 @@ def month_number() -> Column:
     return F.col("year") * 12 + F.col("month")
 
 
+def is_period_among(periods: Collection[Period]) -> Column:
+    """Whether the ``year`` and ``month`` columns name one of the periods; never null."""
+    numbers = sorted(year * 12 + month for year, month in periods if year is not None)
+    return F.when(F.col("year").isNull(), (None, None) in periods).otherwise(
+        month_number().isin(numbers)
+    )
+
+
 def months_since(start: date, time: str) -> Column:
     """Calendar months from the month of ``start`` to that of ``time``; negative before it."""
     return (F.year(time) - start.year) * 12 + F.month(time) - start.month

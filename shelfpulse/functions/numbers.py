@@ -27,3 +27,12 @@ def ratio(amount: Column, base: Column) -> Column:
 def growth(amount: Column, base: Column) -> Column:
     """The relative change from ``base`` to ``amount``, or null unless the base is positive."""
     return ratio(amount, base) - 1
+
+
+def fingerprint(*columns: str) -> Column:
+    """A 64-bit ``fingerprint`` of a group's rows, which counts repeats but ignores their order."""
+    # The hash skips nulls, so without the flags (1, null) would equal (null, 1).
+    row_hash = F.xxhash64(*columns, *[F.isnull(name) for name in columns])
+    # Summed in quarters, which cannot overflow in a group of under 2**47 rows.
+    quarters = [F.sum(F.shiftright(row_hash, bits).bitwiseAND(0xFFFF)) for bits in (0, 16, 32, 48)]
+    return F.xxhash64(*quarters, F.bit_xor(row_hash)).alias("fingerprint")

@@ -41,15 +41,6 @@ def lower_set(texts: Column | str) -> Column:
     return F.array_distinct(F.transform(F.array_compact(texts), F.lower))
 
 
-def parsed_once(parsed: Column) -> Column:
-    """Select a costly parse so that it runs once per row.
-
-    Spark copies an ordinary column's expression into every filter that uses it. A generator's
-    output is never copied.
-    """
-    return F.explode(F.array(parsed))
-
-
 def _fold(name: str) -> str:
     decomposed = unicodedata.normalize("NFD", name)
     bare = "".join(char for char in decomposed if not unicodedata.category(char).startswith("M"))

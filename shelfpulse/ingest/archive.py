@@ -1,36 +1,46 @@
-"""An archive of the raw sales as plain Parquet in ``year=/month=`` folders."""
+"""An archive of the raw sales, as Parquet files by year and month."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import PERIOD_KEYS, with_period
-from shelfpulse.functions.numbers import row_count, total_qty
+from shelfpulse.functions.dates import PERIOD_KEYS, Period, in_periods, with_period
+from shelfpulse.functions.numbers import fingerprint, row_count, total_qty
 from shelfpulse.ingest.sales_table import sale_span
 from shelfpulse.schemas import PERIOD, SALE_RECORDS, struct
+from shelfpulse.sinks.tables import VersionedTable
 
 
-def archive_sales(records: DataFrame, path: str) -> None:
-    """Write records to the archive, replacing the months they fall in and keeping all others.
+class SalesArchive:
+    """Sale records, unchanged, in a folder per month; undated records have one of their own."""
 
-    Undated records have a folder of their own. Rebalancing gives a small month one file and a
-    large month as many tasks as it needs.
-    """
-    (
-        with_period(records)
-        .hint("rebalance", *PERIOD_KEYS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PERIOD_KEYS)
-        .parquet(path)
-    )
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = struct(SALE_RECORDS, PERIOD)
+        self.table = VersionedTable(spark, f"{folder}/sales_archive", schema, PERIOD_KEYS)
 
+    def update(self, records: DataFrame) -> bool:
+        """Replace the months that ``records`` fall in and keep all others.
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archived records. A filter on ``year`` and ``month`` reads only that month's files."""
-    return spark.read.schema(struct(SALE_RECORDS, PERIOD)).parquet(path)
+        A month that already holds just these records is not written again, so a nightly run over
+        the whole history shuffles and stores only what has changed. False if nothing has.
+        """
+        if self.table.batches():
+            differing = _fingerprints(with_period(records)).subtract(_fingerprints(self.read()))
+            changed = self.table.partitions_of(differing)
+            if not changed:
+                return False
+            records = records.where(in_periods("sold_at", changed))
+        return self.table.replace(with_period(records))
 
+    def read(self, *periods: Period) -> DataFrame:
+        """All records, or those of some months, for which no other month's files are opened."""
+        return self.table.read(periods or None)
 
-def archive_contents(archive: DataFrame) -> DataFrame:
-    """What the archive holds for each month."""
-    file_count = F.count_distinct("file_id").alias("file_count")
-    return archive.groupBy(*PERIOD_KEYS).agg(row_count(), file_count, total_qty(), *sale_span())
+    def contents(self) -> DataFrame:
+        """What the archive holds for each month."""
+        file_count = F.count_distinct("file_id").alias("file_count")
+        months = self.read().groupBy(*PERIOD_KEYS)
+        return months.agg(row_count(), file_count, total_qty(), *sale_span())
+
+
+def _fingerprints(records: DataFrame) -> DataFrame:
+    return records.groupBy(*PERIOD_KEYS).agg(row_count(), fingerprint(*SALE_RECORDS.names))

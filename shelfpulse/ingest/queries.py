@@ -1,4 +1,4 @@
-"""Ingest jobs over a folder of input tables.
+"""Ingest jobs over drop folders and over a folder of input tables.
 
 They store their tables in ``output``, or in scratch space if none is given.
 """
@@ -13,6 +13,31 @@ from shelfpulse.sinks.tables import save_snapshot
 from shelfpulse.sources.dataset import read_sales, read_table, table_path
 
 
+def load_workbooks(
+    spark: SparkSession, drop_folder: str, output: str | None = None, legacy: bool = False
+) -> DataFrame:
+    """Load the new workbooks of a drop folder into the sales table, and return that table.
+
+    Rejected files are listed with their reasons in the table ``sales_workbooks``. With ``legacy``,
+    old xls files are loaded too.
+    """
+    sales = sales_table(spark, output_folder(spark, output))
+    workbooks.WorkbookLoader(sales, legacy).load(drop_folder)
+    return sales.read()
+
+
+def load_csv_exports(
+    spark: SparkSession, export_folder: str, batch: str, output: str | None = None
+) -> DataFrame:
+    """Load a folder of CSV exports into the sales table as one batch, and return that table.
+
+    Bad lines are kept with their places and reasons in the table ``csv_quarantine``.
+    """
+    folder = output_folder(spark, output)
+    csv_exports.load_exports(spark, export_folder, folder, batch)
+    return sales_table(spark, folder).read()
+
+
 def parquet_folder_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, batch: str | None = None
 ) -> DataFrame:
@@ -63,17 +88,14 @@ def search_post_upsert(
     return found.read()
 
 
-def sales_archive_update(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Archive the raw sales by month, replacing earlier copies, and sum up the archive."""
-    path = f"{output_folder(spark, output)}/sales_archive"
-    archive.archive_sales(read_sales(spark, data_dir), path)
-    return archive.archive_contents(archive.read_archive(spark, path))
-
-
 def raw_sales_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive the raw sales twice over, to show that a store replaces months and adds none."""
-    folder = output_folder(spark, output)
-    sales_archive_update(spark, data_dir, folder)
-    return sales_archive_update(spark, data_dir, folder)
+    """Archive the raw sales by month, replacing earlier copies, and sum up the archive.
+
+    The update runs twice: the second run holds what was stored against the sales, and writes a
+    month again only if the two differ.
+    """
+    sales = read_sales(spark, data_dir)
+    stored = archive.SalesArchive(spark, output_folder(spark, output))
+    stored.update(sales)
+    stored.update(sales)
+    return stored.contents()

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-# A key is hot above one part in HOT_KEY_PARTS of all rows, so there are fewer hot keys than that.
-HOT_KEY_PARTS = 1000
+from shelfpulse.operators.frequent import frequent_values
+
+# A key is hot from this share of all rows, which also bounds the number of hot keys.
+HOT_KEY_SHARE = 0.002
 # Below this many rows a key is not worth spreading, whatever its share.
 HOT_KEY_MIN_ROWS = 1000
 
@@ -39,9 +41,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """The hashes of the keys that hold too many rows for one task. Null can be such a key."""
-    least = max(rows.count() // HOT_KEY_PARTS, HOT_KEY_MIN_ROWS)
-    counts = rows.groupBy(F.xxhash64(*on).alias("key")).count()
-    return [row.key for row in counts.where(F.col("count") > least).collect()]
+    frequent = frequent_values(rows, F.xxhash64(*on), HOT_KEY_SHARE, HOT_KEY_SHARE / 2)
+    return [row.value for row in frequent.where(F.col("count") > HOT_KEY_MIN_ROWS).collect()]
 
 
 def salted_join(

@@ -2,9 +2,10 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.evaluation import once_per_row
 from shelfpulse.operators.joins import lookup_join
 
 # How many of a name's last characters serve as the join key.
@@ -24,23 +25,28 @@ def join_on_phrase(
     phrase = F.lower(F.concat(name, F.lit(suffix)))
     bare_name = F.left(phrase, F.length(phrase) - len(word))
     phrases = names.withColumns(
-        {"_phrase": phrase, "_anchor": F.right(bare_name, F.lit(_ANCHOR_LENGTH))}
-    )
-
-    padded = F.concat(F.lit(" " * _ANCHOR_LENGTH), "_text")
-    before_word = f"(?s)(?=(.{{{_ANCHOR_LENGTH}}}){re.escape(word)})"
-    # Shorter endings are offered too, for names with fewer characters than the anchor.
-    endings = F.transform(
-        F.regexp_extract_all(padded, F.lit(before_word), 1),
-        lambda found: F.array(*[F.right(found, F.lit(n)) for n in range(_ANCHOR_LENGTH + 1)]),
+        {"_phrase": phrase, "_anchor": F.left(F.reverse(bare_name), F.lit(_ANCHOR_LENGTH))}
     )
+    # Shorter endings are offered only if some name has fewer characters than the anchor.
+    lengths = phrases.agg(F.collect_set(F.length("_anchor"))).first()[0] or [_ANCHOR_LENGTH]
+    endings = F.concat(*[_endings_before(F.col("_text"), word, length) for length in lengths])
     candidates = (
-        texts.withColumn("_text", F.lower(text))
+        texts.withColumn("_text", once_per_row(F.lower(text)))
         .where(F.col("_text").contains(word))
-        .withColumn("_anchor", F.explode(F.array_distinct(F.flatten(endings))))
+        .withColumn("_anchor", F.explode(F.array_distinct(endings)))
     )
     return (
         lookup_join(candidates, phrases, ["_anchor"])
         .where(F.contains("_text", "_phrase"))
         .drop("_anchor", "_text", "_phrase")
     )
+
+
+def _endings_before(text: Column, word: str, length: int) -> Column:
+    """The ``length`` characters before every occurrence of ``word``, also of overlapping ones.
+
+    They are read and returned backwards, so that the pattern begins with a letter to scan for.
+    """
+    backwards = word[::-1]
+    pattern = f"(?s){re.escape(backwards[:1])}(?={re.escape(backwards[1:])}(.{{{length}}}))"
+    return F.regexp_extract_all(F.reverse(text), F.lit(pattern), 1)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.numbers import row_count, total_qty
-from shelfpulse.ingest.sales_table import load_parquet_files, sales_table
+from shelfpulse.ingest.sales_table import load_opening_sales, sales_table
 from shelfpulse.ingest.workbooks import WorkbookLoader
 from shelfpulse.operators.stacking import stack_labelled
 from shelfpulse.plans.steps import DayRun
@@ -18,7 +18,7 @@ from shelfpulse.rollups.targets import BY_LINE_MONTH, ROLLUPS, Rollup, monthly_g
 from shelfpulse.sinks.scratch import checkpointed
 from shelfpulse.sinks.tables import AppendTable
 from shelfpulse.social.search import Search, line_posts_table, posts_about
-from shelfpulse.sources.dataset import read_tables, table_path
+from shelfpulse.sources.dataset import read_tables
 
 _log = logging.getLogger(__name__)
 
@@ -41,8 +41,7 @@ def run_day(
     sales, targets = sales_table(spark, run.folder), target_tables(run)
     posts = line_posts_table(spark, run.folder)
 
-    opening = table_path(data_dir, "sale_records")
-    run.step("opening_sales", lambda: load_parquet_files(sales, opening, "opening"))
+    run.step("opening_sales", lambda: load_opening_sales(sales, data_dir))
     run.step("workbooks", lambda: WorkbookLoader(sales, legacy).load(drop_folder))
     load_targets(run, sales.read(), targets)
 

@@ -1,22 +1,47 @@
-"""Set-up jobs over a folder of input tables."""
+"""The daily run, and the set-up of the SQL database over its tables."""
 
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.plans import warehouse
+from shelfpulse.ingest.sales_table import load_opening_sales, sales_table
+from shelfpulse.plans import daily, warehouse
+from shelfpulse.plans.steps import DayRun
+from shelfpulse.rollups.best_sellers import DEFAULT_PERIOD
 from shelfpulse.sinks.scratch import output_folder
-from shelfpulse.sources.dataset import read_sales
+from shelfpulse.social.search import Search
+
+
+def run_daily(
+    spark: SparkSession,
+    data_dir: str,
+    drop_folder: str,
+    output: str,
+    run_date: date,
+    period: tuple[int, int] = DEFAULT_PERIOD,
+    search: Search = Search(),
+    legacy: bool = False,
+    retry_wait_seconds: float = 300,
+) -> DataFrame:
+    """Ingest workbooks, load the four roll-ups, then store posts about the best-selling line.
+
+    A step that fails is tried once more after ``retry_wait_seconds``. Running the job again for
+    the same date goes on where it stopped.
+    """
+    run = DayRun(spark, output, run_date, retry_wait_seconds)
+    return daily.run_day(run, data_dir, drop_folder, period, search, legacy)
 
 
 def warehouse_setup(
     spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Create a database with the sales table and its targets, and show what is stored.
+    """Create a database with the sales table and its targets, load the sales, and describe it.
 
     Without a ``database`` name a new one is made up, so a trial cannot drop anyone's sales table.
     """
     database = database or f"shelfpulse_{uuid4().hex}"
-    location = f"{output_folder(spark, output)}/{database}.db"
-    warehouse.set_up(read_sales(spark, data_dir), database, location)
+    folder = output_folder(spark, output)
+    warehouse.define_tables(spark, database, folder)
+    load_opening_sales(sales_table(spark, folder), data_dir)
     return warehouse.describe(spark, database)

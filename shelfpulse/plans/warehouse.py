@@ -7,32 +7,39 @@ from shelfpulse.functions.numbers import row_count
 from shelfpulse.operators.stacking import stack_labelled
 from shelfpulse.rollups.targets import ROLLUPS
 from shelfpulse.schemas import SALE
+from shelfpulse.sinks import files
 
 TABLES = {"sales": SALE, **{rollup.name: rollup.schema() for rollup in ROLLUPS}}
 
 
-def set_up(sales: DataFrame, database: str, location: str) -> None:
-    """Create the database and its tables where missing, and load ``sales`` into a new sales table.
+def define_tables(spark: SparkSession, database: str, folder: str) -> None:
+    """Create the database and the targets where missing, and drop and recreate the sales table.
 
-    An earlier sales table is dropped; targets that exist keep their rows.
+    The tables are external and lie where the jobs that write to ``folder`` put their rows. So SQL
+    sees every later load after a ``REFRESH TABLE``, and dropping a table removes no file.
     """
-    spark = sales.sparkSession
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER({name}) LOCATION {location}",
         name=database,
-        location=location,
+        location=files.make_folder(spark, f"{folder}/{database}.db"),
     )
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER({name})", name=f"{database}.sales")
+    sales = f"{database}.sales"
+    if spark.catalog.tableExists(sales) and spark.catalog.getTable(sales).tableType != "EXTERNAL":
+        raise ValueError(f"{sales} is not an external table; dropping it would delete its rows")
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER({name})", name=sales)
     for name, schema in TABLES.items():
         if not spark.catalog.tableExists(f"{database}.{name}"):
-            spark.catalog.createTable(f"{database}.{name}", source="parquet", schema=schema)
-    sales.select(SALE.names).write.format("parquet").mode("append").saveAsTable(f"{database}.sales")
+            path = files.make_folder(spark, f"{folder}/{name}")
+            spark.catalog.createTable(
+                f"{database}.{name}", path, "parquet", schema, recursiveFileLookup="true"
+            )
 
 
 def describe(spark: SparkSession, database: str) -> DataFrame:
     """One row per table and column as the catalog has them, with the table's row count."""
     described = {}
     for name in TABLES:
+        spark.catalog.refreshTable(f"{database}.{name}")
         table = spark.table(f"{database}.{name}")
         columns = [
             F.struct(

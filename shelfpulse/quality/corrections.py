@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import PERIOD_KEYS, with_period
+from shelfpulse.functions.dates import PERIOD_KEYS, is_period_among, with_period
 from shelfpulse.functions.numbers import row_count, total_qty
 from shelfpulse.operators.joins import lookup_join
 from shelfpulse.operators.ranking import top_per_group
@@ -28,7 +28,7 @@ class CorrectableSales:
 
     def __init__(self, spark: SparkSession, folder: str):
         totals = struct(PERIOD, **dict.fromkeys(_AMOUNTS, BIGINT))
-        self.totals = VersionedTable(spark, f"{folder}/corrected_totals", totals, PERIOD_KEYS)
+        self.totals = VersionedTable(spark, f"{folder}/corrected_totals", totals)
         self.records = VersionedTable(
             spark, f"{folder}/corrected_sales", struct(SALE_RECORDS, PERIOD), PERIOD_KEYS
         )
@@ -53,7 +53,10 @@ class CorrectableSales:
         if not months:
             return False
         kept = lookup_join(self.records.read(months), superseded, ["file_id"], "left_anti")
-        self.totals.replace(_restated(self.totals.read(months), kept), partitions=months)
+        totals, is_affected = self.totals.read(), is_period_among(months)
+        self.totals.replace(
+            stack(totals.where(~is_affected), _restated(totals.where(is_affected), kept))
+        )
         self.records.replace(kept, partitions=months)
         return True
 

@@ -5,26 +5,20 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import PERIOD_KEYS, days_between, with_period
 from shelfpulse.functions.numbers import row_count, sum_or_zero
+from shelfpulse.operators.stacking import stack_labelled
 from shelfpulse.schemas import SALE
 
 
 def column_profile(records: DataFrame) -> DataFrame:
-    """Rows, nulls, different values and doubtful values of each business column, in one scan.
+    """Rows, nulls, different values and doubtful values of each business column.
 
     Doubtful are ids and quantities of 0 or less, names that are empty or have outer spaces, and
     sales dated after they were loaded.
+
+    Each column is scanned and counted by itself. From Parquet that reads no byte twice, whereas six
+    distinct counts in one aggregation would copy every row seven times.
     """
-    figures = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            row_count(),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
-            F.count_if(_is_doubtful(name)).alias("suspect_count"),
-        )
-        for name in SALE.names
-    ]
-    return records.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    return stack_labelled("column_name", {name: _figures(records, name) for name in SALE.names})
 
 
 def arrival_delays(records: DataFrame, grace_days: int = 7) -> DataFrame:
@@ -45,6 +39,16 @@ def arrival_delays(records: DataFrame, grace_days: int = 7) -> DataFrame:
     )
 
 
+def _figures(records: DataFrame, name: str) -> DataFrame:
+    values = records.groupBy(name).agg(row_count(), F.count_if(_is_doubtful(name)).alias("suspect"))
+    return values.agg(
+        sum_or_zero("row_count").alias("row_count"),
+        sum_or_zero(F.when(F.col(name).isNull(), F.col("row_count"))).alias("null_count"),
+        F.count(name).alias("distinct_count"),
+        sum_or_zero("suspect").alias("suspect_count"),
+    )
+
+
 def _is_doubtful(name: str) -> Column:
     value = F.col(name)
     if name == "sold_at":

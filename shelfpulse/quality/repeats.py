@@ -7,7 +7,7 @@ sales, so repeats can only be found by whole loads and never by ``distinct``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.numbers import row_count, total_qty
+from shelfpulse.functions.numbers import fingerprint, row_count, total_qty
 from shelfpulse.operators.joins import lookup_join
 from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.operators.stacking import stack
@@ -40,7 +40,7 @@ def copied_files(records: DataFrame) -> DataFrame:
     Only the nominated files are then compared row by row. Any that turn out to differ are grouped
     again among themselves, so a fingerprint collision costs time but cannot change the answer.
     """
-    loads = records.groupBy(LOAD).agg(row_count(), total_qty(), _fingerprint().alias("fingerprint"))
+    loads = records.groupBy(LOAD).agg(row_count(), total_qty(), fingerprint(*SALE.names))
     undecided = checkpointed(_latest(loads))
     copies = []
     while True:
@@ -57,12 +57,6 @@ def _latest(loads: DataFrame) -> DataFrame:
     return top_per_group(loads, ["file_id"], [F.desc("loaded_at")], 1).drop("rank")
 
 
-def _fingerprint() -> Column:
-    # A row that occurs twice cancels out of the XOR; the sum of the low bits still counts it.
-    row_hash = F.xxhash64(*SALE.names)
-    return F.xxhash64(F.bit_xor(row_hash), F.max(row_hash), F.sum(row_hash.bitwiseAND(0xFFFF)))
-
-
 def _nominate_originals(files: DataFrame) -> DataFrame:
     alike = ["row_count", "fingerprint"]
     groups = files.groupBy(alike).agg(F.min("file_id").alias("original_id"), F.count("*").alias("n"))

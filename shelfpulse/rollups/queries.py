@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.dates import midnight
 from shelfpulse.rollups import best_sellers, loads, refresh, targets
 from shelfpulse.rollups.best_sellers import DEFAULT_PERIOD
+from shelfpulse.rollups.database import load_database_rollups
 from shelfpulse.rollups.targets import BY_BRAND_LINE, BY_BRAND_MONTH, BY_LINE_MONTH, BY_MONTH
 from shelfpulse.sinks.scratch import output_folder
 from shelfpulse.sinks.tables import save_snapshot
+from shelfpulse.sources.database import Database
 from shelfpulse.sources.dataset import read_sales
 
 _YEAR_END_RUNS = (date(2019, 12, 31), date(2020, 1, 1), date(2020, 1, 2))
@@ -158,6 +160,18 @@ def rollup_drift_check(
     return refresh.drift(BY_LINE_MONTH, save_snapshot(BY_LINE_MONTH.of_sales(earlier), path), sales)
 
 
+def load_database(
+    spark: SparkSession, sales_table: str, run_date: date, connections: int = 16
+) -> DataFrame:
+    """Roll up the sales of an outside database and append the four targets there.
+
+    The address and login come from SHELFPULSE_JDBC_URL, SHELFPULSE_JDBC_USER and
+    SHELFPULSE_JDBC_PASSWORD.
+    """
+    database = Database.from_environment(spark, connections)
+    return load_database_rollups(database, sales_table, run_date)
+
+
 def _split_at(records: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     is_earlier = F.col("loaded_at") < midnight(day)
     return records.where(is_earlier), records.where(~is_earlier)

@@ -1,17 +1,19 @@
 """The Spark session that the command line runs its jobs in."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
     # Checkpoint files go once the frame that reads them is gone, so long streams do not pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state is kept off the heap, so it can outgrow an executor's memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
-def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+def open_session() -> SparkSession:
     """Start or reuse a session; master, memory and partition counts come from ``spark-submit``."""
-    chosen = {**_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("shelfpulse").config(map=chosen).getOrCreate()
+    new = SparkSession.builder.appName("shelfpulse").config(map=_SETTINGS)
+    return SparkSession.getActiveSession() or new.getOrCreate()

@@ -35,10 +35,12 @@ def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its absolute path."""
     store, location = _open(spark, path)
     if not store.mkdirs(location):
         raise OSError(f"cannot create {path}")
+    return store.makeQualified(location).toString()
 
 
 class OwnFolder:

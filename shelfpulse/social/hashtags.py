@@ -3,14 +3,13 @@
 A tag is a hashtag in lower case, and a post carries a tag once however often it lists it.
 """
 
-from math import ceil
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.text import written_hashtags
 from shelfpulse.operators.components import connected_components
 from shelfpulse.operators.cooccurrence import similar_items
+from shelfpulse.operators.frequent import frequent_values
 from shelfpulse.operators.joins import lookup_join
 from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.sinks.scratch import checkpointed
@@ -88,15 +87,8 @@ def frequent_tags(posts: DataFrame, share: float = 0.005, error: float = 0.001)
     Counts are off by at most ``error`` of all uses. No tag at or above the share is missed, and
     none below ``share - error`` is reported.
     """
-    # A frequent-items sketch with n slots is off by at most 3.5 / n; aim at half the error.
-    slots, most = ceil(7 / error), ceil(1 / (share - error))
-    sketch = F.call_function("approx_top_k", "tag", F.lit(most), F.lit(max(slots, most)))
-    return (
-        post_tags(posts)
-        .agg(sketch.alias("frequent"), F.count("*").alias("total_uses"))
-        .select(F.inline("frequent").alias("tag", "post_count"), "total_uses")
-        .where(F.col("post_count") >= (share - error / 2) * F.col("total_uses"))
-    )
+    frequent = frequent_values(post_tags(posts), F.col("tag"), share, error)
+    return frequent.toDF("tag", "post_count", "total_uses")
 
 
 def tag_groups(posts: DataFrame, least_posts: int = 3, one_in: int = 10) -> DataFrame:

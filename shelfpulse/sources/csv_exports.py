@@ -7,9 +7,9 @@ with built-in expressions. No field spans lines, so large files split over many
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DataType
 
-from shelfpulse.functions.text import parsed_once
+from shelfpulse.functions.evaluation import once_per_row
 from shelfpulse.operators.joins import lookup_join
 from shelfpulse.schemas import BIGINT, SALE, SALE_HEADINGS, STRING, TIME
 from shelfpulse.sinks import files
@@ -50,22 +50,22 @@ def check_lines(lines: DataFrame) -> DataFrame:
     first column with a bad value. Empty lines and headings are neither sales nor failures.
     """
     line = F.col("raw_row")
-    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    texts = {field.name: _unquoted(F.get("_fields", index)) for index, field in enumerate(SALE)}
+    texts = {f"_{name}": _unquoted(F.get("_fields", at)) for at, name in enumerate(SALE.names)}
     bad_values = [
-        F.when(F.col(field.name).isNotNull() & _typed(field).isNull(), field.name)
+        F.when(F.col(f"_{field.name}").isNotNull() & F.col(field.name).isNull(), field.name)
         for field in SALE
         if field.dataType != STRING
     ]
     is_skipped = line.isin("", _HEADER)
-    reason = F.coalesce(F.when(F.col("_fields").isNull(), "shape"), *bad_values)
+    has_shape = F.array_size("_fields").eqNullSafe(len(SALE))
+    reason = F.coalesce(F.when(~has_shape, "shape"), *bad_values)
     return (
-        lines.withColumn("_fields", parsed_once(F.when(line.rlike(_LINE), pieces)))
+        lines.withColumn("_fields", _fields(line))
         .withColumns(texts)
-        .withColumn("reason", F.when(~is_skipped, reason))
+        .withColumns({field.name: _typed(F.col(f"_{field.name}"), field.dataType) for field in SALE})
+        .withColumn("reason", once_per_row(F.when(~is_skipped, reason)))
         .withColumn("is_sale", ~is_skipped & F.col("reason").isNull())
-        .withColumns({field.name: _typed(field) for field in SALE})
-        .drop("_fields")
+        .drop("_fields", *texts)
     )
 
 
@@ -93,13 +93,16 @@ def numbered_failures(checked: DataFrame) -> DataFrame:
     return lookup_join(failures, shifts, _SPLIT).select("file_name", row_no, "raw_row", "reason")
 
 
+def _fields(line: Column) -> Column:
+    """A line's fields, still quoted; null if its quotes are wrong. Most lines have no quotes."""
+    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), pieces)
+
+
 def _unquoted(piece: Column) -> Column:
-    inner = F.replace(piece.substr(F.lit(2), F.length(piece) - 2), F.lit('""'), F.lit('"'))
-    return F.when(piece.isin("", '""'), None).when(piece.startswith('"'), inner).otherwise(piece)
+    inner = F.regexp_replace(piece, r'\A"|"\z|"(")', "$1")
+    return F.nullif(F.when(piece.startswith('"'), inner).otherwise(piece), F.lit(""))
 
 
-def _typed(field: StructField) -> Column:
-    text = F.col(field.name)
-    if field.dataType == STRING:
-        return text
-    return F.when(text.rlike(_FORMATS[field.dataType]), text.try_cast(field.dataType))
+def _typed(text: Column, kind: DataType) -> Column:
+    return text if kind == STRING else F.when(text.rlike(_FORMATS[kind]), text.try_cast(kind))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shelfpulse.functions.text import parsed_once
+from shelfpulse.functions.evaluation import once_per_row
 from shelfpulse.schemas import AUTHOR, BIGINT, ENTITIES, STRING, struct
 
 STATUS = struct(
@@ -51,7 +51,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .otherwise("unreadable")
     )
     return (
-        pages.withColumn("_elements", parsed_once(elements))
+        pages.withColumn("_elements", once_per_row(elements))
         .withColumns({"statuses": answer["statuses"], "outcome": outcome})
         .drop("_elements")
     )
@@ -61,7 +61,7 @@ def with_statuses(parsed: DataFrame) -> DataFrame:
     """One row per typed ``status`` and its ``position``; both are null for a page without any."""
     return parsed.select(
         "page_id", "fetched_at", "outcome", F.posexplode_outer("statuses").alias("position", "json")
-    ).withColumn("status", parsed_once(F.from_json("json", STATUS)))
+    ).withColumn("status", once_per_row(F.from_json("json", STATUS)))
 
 
 def sightings(parsed: DataFrame) -> DataFrame:

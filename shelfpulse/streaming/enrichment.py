@@ -12,6 +12,7 @@ from shelfpulse.operators.stacking import stack
 from shelfpulse.schemas import BIGINT, INT, STRING, TIME, struct
 from shelfpulse.sinks.scratch import checkpointed
 from shelfpulse.sinks.tables import VersionedTable
+from shelfpulse.streaming.deliveries import without_nearby_copies
 from shelfpulse.streaming.feeds import finish, for_each_batch, rows_behind_watermark
 
 _log = logging.getLogger(__name__)
@@ -83,7 +84,8 @@ class PostEnrichment:
 
     def _once(self, stream: DataFrame, time: str, event_time: str) -> DataFrame:
         return (
-            stream.withColumn(event_time, as_instant(F.col(time)))
+            without_nearby_copies(stream, "post_id")
+            .withColumn(event_time, as_instant(F.col(time)))
             .withWatermark(event_time, f"{int(self.disorder.total_seconds())} seconds")
             .dropDuplicates(["post_id", event_time])
         )
