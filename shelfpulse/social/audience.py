@@ -32,7 +32,7 @@ def audience_facets(posts: DataFrame, lines: DataFrame, retailer: str = RETAILER
 
 
 class LineReach:
-    """HyperLogLog sketches of each line's authors per month, of at most 8 kB each.
+    """HyperLogLog sketches of each line's authors per month, of about 16 kB at most.
 
     Sketches merge as sets do, so posts may be added in any batches, late or more than once.
     """

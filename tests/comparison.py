@@ -1,6 +1,8 @@
-"""Holding a Spark result to the result of a SQL statement."""
+"""Looking at Spark results, and holding them to the result of a SQL statement."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -32,6 +34,18 @@ def rows(frame: DataFrame) -> list[tuple]:
     return sorted(tuples(frame.toArrow()), key=_sort_key)
 
 
+def column(frame: DataFrame, name: str | int = 0) -> list:
+    """The values of one column, in the frame's own order."""
+    return frame.select(frame[name]).toArrow()[0].to_pylist()
+
+
+def plan(frame: DataFrame) -> str:
+    """The physical plan that Spark starts from."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same(actual: DataFrame, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
