@@ -49,7 +49,8 @@ def year_and_month(text: str) -> tuple[int, int]:
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
-    return [each for each in inspect.signature(function).parameters.values() if each.name != "spark"]
+    parameters = inspect.signature(function).parameters.values()
+    return [each for each in parameters if each.name != "spark"]
 
 
 def _add_options(command: ArgumentParser, function: Callable) -> None:

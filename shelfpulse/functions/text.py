@@ -13,6 +13,8 @@ _HASHTAG = r"#(?<![^ \t\v]#)([\p{L}\p{M}\p{Nd}_]++)"
 _LINK = r"https?://\S+"
 # A run of letters and digits, or one symbol such as an emoji.
 _WORD = r"[\p{L}\p{M}\p{N}]++|\p{So}"
+# The code points from Latin-1 Supplement to Latin Extended-B.
+_ACCENTED_LATIN = range(0xC0, 0x250)
 
 
 def contains_any_case(text: Column, term: Column) -> Column:
@@ -41,6 +43,16 @@ def lower_set(texts: Column | str) -> Column:
     return F.array_distinct(F.transform(F.array_compact(texts), F.lower))
 
 
+def squeezed(text: Column | str) -> Column:
+    """A text in lower case, without spaces and without the accents of Latin letters.
+
+    Unlike ``folded`` this stays in the JVM, so it is cheap enough for every post.
+    """
+    plain = {char: _fold(char) for char in map(chr, _ACCENTED_LATIN) if char.islower()}
+    bare = F.translate(F.lower(text), "".join(plain), "".join(plain.values()))
+    return F.regexp_replace(bare, r"[ \p{M}]", "")
+
+
 def _fold(name: str) -> str:
     decomposed = unicodedata.normalize("NFD", name)
     bare = "".join(char for char in decomposed if not unicodedata.category(char).startswith("M"))

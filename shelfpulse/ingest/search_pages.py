@@ -92,9 +92,8 @@ class FoundPosts:
         return merge(self.table, seen, self._combine, batch)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(
-            "post_id", "user_name", "text", "favorite_count", "first_seen", "last_seen", "page_count"
-        )
+        values = ["user_name", "text", "favorite_count"]
+        return self.table.read().select("post_id", *values, "first_seen", "last_seen", "page_count")
 
     def _combine(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         return (

@@ -14,7 +14,7 @@ _STARTS = ("k-means||", "random", "random", "random", "random")
 
 
 def seasonal_types(sales: DataFrame, types: int = 4, least_records: int = 24) -> DataFrame:
-    """Cluster the pairs with enough records by the share of those records in each calendar month."""
+    """Cluster the pairs with enough records by how those spread over the calendar months."""
     per_month = F.array(*[F.count_if(F.col("month") == month) for month in range(1, 13)])
     pairs = checkpointed(
         sales.where(all_present("brand_id", "line_id", "sold_at"))

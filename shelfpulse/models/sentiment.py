@@ -50,7 +50,7 @@ def label_posts(posts: DataFrame, ratings: DataFrame, held_out_from: date) -> Da
 
 
 def held_out_accuracy(labelled: DataFrame) -> DataFrame:
-    """The model's accuracy on the test posts, beside that of always guessing the commonest rating."""
+    """The accuracy on the test posts, beside that of always guessing the commonest rating."""
     by_rating = (
         labelled.where(F.col("usage") == "test")
         .groupBy("sentiment")

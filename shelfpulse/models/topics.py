@@ -73,7 +73,9 @@ def _with_terms(texts: DataFrame, retailer: str) -> DataFrame:
         names_line = word.contains(retailer.lower()) if retailer else F.lit(False)
         return (F.length(word) >= _SHORTEST_WORD) & ~names_line
 
-    stop_words = [word for name in _LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(name)]
+    stop_words = [
+        word for name in _LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(name)
+    ]
     remover = StopWordsRemover(
         inputCol="words", outputCol="terms", stopWords=stop_words, caseSensitive=True
     )

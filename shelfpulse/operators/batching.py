@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import EPOCH, midnight, seconds_between
+from shelfpulse.functions.dates import EPOCH, epoch_seconds, midnight
 
 
 def split_by_time(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
@@ -13,7 +13,7 @@ def split_by_time(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
 
     Rows with the same time stay together, and rows without a time go with the first batch.
     """
-    seconds = seconds_between(midnight(EPOCH), F.col(time)).cast("bigint")
+    seconds = epoch_seconds(F.col(time)).cast("bigint")
     shares = [part / count for part in range(1, count)]
     cuts = rows.agg(F.percentile_approx(seconds, shares, 100)).first()[0] if shares else []
     borders = [

@@ -1,15 +1,17 @@
 """Connected components by alternating star steps.
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
-links never grows, the number of passes is polylogarithmic, and a node's neighbours are only ever
-reduced with ``min``, so a hub is never gathered in one task.
+links never grows and the number of passes is polylogarithmic. A node's neighbours are only ever
+reduced with ``min``, and the joins salt the hubs, so no hub is gathered in one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.operators.joins import lookup_join
-from shelfpulse.sinks.scratch import checkpointed, written
+from shelfpulse.operators.joins import hot_key_rows, salted_join
+from shelfpulse.sinks.scratch import written
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -22,33 +24,42 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
         .distinct()
     )
-    while not _are_stars(edges):
-        edges = written(_small_star(checkpointed(_large_star(edges))))
+    hub_links = hot_key_rows(edges.count())
+    while True:
+        are_stars, hubs = _shape(edges, hub_links)
+        if are_stars:
+            break
+        edges = written(_small_star(_large_star(edges, hubs), hubs))
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = leaves.select(F.col("component").alias("node"), "component").distinct()
     return leaves.unionByName(centres)
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return checkpointed(edges.groupBy("high").agg(F.min("low").alias("least")))
+    return edges.groupBy("high").agg(F.min("low").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: Sequence[int]) -> DataFrame:
     """Hand every node's larger neighbours over to its least neighbour."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    joined = lookup_join(edges, least, ["low"], "left")
+    joined = salted_join(edges, least, ["low"], "left", hubs)
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: Sequence[int]) -> DataFrame:
     """Attach every node and its smaller neighbours to the least of them."""
-    joined = lookup_join(edges, _least_neighbours(edges), ["high"])
+    joined = salted_join(edges, _least_neighbours(edges), ["high"], "inner", hubs)
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other link."""
+def _shape(edges: DataFrame, hub_links: int) -> tuple[bool, list[int]]:
+    """Whether only stars are left, and the hashes of the nodes with more than ``hub_links`` links.
+
+    In a star, a node that has a smaller neighbour has no other link.
+    """
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()
+    are_stars = F.count_if((F.col("is_high") == 1) & (F.col("links") > 1)) == 0
+    hubs = F.collect_list(F.when(F.col("links") > hub_links, F.xxhash64("node")))
+    return tuple(nodes.agg(are_stars, hubs).first())

@@ -14,6 +14,8 @@ HOT_KEY_SHARE = 0.002
 # Below this many rows a key is not worth spreading, whatever its share.
 HOT_KEY_MIN_ROWS = 1000
 
+SALT = "_salt"
+
 _WORD_BYTES = 8
 
 
@@ -39,6 +41,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def hot_key_rows(all_rows: int) -> int:
+    """The number of rows above which a key is hot."""
+    return max(int(all_rows * HOT_KEY_SHARE), HOT_KEY_MIN_ROWS)
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """The hashes of the keys that hold too many rows for one task. Null can be such a key."""
     frequent = frequent_values(rows, F.xxhash64(*on), HOT_KEY_SHARE, HOT_KEY_SHARE / 2)
@@ -48,23 +55,33 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
 def salted_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: Sequence[int]
 ) -> DataFrame:
-    """Spread the facts of each hot key over all tasks and give each a copy of its lookup rows.
+    """Spread the facts of each hot key over all tasks and give each a copy of its lookup rows."""
+    if not hot:
+        return facts.join(lookup, list(on), how)
+    copies = with_every_salt(lookup, on, hot)
+    return with_own_salt(facts, on, hot).join(copies, [*on, SALT], how).drop(SALT)
+
+
+def with_own_salt(facts: DataFrame, on: Sequence[str], hot: Sequence[int]) -> DataFrame:
+    """Give each row of a hot key one of many salts, and every other row the salt 0.
 
     The salt comes from a row's values and input partition, not from chance, so a task that is run
     again after an executor is lost sends its rows to the same places.
     """
-    if not hot:
-        return facts.join(lookup, list(on), how)
+    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), _salt_count(facts, on, hot))
+    return facts.withColumn(SALT, salt)
+
+
+def with_every_salt(lookup: DataFrame, on: Sequence[str], hot: Sequence[int]) -> DataFrame:
+    """Copy each row once for every salt that ``with_own_salt`` can give to its key."""
+    salts = F.sequence(F.lit(0), _salt_count(lookup, on, hot) - 1)
+    return lookup.withColumn(SALT, F.explode(salts))
+
+
+def _salt_count(rows: DataFrame, on: Sequence[str], hot: Sequence[int]) -> Column:
     # More salts than partitions, as salted keys are hashed and would leave some partitions idle.
-    salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*on).isin(list(hot))
-    own_salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return (
-        facts.withColumn("_salt", F.when(is_hot, own_salt).otherwise(0))
-        .join(lookup.withColumn("_salt", F.explode(every_salt)), [*on, "_salt"], how)
-        .drop("_salt")
-    )
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.when(F.xxhash64(*on).isin(list(hot)), salts).otherwise(1)
 
 
 def _bytes(size: str) -> int:

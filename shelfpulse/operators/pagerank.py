@@ -12,7 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.operators.joins import hot_keys, lookup_join, salted_join
+from shelfpulse.functions.numbers import sum_or_zero
+from shelfpulse.operators.joins import SALT, hot_keys, salted_join, with_every_salt, with_own_salt
+from shelfpulse.operators.stacking import stack
 from shelfpulse.sinks.scratch import checkpointed, written
 
 # Multiplications per cycle.
@@ -31,35 +33,49 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    outgoing = checkpointed(links.groupBy("source").agg(F.sum("weight").alias("outgoing")))
-    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    edges = written(
-        lookup_join(links, outgoing, ["source"]).select(
-            F.col("source").alias("node"), "target", share
-        )
-    )
-    hot = hot_keys(edges, ["node"])
-
-    state = nodes.select("node", F.lit(0.0).alias("x"), F.lit(1.0).alias("r0"))
-    largest = 1.0
-    while largest > tolerance:
-        state, largest = _advance(written(_with_powers(state, edges, hot)))
+    hot = hot_keys(links, ["source"])
+    matrix = _link_matrix(links, damping, hot).persist()
+    try:
+        state = nodes.select("node", F.lit(0.0).alias("x"), F.lit(1.0).alias("r0"))
+        largest = 1.0
+        while largest > tolerance:
+            state, largest = _advance(written(_with_powers(state, matrix, hot)))
+    finally:
+        matrix.unpersist()
     scores = state.select("node", (F.col("x") + F.col("r0")).alias("score"))
     total = scores.agg(F.sum("score")).first()[0] or 1.0
     return scores.withColumn("score", F.col("score") / total)
 
 
-def _with_powers(state: DataFrame, edges: DataFrame, hot: Sequence[int]) -> DataFrame:
-    """Add the residual's images. Each step passes all known ones along the links, giving one more."""
-    powers = state
-    for known in range(1, _STEPS + 1):
-        sent, received = _POWERS[:known], _POWERS[1 : known + 1]
-        passed = salted_join(edges, powers, ["node"], "inner", hot).selectExpr(
-            "target AS node", *[f"share * {old} AS {new}" for old, new in zip(sent, received)]
-        )
-        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("x", "r0", *received)]
-        powers = state.unionByName(passed, allowMissingColumns=True).groupBy("node").agg(*sums)
-    return powers
+def _link_matrix(links: DataFrame, damping: float, hot: Sequence[int]) -> DataFrame:
+    """The ``share`` of a ``node``'s score that goes to each ``target``.
+
+    It is laid out by its join key once, so that a multiplication shuffles only the vector.
+    """
+    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    shares = salted_join(links, outgoing, ["source"], "inner", hot).select(
+        F.col("source").alias("node"), "target", share
+    )
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = with_own_salt(shares, ["node"], hot)
+    return salted.repartition(partitions, "node", SALT).sortWithinPartitions("node", SALT)
+
+
+def _multiply(matrix: DataFrame, vector: DataFrame, hot: Sequence[int]) -> DataFrame:
+    passed = matrix.hint("merge").join(with_every_salt(vector, ["node"], hot), ["node", SALT])
+    received = F.sum(F.col("share") * F.col("value")).alias("value")
+    return passed.groupBy(F.col("target").alias("node")).agg(received)
+
+
+def _with_powers(state: DataFrame, matrix: DataFrame, hot: Sequence[int]) -> DataFrame:
+    """Add the residual's images to the state."""
+    vector, images = state.select("node", F.col("r0").alias("value")), []
+    for name in _POWERS[1:]:
+        vector = checkpointed(_multiply(matrix, vector, hot))
+        images.append(vector.withColumnRenamed("value", name))
+    sums = [sum_or_zero(name).alias(name) for name in ("x", *_POWERS)]
+    return stack(state, *images).groupBy("node").agg(*sums)
 
 
 def _advance(powers: DataFrame) -> tuple[DataFrame, float]:

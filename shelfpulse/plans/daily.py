@@ -1,7 +1,7 @@
 """The whole day's work: ingest workbooks, load the roll-ups, store posts on the best seller."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cache, partial
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from shelfpulse.operators.stacking import stack_labelled
 from shelfpulse.plans.steps import DayRun
 from shelfpulse.rollups.best_sellers import DEFAULT_PERIOD, best_line, line_name
 from shelfpulse.rollups.loads import target_table
+from shelfpulse.rollups.refresh import current_grain
 from shelfpulse.rollups.targets import BY_LINE_MONTH, ROLLUPS, Rollup, monthly_grain
 from shelfpulse.sinks.scratch import checkpointed
 from shelfpulse.sinks.tables import AppendTable
@@ -35,7 +36,8 @@ def run_day(
 
     The sale records in ``data_dir`` open the sales table on the first day; workbooks from
     ``drop_folder`` add to it. Each step reads what the one before has stored, so the search always
-    follows today's roll-up. The sales table and the four roll-ups must show the same quantity.
+    follows today's roll-up. The roll-ups are brought up to date from the new sales alone; the
+    summary adds up the whole sales table, which must show the same quantity as each of them.
     """
     spark = run.spark
     sales, targets = sales_table(spark, run.folder), target_tables(run)
@@ -43,7 +45,7 @@ def run_day(
 
     run.step("opening_sales", lambda: load_opening_sales(sales, data_dir))
     run.step("workbooks", lambda: WorkbookLoader(sales, legacy).load(drop_folder))
-    load_targets(run, sales.read(), targets)
+    _load_from_grain(run, lambda: current_grain(sales), targets)
 
     line = line_name(best_line(targets[BY_LINE_MONTH].read_batches(run.batch), period))
     if line is None:
@@ -66,7 +68,14 @@ def target_tables(run: DayRun) -> dict[Rollup, AppendTable]:
 
 def load_targets(run: DayRun, sales: DataFrame, targets: Mapping[Rollup, AppendTable]) -> None:
     """Append the day's copy to each target that lacks it, as one step each and from one scan."""
-    grain = cache(lambda: checkpointed(monthly_grain(sales)))
+    _load_from_grain(run, lambda: checkpointed(monthly_grain(sales)), targets)
+
+
+def _load_from_grain(
+    run: DayRun, compute_grain: Callable[[], DataFrame], targets: Mapping[Rollup, AppendTable]
+) -> None:
+    """The grain is computed by the first step that needs it, so a finished day reads no sales."""
+    grain = cache(compute_grain)
 
     def load(rollup: Rollup) -> None:
         targets[rollup].append(rollup.of_grain(grain()), run.batch)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import PERIOD_KEYS, is_period_among, with_period
 from shelfpulse.functions.numbers import row_count, total_qty
-from shelfpulse.operators.joins import lookup_join
+from shelfpulse.operators.joins import fits_broadcast, lookup_join
 from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.operators.stacking import stack
 from shelfpulse.schemas import BIGINT, PERIOD, SALE_RECORDS, struct
-from shelfpulse.sinks.merges import add_totals, merge
+from shelfpulse.sinks.merges import add_totals
 from shelfpulse.sinks.scratch import checkpointed
 from shelfpulse.sinks.tables import VersionedTable
 
@@ -36,7 +36,7 @@ class CorrectableSales:
     def add(self, records: DataFrame, batch: str) -> None:
         """Store a batch of records, once, and count them into the totals."""
         dated = with_period(records)
-        merge(self.records, dated, stack, batch)
+        self.records.append(dated, batch)
         new_totals = _monthly_totals(dated).withColumn("removed_rows", F.lit(0))
         add_totals(self.totals, new_totals, _AMOUNTS, batch)
 
@@ -57,7 +57,11 @@ class CorrectableSales:
         self.totals.replace(
             stack(totals.where(~is_affected), _restated(totals.where(is_affected), kept))
         )
-        self.records.replace(kept, partitions=months)
+        if fits_broadcast(superseded):
+            self.records.keep_only(kept, months)
+        else:
+            # The join has shuffled the records, so they must be sorted into their months again.
+            self.records.replace(kept, partitions=months)
         return True
 
 

@@ -6,7 +6,15 @@ Jobs that store tables do so in ``output``, or in scratch space if none is given
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.functions.numbers import row_count
-from shelfpulse.quality import catalogs, corrections, identity, profile, repeats
+from shelfpulse.quality import (
+    catalogs,
+    corrections,
+    identity,
+    keying,
+    profile,
+    reconciliation,
+    repeats,
+)
 from shelfpulse.sinks.scratch import output_folder
 from shelfpulse.sinks.tables import save_snapshot
 from shelfpulse.sources.dataset import read_sales, read_table, read_tables
@@ -43,6 +51,22 @@ def copied_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.copied_files(read_sales(spark, data_dir))
 
 
+def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's loaded quantity, split into reloads, corrected files, copies and what stands."""
+    return reconciliation.reconcile(*read_tables(spark, data_dir, "sale_records", "sale_files"))
+
+
+def file_register_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that were received but never loaded, or loaded unregistered, too early or again."""
+    tables = read_tables(spark, data_dir, "sale_records", "sale_files")
+    return reconciliation.register_mismatches(*tables)
+
+
+def keying_error_report(spark: SparkSession, data_dir: str, times_usual: int = 10) -> DataFrame:
+    """Quantities far beyond their line's usual sale, and whether they were taken back."""
+    return keying.outsized_sales(read_sales(spark, data_dir), times_usual)
+
+
 def sales_reload_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the sales with only the latest load of each file, and return them."""
     repaired = repeats.without_reloads(read_sales(spark, data_dir))

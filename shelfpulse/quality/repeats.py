@@ -4,7 +4,7 @@ A load is the records with one ``file_id`` and one ``loaded_at``. Equal rows wit
 sales, so repeats can only be found by whole loads and never by ``distinct``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.numbers import fingerprint, row_count, total_qty
@@ -59,7 +59,8 @@ def _latest(loads: DataFrame) -> DataFrame:
 
 def _nominate_originals(files: DataFrame) -> DataFrame:
     alike = ["row_count", "fingerprint"]
-    groups = files.groupBy(alike).agg(F.min("file_id").alias("original_id"), F.count("*").alias("n"))
+    original = F.min("file_id").alias("original_id")
+    groups = files.groupBy(alike).agg(original, F.count("*").alias("n"))
     return lookup_join(files, groups.where("n > 1").drop("n"), alike)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.nulls import all_present
 from shelfpulse.functions.numbers import total_qty
 from shelfpulse.operators.joins import lookup_join
+from shelfpulse.operators.percentiles import exact_percentiles
 from shelfpulse.operators.running import ordered_groups
 from shelfpulse.sinks.scratch import checkpointed
 
@@ -71,22 +72,7 @@ def sale_size_percentiles(sales: DataFrame, percents: Sequence[int] = (50, 90, 9
     """Percentiles of the quantity per sale for each line and year, as ``p50`` and so on.
 
     Quantities repeat so often that counting each value shrinks the data more cheaply than a sketch
-    would, and leaves no error: a percentile is the smallest quantity with at least that share of
-    the records at or below it.
+    would, and leaves no error.
     """
-    keys = ["line_id", "year"]
-    counts = (
-        sales.where(all_present("qty"))
-        .groupBy("line_id", F.year("sold_at").alias("year"), "qty")
-        .count()
-    )
-    ordered = ordered_groups(counts, keys, ["qty"])
-    # Joining on a struct lets null lines and years match each other.
-    group = F.struct(*keys).alias("group")
-    sizes = ordered.rows().groupBy(group).agg(F.sum("count").alias("row_count"))
-    reached = ordered.with_running_sums(reached=F.col("count")).rows().select("*", group)
-    percentiles = [
-        F.min(F.when(F.col("reached") * 100 >= F.col("row_count") * p, F.col("qty"))).alias(f"p{p}")
-        for p in percents
-    ]
-    return lookup_join(reached, sizes, ["group"]).groupBy(*keys, "row_count").agg(*percentiles)
+    counted = sales.where(all_present("qty")).withColumn("year", F.year("sold_at"))
+    return exact_percentiles(counted, ["line_id", "year"], "qty", percents)

@@ -17,7 +17,7 @@ from shelfpulse.rollups.targets import BY_BRAND_LINE, BY_BRAND_MONTH, BY_LINE_MO
 from shelfpulse.sinks.scratch import output_folder
 from shelfpulse.sinks.tables import save_snapshot
 from shelfpulse.sources.database import Database
-from shelfpulse.sources.dataset import read_sales
+from shelfpulse.sources.dataset import read_sales, read_tables
 
 _YEAR_END_RUNS = (date(2019, 12, 31), date(2020, 1, 1), date(2020, 1, 2))
 
@@ -52,6 +52,12 @@ def rollup_brand_line_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.folded_brand_line_totals(read_sales(spark, data_dir))
 
 
+def rollup_brand_line_cataloged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity per brand and line under their master-list names, whatever the outlets typed."""
+    tables = read_tables(spark, data_dir, "sale_records", "brand_catalog", "line_catalog")
+    return targets.cataloged_brand_line_totals(*tables)
+
+
 def top_line(
     spark: SparkSession, data_dir: str, period: tuple[int, int] = DEFAULT_PERIOD
 ) -> DataFrame:

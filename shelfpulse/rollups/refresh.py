@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.dates import PERIOD_KEYS, in_periods, with_period
 from shelfpulse.functions.numbers import sum_or_zero, total_qty
 from shelfpulse.operators.stacking import stack_labelled
-from shelfpulse.rollups.targets import Rollup
+from shelfpulse.rollups.targets import GRAIN_TOTALS, Rollup, monthly_grain
 from shelfpulse.schemas import BIGINT, BOOLEAN, STRING, struct
-from shelfpulse.sinks.merges import merge
-from shelfpulse.sinks.tables import VersionedTable
+from shelfpulse.sinks.merges import add_totals, merge
+from shelfpulse.sinks.tables import AppendTable, VersionedTable
 
 
 class PeriodTarget:
@@ -76,6 +76,18 @@ class MergedTarget:
         )
 
 
+def current_grain(sales: AppendTable) -> DataFrame:
+    """The ``monthly_grain`` of a sales table, reading only the batches since it was last asked for.
+
+    The grain is stored beside the table, under the number of batches that it covers.
+    """
+    grain = VersionedTable(sales.spark, f"{sales.path}_grain", GRAIN_TOTALS)
+    batches, covered = sales.batches(), max(map(int, grain.batches()), default=0)
+    new = monthly_grain(sales.read_batches(*batches[covered:]))
+    add_totals(grain, new, ["qty"], str(len(batches)))
+    return grain.read()
+
+
 def drift(rollup: Rollup, stored: DataFrame, sales: DataFrame) -> DataFrame:
     """The groups in which a stored roll-up differs from the roll-up of ``sales``.
 

@@ -14,11 +14,13 @@ from pyspark.sql.types import DataType, StructType
 from shelfpulse.functions.dates import PERIOD_KEYS, with_period
 from shelfpulse.functions.numbers import row_count, total_qty
 from shelfpulse.functions.text import folded
+from shelfpulse.operators.joins import lookup_join
 from shelfpulse.operators.stacking import stack_labelled
 from shelfpulse.schemas import BIGINT, INT, STRING, struct
 
 # The finest grouping, from which every roll-up can be summed.
 _GRAIN = {"brand": STRING, "line": STRING, "year": INT, "month": INT}
+GRAIN_TOTALS = struct(**_GRAIN, qty=BIGINT)
 
 
 @dataclass(frozen=True)
@@ -101,5 +103,19 @@ def folded_brand_line_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+def cataloged_brand_line_totals(sales: DataFrame, brands: DataFrame, lines: DataFrame) -> DataFrame:
+    """Totals by the names that the master lists have for the sales' ids; null for an unlisted id.
+
+    This keeps a renamed brand in one row. Names are looked up after a first grouping by the ids.
+    """
+    totals = sales.groupBy("brand_id", "line_id").agg(row_count(), total_qty())
+    with_brand = lookup_join(totals, brands, ["brand_id"], "left")
+    return (
+        lookup_join(with_brand, lines, ["line_id"], "left")
+        .groupBy("brand", "line")
+        .agg(F.sum("row_count").alias("row_count"), total_qty())
+    )
+
+
 def _unused_keys_mask(rollup: Rollup) -> int:
     return sum(1 << bit for bit, key in enumerate(reversed(_GRAIN)) if key not in rollup.keys)

@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="shelfpulse-")
+        folder = _temporary_folder(spark, f"file://{tempfile.gettempdir()}", "shelfpulse")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -24,9 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared working folder; it lasts until the application ends."""
-    folder = OwnFolder(spark, shared_folder(spark), "scratch")
-    folder.remove_on_exit()
-    return folder.path
+    return _temporary_folder(spark, shared_folder(spark), "scratch")
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -50,3 +48,9 @@ def written(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = OwnFolder(spark, parent, label)
+    folder.remove_on_exit()
+    return folder.path

@@ -1,9 +1,9 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
-Each write has a batch name, such as the day of the run. It goes to a hidden folder and is then
-published by one rename to ``batch=<number>-<name>``. A failed write is therefore never seen, and
-the folder names are the lasting record by which a repeated batch is recognised and skipped.
-Published files are never changed or removed.
+Each write has a batch name, such as the day of the run. Spark writes it to a hidden folder, which
+is then published by one rename to ``batch=<number>-<append or replace>-<name>``. A failed write is
+therefore never seen, and the folder names are the lasting record by which a repeated batch is
+recognised and skipped. Published files are never changed or removed.
 
 A table takes one writer at a time and, like a streaming checkpoint, needs a store that renames
 folders atomically.
@@ -21,6 +21,7 @@ from shelfpulse.sinks import files
 
 Partition = tuple[int | None, ...]
 
+_APPEND, _REPLACE = "append", "replace"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -33,7 +34,16 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema.toNullable())
 
 
-class _Table:
+def batch_name(batch: str | None) -> str:
+    """The given name if it is safe in paths and SQL, or a new one if none is given."""
+    if batch and not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
+        raise ValueError(f"batch name {batch!r} may hold only letters, digits and '_.-'")
+    return batch or uuid4().hex
+
+
+class AppendTable:
+    """A table that only grows. Any Parquet reader can read its folder as it is."""
+
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
     ):
@@ -43,6 +53,24 @@ class _Table:
         self.schema = schema
         self.partition_by = tuple(partition_by)
 
+    def append(self, rows: DataFrame, batch: str | None = None) -> bool:
+        """Add ``rows``, creating the table if needed. False if the batch is already there."""
+        return self._publish(self._arranged(rows), _APPEND, batch_name(batch))
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions. Later writes do not change the frame.
+
+        A table that does not exist yet is empty.
+        """
+        current = self._current_folders()
+        wanted = current.keys() if partitions is None else current.keys() & partitions
+        return self._scan(folder for partition in wanted for folder in current[partition])
+
+    def read_batches(self, *batches: str) -> DataFrame:
+        """The rows that the named batches wrote."""
+        folders = self._batch_folders()
+        return self._scan(folders[batch] for batch in batches if batch in folders)
+
     def batches(self) -> list[str]:
         """The names of the published batches, oldest first."""
         return list(self._batch_folders())
@@ -50,6 +78,10 @@ class _Table:
     def has(self, batch: str) -> bool:
         return batch in self._batch_folders()
 
+    def partitions(self) -> set[Partition]:
+        """The partitions written so far."""
+        return set(self._current_folders())
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions of this table that ``rows`` fall in."""
         if not self.partition_by:
@@ -58,77 +90,66 @@ class _Table:
 
     def _batch_folders(self) -> dict[str, str]:
         folders = files.matching(self.spark, f"{self.path}/batch=*")
-        return {folder.rpartition("/")[2].partition("-")[2]: folder for folder in folders}
+        return {folder.rpartition("/")[2].split("-", 2)[2]: folder for folder in folders}
 
-    def _partition_folders(self) -> list[tuple[Partition, str]]:
-        """Every stored copy of every partition, oldest first."""
+    def _partition_folders(self) -> list[str]:
+        """Every folder that any batch wrote for any partition, oldest first."""
         levels = "".join(f"/{column}=*" for column in self.partition_by)
-        folders = files.matching(self.spark, f"{self.path}/batch=*{levels}")
-        return [(self._partition_in(folder), folder) for folder in folders]
-
-    def _partition_in(self, folder: str) -> Partition:
-        levels = folder.rsplit("/", len(self.partition_by))[1:]
-        values = (level.partition("=")[2] for level in levels)
-        return tuple(None if value == _NULL_PARTITION else int(value) for value in values)
+        return files.matching(self.spark, f"{self.path}/batch=*{levels}")
+
+    def _current_folders(self) -> dict[Partition, list[str]]:
+        current: dict[Partition, list[str]] = {}
+        for folder in self._partition_folders():
+            _, batch, *levels = folder.rsplit("/", len(self.partition_by) + 1)
+            values = (level.partition("=")[2] for level in levels)
+            partition = tuple(None if value == _NULL_PARTITION else int(value) for value in values)
+            if batch.split("-")[1] == _REPLACE:
+                current.pop(partition, None)
+            current.setdefault(partition, []).append(folder)
+        return current
 
     def _subfolder(self, partition: Partition) -> str:
         values = (_NULL_PARTITION if value is None else value for value in partition)
         return "/".join(f"{column}={value}" for column, value in zip(self.partition_by, values))
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        folders = list(folders)
+        folders = sorted(folders)
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(self.schema.names)
 
-    def _publish(self, rows: DataFrame, batch: str | None, claimed: Iterable[Partition]) -> bool:
-        batch = batch or uuid4().hex
-        if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
-            raise ValueError(f"batch name {batch!r} may hold only letters, digits and '_.-'")
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one file, and a crowded one as many tasks as it needs."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _publish(
+        self, rows: DataFrame, mode: str, batch: str, claimed: Iterable[Partition] = ()
+    ) -> bool:
         earlier = self.batches()
         if batch in earlier:
             return False
-        rows = conform(rows, self.schema)
-        if self.partition_by:
-            # Unlike repartition, rebalance splits a crowded partition over several tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+        writer = conform(rows, self.schema).write.mode("append").partitionBy(*self.partition_by)
         staging = files.OwnFolder(self.spark, f"{self.path}/_staging", "write")
         try:
-            rows.write.mode("append").partitionBy(*self.partition_by).parquet(staging.path)
+            writer.parquet(staging.path)
             for partition in claimed:
                 files.make_folder(self.spark, f"{staging.path}/{self._subfolder(partition)}")
             if self.batches() != earlier:
                 raise RuntimeError(f"another writer changed {self.path} during batch {batch}")
-            staging.rename(f"{self.path}/batch={len(earlier):08d}-{batch}")
+            staging.rename(f"{self.path}/batch={len(earlier):08d}-{mode}-{batch}")
         except Exception:
             staging.remove()
             raise
         return True
 
 
-class AppendTable(_Table):
-    """A table that only grows. Any Parquet reader can read its folder as it is."""
-
-    def append(self, rows: DataFrame, batch: str | None = None) -> bool:
-        """Add ``rows``, creating the table if needed. False if the batch is already there."""
-        return self._publish(rows, batch, claimed=())
+class VersionedTable(AppendTable):
+    """A table that can also be replaced, whole or by partition.
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. A table that does not exist yet is empty."""
-        if partitions is None:
-            return self._scan([self.path] if self.batches() else [])
-        return self._scan(path for key, path in self._partition_folders() if key in partitions)
-
-    def read_batches(self, *batches: str) -> DataFrame:
-        """The rows that the named batches added."""
-        folders = self._batch_folders()
-        return self._scan(folders[batch] for batch in batches if batch in folders)
-
-
-class VersionedTable(_Table):
-    """A table that is replaced whole or by partition; readers get the newest copy of each part."""
+    Its folder keeps the earlier versions too, so it must be read through this class.
+    """
 
     def replace(
         self, rows: DataFrame, batch: str | None = None, partitions: Iterable[Partition] = ()
@@ -137,23 +158,19 @@ class VersionedTable(_Table):
 
         Those in ``partitions`` are replaced too, which empties them if no row falls in them.
         """
-        return self._publish(rows, batch, partitions)
+        return self._publish(self._arranged(rows), _REPLACE, batch_name(batch), partitions)
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later writes do not change the frame."""
-        current = dict(self._partition_folders())
-        wanted = current.keys() if partitions is None else current.keys() & partitions
-        return self._scan(sorted(current[partition] for partition in wanted))
+    def keep_only(self, kept: DataFrame, partitions: Iterable[Partition]) -> None:
+        """Delete all rows of ``partitions`` but ``kept``, which were filtered from them.
 
-    def partitions(self) -> set[Partition]:
-        """The partitions written so far."""
-        return {partition for partition, _ in self._partition_folders()}
+        Such rows already lie by partition, so they are written back without a shuffle.
+        """
+        self._publish(kept, _REPLACE, batch_name(None), partitions)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader will use, whose files a retention policy may expire."""
-        stored = self._partition_folders()
-        current = dict(stored)
-        return [folder for partition, folder in stored if folder != current[partition]]
+        current = {folder for folders in self._current_folders().values() for folder in folders}
+        return [folder for folder in self._partition_folders() if folder not in current]
 
 
 def save_snapshot(rows: DataFrame, path: str) -> DataFrame:

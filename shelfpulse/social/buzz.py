@@ -95,7 +95,7 @@ def lagged_correlation(daily: DataFrame, longest_lag: int = _WEEK) -> DataFrame:
 def peak_uplift(
     lines: DataFrame, posts: DataFrame, sales: DataFrame, retailer: str = RETAILER
 ) -> DataFrame:
-    """A line's sales in the week from its most talked-about day of each year, and the week before."""
+    """A line's sales in the weeks before and from its most talked-about day of each year."""
     talk = (
         mentions(posts, lines, F.to_date("created_at").alias("peak_date"), retailer=retailer)
         .groupBy("line_id", F.year("peak_date").alias("year"), "peak_date")

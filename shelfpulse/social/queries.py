@@ -12,7 +12,7 @@ from shelfpulse.rollups.best_sellers import DEFAULT_PERIOD, best_line_of_sales,
 from shelfpulse.rollups.targets import BY_LINE_MONTH
 from shelfpulse.sinks.scratch import output_folder
 from shelfpulse.sinks.tables import save_snapshot
-from shelfpulse.social import audience, buzz, hashtags, profiles, replies
+from shelfpulse.social import audience, buzz, coverage, hashtags, profiles, replies
 from shelfpulse.social.posts import RETAILER, enrich, flatten
 from shelfpulse.social.search import (
     Search,
@@ -93,6 +93,16 @@ def monthly_top_line_posts(
     return posts_about_monthly_best(BY_LINE_MONTH.of_sales(sales), posts, details, search)
 
 
+def line_near_misses(spark: SparkSession, data_dir: str, retailer: str = RETAILER) -> DataFrame:
+    """Per line, the posts that its search misses only because of an accent or a space."""
+    return coverage.near_misses(*read_tables(spark, data_dir, "posts", "line_catalog"), retailer)
+
+
+def long_text_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of collection, how many posts lack their long text and how long the others waited."""
+    return coverage.long_texts_by_day(*read_tables(spark, data_dir, "posts", "post_details"))
+
+
 def post_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hashtag that a post lists."""
     return hashtags.hashtag_uses(read_table(spark, data_dir, "posts"))

@@ -19,7 +19,8 @@ def threads(posts: DataFrame) -> DataFrame:
     """
     nodes = checkpointed(posts.select("post_id", "reply_to_id").distinct())
     known = nodes.select(F.col("post_id").alias("reply_to_id"))
-    links = lookup_join(nodes.where(all_present("reply_to_id")), known, ["reply_to_id"], "left_semi")
+    answering = nodes.where(all_present("reply_to_id"))
+    links = lookup_join(answering, known, ["reply_to_id"], "left_semi")
     replies = find_roots(links, "post_id", "reply_to_id").toDF("post_id", "root_id", "depth")
     roots = nodes.join(replies, "post_id", "left_anti").selectExpr(
         "post_id", "post_id AS root_id", "0 AS depth"
@@ -34,7 +35,9 @@ def threads(posts: DataFrame) -> DataFrame:
 def influence(posts: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each author's replies received from others, and their PageRank in the graph of replies."""
     authored = checkpointed(
-        posts.where(all_present("author_id")).select("post_id", "author_id", "reply_to_id").distinct()
+        posts.where(all_present("author_id"))
+        .select("post_id", "author_id", "reply_to_id")
+        .distinct()
     )
     replies = authored.where(all_present("reply_to_id")).withColumnRenamed("author_id", "source")
     parents = authored.selectExpr("post_id AS reply_to_id", "author_id AS target")

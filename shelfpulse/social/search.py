@@ -57,7 +57,9 @@ def ranked_hits(posts: DataFrame, is_hit: Column, cap: int) -> DataFrame:
     return hits.orderBy(order).limit(cap).select("post_id", rank, "created_at", "short_text")
 
 
-def posts_about(line: str | None, posts: DataFrame, details: DataFrame, search: Search) -> DataFrame:
+def posts_about(
+    line: str | None, posts: DataFrame, details: DataFrame, search: Search
+) -> DataFrame:
     """The newest posts about one line, flat and with their long texts."""
     hits = posts.where(search.is_about(F.lit(line).cast("string"))).select(flat_columns())
     newest = hits.distinct().orderBy(_newest_first("date")).limit(search.cap)

@@ -51,6 +51,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("raw_row")
     texts = {f"_{name}": _unquoted(F.get("_fields", at)) for at, name in enumerate(SALE.names)}
+    values = {field.name: _typed(F.col(f"_{field.name}"), field.dataType) for field in SALE}
     bad_values = [
         F.when(F.col(f"_{field.name}").isNotNull() & F.col(field.name).isNull(), field.name)
         for field in SALE
@@ -62,7 +63,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("_fields", _fields(line))
         .withColumns(texts)
-        .withColumns({field.name: _typed(F.col(f"_{field.name}"), field.dataType) for field in SALE})
+        .withColumns(values)
         .withColumn("reason", once_per_row(F.when(~is_skipped, reason)))
         .withColumn("is_sale", ~is_skipped & F.col("reason").isNull())
         .drop("_fields", *texts)

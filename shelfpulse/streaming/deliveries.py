@@ -37,7 +37,9 @@ class FirstDeliveries:
     its original, so a batch is checked against its own months only.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str = "created_at"):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, time: str = "created_at"
+    ):
         self.table = AppendTable(spark, path, struct(schema, PERIOD), PERIOD_KEYS)
         self.time = time
 
@@ -53,7 +55,7 @@ class FirstDeliveries:
         return self.table.read().drop(*PERIOD_KEYS)
 
     def _unseen(self, arrived: DataFrame) -> DataFrame:
-        """The batch's ids go to the stored ones, which are scanned where they lie if it is small."""
+        """A small batch's ids are broadcast, so the stored ids are scanned but not shuffled."""
         stored = self.table.read(self.table.partitions_of(arrived)).select("post_id")
         repeats = lookup_join(stored, arrived.select("post_id"), ["post_id"], "left_semi")
         return arrived.join(repeats, "post_id", "left_anti")

@@ -1,12 +1,18 @@
 """Jobs that follow the post stream for hashtags. Posts may come in any order and however late."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shelfpulse.functions.dates import EPOCH, PERIOD_KEYS, midnight, seconds_between, with_period
+from shelfpulse.functions.dates import (
+    PERIOD_KEYS,
+    Period,
+    epoch_seconds,
+    is_period_among,
+    with_period,
+)
 from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.operators.spans import merge_spans
 from shelfpulse.operators.stacking import stack
@@ -29,7 +35,7 @@ def tagged(posts: DataFrame) -> DataFrame:
 class WeeklyTrends:
     """Keeps the ``count`` most used tags of every week, with a week beginning at each midnight.
 
-    Posts are counted per day and tag; a batch then ranks again only the weeks that hold its days.
+    Posts are counted per day and tag; a batch ranks again only the months that its weeks begin in.
     """
 
     _DAYS = 7
@@ -48,27 +54,24 @@ class WeeklyTrends:
 
     def apply(self, posts: DataFrame, batch: str) -> None:
         fresh = self.posts.admit(posts, batch).withColumn("day", F.to_date("created_at"))
-        days = {row.day for row in fresh.select("day").distinct().collect()}
-        if not days:
-            return
         uses = fresh.select("day", F.explode("tags").alias("tag"), F.lit(1).alias("post_count"))
         add_totals(self.daily, with_period(uses, "day"), ["post_count"], batch)
-
-        starts = sorted({day - timedelta(days=back) for day in days for back in range(self._DAYS)})
-        is_touched = F.col("window_start").isin(starts)
-        untouched = self.ranking.read(_months(starts)).where(~is_touched)
-        self.ranking.replace(untouched.unionByName(self._rank(starts)), batch)
+        if months := self.ranking.partitions_of(self._with_weeks(fresh)):
+            self.ranking.replace(self._rank(months), batch)
 
     def read(self) -> DataFrame:
         return self.ranking.read().drop(*PERIOD_KEYS)
 
-    def _rank(self, starts: list[date]) -> DataFrame:
-        ends = [start + timedelta(days=self._DAYS - 1) for start in starts]
-        weeks_of_day = F.sequence(F.date_sub("day", self._DAYS - 1), "day")
+    def _with_weeks(self, rows: DataFrame) -> DataFrame:
+        starts = F.array(*[F.date_sub("day", back) for back in range(self._DAYS)])
+        return with_period(rows.withColumn("window_start", F.explode(starts)), "window_start")
+
+    def _rank(self, months: set[Period]) -> DataFrame:
+        """Rank the weeks that begin in ``months``; the last ones reach into the month after."""
+        following = {(year + month // 12, month % 12 + 1) for year, month in months}
         counts = (
-            self.daily.read(_months(starts + ends))
-            .withColumn("window_start", F.explode(weeks_of_day))
-            .where(F.col("window_start").isin(starts))
+            self._with_weeks(self.daily.read(months | following))
+            .where(is_period_among(months))
             .groupBy("window_start", "tag")
             .agg(F.sum("post_count").alias("post_count"))
         )
@@ -76,10 +79,6 @@ class WeeklyTrends:
         return with_period(best, "window_start")
 
 
-def _months(days: list[date]) -> set[tuple[int, int]]:
-    return {(day.year, day.month) for day in days}
-
-
 class TagBursts:
     """Finds bursts: runs of posts with one tag that are never more than ``silence`` apart.
 
@@ -116,8 +115,8 @@ class TagBursts:
         return self.bursts.read().where(F.col("post_count") >= least_posts).drop(*PERIOD_KEYS)
 
     def _short_spans(self, posts: DataFrame) -> DataFrame:
-        """A tag's posts within one stretch of ``silence`` are one burst, so they are summed first."""
-        seconds = seconds_between(midnight(EPOCH), F.col("created_at"))
+        """Sum a tag's posts per stretch as long as the silence; those are always one burst."""
+        seconds = epoch_seconds(F.col("created_at"))
         stretch = F.floor(seconds / int(self.silence.total_seconds())).alias("stretch")
         return (
             posts.withColumn("tag", F.explode("tags"))

@@ -29,7 +29,9 @@ class LineFollower:
         source=STRING,
     )
 
-    def __init__(self, spark: SparkSession, folder: str, line: str | None, search: Search = Search()):
+    def __init__(
+        self, spark: SparkSession, folder: str, line: str | None, search: Search = Search()
+    ):
         self.home = f"{folder}/line_follower"
         self.line = line
         self.search = search
@@ -80,7 +82,9 @@ class HourlyMentions:
         is_late = F.col("collected_at") > F.col("created_at") + F.lit(self.max_delay)
         self.late_posts.admit(posts.where(is_late), batch)
         on_time = posts.where(~is_late)
-        named = mentions(on_time, self.lines, "created_at", "author.verified", retailer=self.retailer)
+        named = mentions(
+            on_time, self.lines, "created_at", "author.verified", retailer=self.retailer
+        )
         counts = (
             with_period(self.mentions.admit(named, batch), "created_at")
             .groupBy("line_id", hour_start("created_at").alias("hour_start"), *PERIOD_KEYS)

@@ -81,7 +81,11 @@ def follow_mentions(
 
 
 def follow_long_texts(
-    spark: SparkSession, feed: str, detail_feed: str, output: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    feed: str,
+    detail_feed: str,
+    output: str,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Join arriving posts with their long texts, giving up on a text after one hour."""
     job = PostEnrichment(spark, output)

@@ -88,5 +88,6 @@ def test_hashtags_begin_only_at_the_start_or_after_white_space(tables):
 
 
 def test_words_leave_out_links_and_keep_emoji(tables):
-    found = evaluate(tables, "string", ["NÃO gostei😀 https://x.example/a", None], text.words("value"))
+    texts = ["NÃO gostei😀 https://x.example/a", None]
+    found = evaluate(tables, "string", texts, text.words("value"))
     assert found == [["não", "gostei", "😀"], []]

@@ -23,7 +23,7 @@ def test_the_forecast_beats_repeating_september(spark, request, output, folder,
         SELECT line_id, month(sold_at), coalesce(sum(qty), 0)::bigint
         FROM sale_records WHERE year(sold_at) = 2019 GROUP BY ALL
     """
-    sold = Counter({(line, month): qty for line, month, qty in tuples(run_sql(statement, data_dir))})
+    sold = Counter({row[:2]: row[2] for row in tuples(run_sql(statement, data_dir))})
 
     found = rows(queries.line_demand_forecast(spark, data_dir, output))
     error = sum(abs(forecast - actual) for *_, actual, forecast in found)
@@ -42,7 +42,11 @@ def test_the_forecast_follows_the_season_past_a_keying_error_and_later_sales(tab
         for month in range(1, 10 if year == 2019 else 13)
         for day in (5, 15, 25)
     ]
-    noise = [sale("2018-10-25", 3 * 10**9), sale("2019-10-01", 999), sale("2019-09-01", -4, line_id=2)]
+    noise = [
+        sale("2018-10-25", 3 * 10**9),
+        sale("2019-10-01", 999),
+        sale("2019-09-01", -4, line_id=2),
+    ]
     lines = tables.lines("Brumas", "Only returned", "Never sold")
 
     forecast = demand.seasonal_forecast(lines, tables.sales(*history, *noise), OCTOBER, 3)
@@ -103,8 +107,9 @@ def test_sentiment_learns_only_from_earlier_ratings_and_labels_every_post(tables
         *[post(id_, "2019-07-01", short_text=text) for id_, text in enumerate(later, 3)] * 2,
     )
     ratings = [*enumerate(rating for _, rating in earlier), (3, "negative"), (99, "negative")]
+    rated = tables.of("post_id bigint, sentiment string", *ratings)
 
-    labelled = sentiment.label_posts(posts, tables.of("post_id long, sentiment string", *ratings), JULY)
+    labelled = sentiment.label_posts(posts, rated, JULY)
     found = rows(labelled.select("post_id", "usage", "predicted"))
     assert [usage for _, usage, _ in found] == ["train"] * 3 + ["test", "unrated", "unrated"]
     assert [predicted for *_, predicted in found[3:5]] == ["positive", "negative"]

@@ -82,7 +82,9 @@ def test_phrase_join_equals_trying_every_pair(tables, suffix):
         return "".join(random.choices("aaaAbÉé (.\n😀", k=random.choice(lengths)))
 
     names = [None, *(made_up(range(7)) for _ in range(40))]
-    texts = [made_up(range(5)) + random.choice(names[1:]) + suffix + made_up([9]) for _ in range(80)]
+    texts = [
+        made_up(range(5)) + random.choice(names[1:]) + suffix + made_up([9]) for _ in range(80)
+    ]
     expected = [
         (text_id, name_id)
         for text_id, text in enumerate(texts)

@@ -65,7 +65,7 @@ def test_an_empty_correction_deletes_its_file_and_clears_months(correctable, reg
 
 
 def test_corrections_recover_from_a_stop_between_their_writes(spark, correctable, register, output):
-    correctable.records.replace = Mock(side_effect=OSError)
+    correctable.records.keep_only = Mock(side_effect=OSError)
     with pytest.raises(OSError):
         correctable.apply_corrections(register)
 

@@ -12,7 +12,10 @@ from shelfpulse.rollups.targets import (
     BY_LINE_MONTH,
     BY_MONTH,
     folded_brand_line_totals,
+    monthly_grain,
 )
+from shelfpulse.schemas import SALE_RECORDS
+from shelfpulse.sinks.tables import AppendTable
 from tests.building import failing, sale, stored_files
 from tests.comparison import column, rows, tuples
 
@@ -112,6 +115,20 @@ def test_a_merge_is_applied_once_and_a_failed_one_is_never_seen(spark, tables, o
     ]
 
 
+def test_the_grain_follows_the_sales_without_reading_old_batches_again(spark, tables, output):
+    old, new = [sale(), sale(None, None)], [sale(qty=2), sale(line=None)]
+    sales = AppendTable(spark, f"{output}/sales", SALE_RECORDS)
+    sales.append(tables.sales(*old))
+    refresh.current_grain(sales)
+    for file in stored_files(sales.path):
+        file.write_bytes(b"made-up damage, which no scan could read")
+
+    for record in new:
+        sales.append(tables.sales(record))
+    for _ in range(2):
+        assert rows(refresh.current_grain(sales)) == rows(monthly_grain(tables.sales(*old, *new)))
+
+
 def test_drift_tells_missing_changed_and_stale_groups_apart(tables):
     earlier = tables.sales(sale(line="same"), sale(qty=None, line=None), sale(line="gone"))
     current = tables.sales(sale(line="same"), sale(qty=0, line=None), sale(qty=None, line="new"))

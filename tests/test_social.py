@@ -76,7 +76,8 @@ def test_sketches_stay_small_and_close_with_far_more_authors_than_slots(spark, t
     posts = spark.range(300_000).selectExpr(
         "id AS author_id",
         "timestamp_ntz '2019-01-01' + make_interval(0, int(id % 12)) AS created_at",
-        "if(id < 200000, 'VelasOrvalume ', '') || if(id >= 150000, 'SaisOrvalume', '') AS short_text",
+        "if(id < 200000, 'VelasOrvalume ', '') || "
+        "if(id >= 150000, 'SaisOrvalume', '') AS short_text",
     )
     lines, reach = tables.lines("Velas", "Sais"), audience.LineReach(spark, output)
     reach.add(posts, lines)
@@ -108,7 +109,9 @@ def test_frequent_hashtags_keep_their_bounds(spark, data_dir):
 
 
 def test_influence_equals_the_solution_of_the_dense_system(spark, data_dir):
-    statement = "SELECT DISTINCT post_id, author_id, reply_to_id FROM posts WHERE author_id NOT NULL"
+    statement = """
+        SELECT DISTINCT post_id, author_id, reply_to_id FROM posts WHERE author_id IS NOT NULL
+    """
     posts = tuples(run_sql(statement, data_dir))
     authors = sorted({author for _, author, _ in posts})
     index_of_post = {post_id: authors.index(author) for post_id, author, _ in posts}

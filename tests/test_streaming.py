@@ -118,8 +118,9 @@ def test_closed_days_hold_no_state(spark, sales, output):
 
 def test_sales_out_of_load_order_fail_the_job_instead_of_vanishing(spark, sales, output):
     queries.follow_daily_totals(spark, sales.deliver(sale("2019-12-30", 1, "2019-12-30")), output)
+    sales.deliver(sale("2019-01-01", 1, "2019-01-01"))
     with pytest.raises(RuntimeError, match="order"):
-        queries.follow_daily_totals(spark, sales.deliver(sale("2019-01-01", 1, "2019-01-01")), output)
+        queries.follow_daily_totals(spark, sales.path, output)
 
 
 def test_a_post_on_the_best_line_is_stored_once_however_late(spark, posts, tmp_path, output):
@@ -134,7 +135,8 @@ def test_a_post_on_the_best_line_is_stored_once_however_late(spark, posts, tmp_p
 
 
 def test_hourly_counts_leave_out_only_posts_collected_over_a_day_late(spark, tables, posts, output):
-    both = post(1, "2018-11-04 00:59:59", short_text="MiniBrumasOrvalume", author={"verified": True})
+    verified = {"verified": True}
+    both = post(1, "2018-11-04 00:59:59", short_text="MiniBrumasOrvalume", author=verified)
     just_in_time = post(2, "2018-11-04", collected_at="2018-11-05")
     late = post(3, "2018-11-04", collected_at="2018-11-05 00:00:01")
 
@@ -184,7 +186,8 @@ def test_copies_are_thinned_out_before_any_shuffle(spark):
 
 def test_late_posts_change_the_rankings_of_their_weeks_once(spark, posts, output):
     early = post(1, "2019-12-31 23:59:59", ["b", "B", None])
-    queries.follow_trends(spark, posts.deliver(early, post(2, "2019-12-01", ["z"])), output, count=1)
+    posts.deliver(early, post(2, "2019-12-01", ["z"]))
+    queries.follow_trends(spark, posts.path, output, count=1)
 
     posts.deliver(early, post(3, "2020-01-01", ["c"]), post(4, "2019-12-30", ["C"]))
     dying = WeeklyTrends(spark, output, count=1)

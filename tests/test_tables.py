@@ -86,6 +86,13 @@ def test_replacing_touches_only_the_partitions_written_or_named(yearly, tables):
     assert len(yearly.superseded_folders()) == 2
 
 
+def test_a_replacement_supersedes_earlier_appends_but_not_later_ones(yearly, tables):
+    yearly.append(tables.of(COLUMNS, (2018, "a", 1), (2019, "a", 2)))
+    yearly.replace(tables.of(COLUMNS, (2019, "b", 3)))
+    yearly.append(tables.of(COLUMNS, (2019, "c", 4)), "named-replace")
+    assert rows(yearly.read()) == [(2018, "a", 1), (2019, "b", 3), (2019, "c", 4)]
+
+
 def test_reading_a_partition_opens_only_its_files(yearly, tables):
     yearly.replace(tables.of(COLUMNS, (2018, "a", 2), (2019, "a", 3)))
     (file,) = yearly.read([(2019,), (2030,)]).inputFiles()
