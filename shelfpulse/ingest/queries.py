@@ -18,20 +18,27 @@ def load_workbooks(
 ) -> DataFrame:
     """Load the new workbooks of a drop folder into the sales table, and return that table.
 
-    Rejected files are listed with their reasons in the table ``sales_workbooks``. With ``legacy``,
-    old xls files are loaded too.
+    A file is loaded whole or rejected whole; ``rejected_workbooks`` lists the reasons. With
+    ``legacy``, old xls files are loaded too.
     """
     sales = sales_table(spark, output_folder(spark, output))
     workbooks.WorkbookLoader(sales, legacy).load(drop_folder)
     return sales.read()
 
 
+def rejected_workbooks(spark: SparkSession, output: str) -> DataFrame:
+    """The files that the workbook loads into a folder have rejected, each with its reason."""
+    rejected = workbooks.WorkbookLoader(sales_table(spark, output)).rejected()
+    return rejected.select("file_path", "status", "reason")
+
+
 def load_csv_exports(
     spark: SparkSession, export_folder: str, batch: str, output: str | None = None
 ) -> DataFrame:
     """Load a folder of CSV exports into the sales table as one batch, and return that table.
 
-    Bad lines are kept with their places and reasons in the table ``csv_quarantine``.
+    Bad lines are kept with their places and reasons in the table ``csv_quarantine``. Subfolders and
+    names that begin with '.' or '_' are passed over.
     """
     folder = output_folder(spark, output)
     csv_exports.load_exports(spark, export_folder, folder, batch)

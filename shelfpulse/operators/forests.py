@@ -1,13 +1,15 @@
 """Roots and depths in a forest of parent links, by pointer doubling."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.operators.joins import lookup_join
+from shelfpulse.operators.joins import fits_broadcast, hot_keys, salted_join
+from shelfpulse.operators.stacking import stack
 from shelfpulse.sinks.scratch import written
 
+# A jump through a broadcast table costs no shuffle, so a pass over a small forest makes several.
+_BROADCAST_JUMPS = 7
+
 
 def find_roots(links: DataFrame, child: str, parent: str) -> DataFrame:
     """Each child as ``node``, with the ``root`` above it and its ``depth`` below that root.
@@ -16,8 +18,8 @@ def find_roots(links: DataFrame, child: str, parent: str) -> DataFrame:
     null for a node whose parents lead into a cycle.
 
     Every pass lets the unfinished nodes jump to their ancestor's ancestor, so a chain of length n
-    takes about log2(n) passes. While any finite chain is unfinished a pass finishes its topmost
-    open node, so a pass that finishes nothing leaves only cycles.
+    takes at most about log2(n) passes. While any finite chain is unfinished a pass finishes its
+    topmost open node, so a pass that finishes nothing leaves only cycles.
     """
     climbing = written(
         links.select(
@@ -27,30 +29,42 @@ def find_roots(links: DataFrame, child: str, parent: str) -> DataFrame:
             F.lit(False).alias("at_root"),
         )
     )
+    # Every pass knows one row per child, so this one measurement holds for all of them.
+    one_pass = _broadcast_pass if fits_broadcast(climbing) else _shuffled_pass
     finished: list[DataFrame] = []
     before, remaining = None, climbing.count()
     while remaining not in (0, before):
-        jumped = written(_jump(climbing, reduce(DataFrame.unionByName, finished, climbing)))
+        above = stack(climbing, *finished).toDF("ancestor", "next", "further", "reaches_root")
+        jumped = written(one_pass(climbing, above))
         finished.append(jumped.where("at_root"))
-        climbing = jumped.where(~F.col("at_root"))
+        climbing = jumped.where("NOT at_root")
         before, remaining = remaining, climbing.count()
-    return reduce(DataFrame.unionByName, finished, climbing).select(
+    return stack(climbing, *finished).select(
         "node",
         F.when(F.col("at_root"), F.col("ancestor")).alias("root"),
         F.when(F.col("at_root"), F.col("depth")).alias("depth"),
     )
 
 
-def _jump(climbing: DataFrame, known: DataFrame) -> DataFrame:
-    above = known.select(
-        F.col("node").alias("ancestor"),
-        F.col("ancestor").alias("next_ancestor"),
-        F.col("depth").alias("further"),
-        F.col("at_root").alias("reaches_root"),
-    )
-    return lookup_join(climbing, above, ["ancestor"], "left").select(
+def _broadcast_pass(climbing: DataFrame, above: DataFrame) -> DataFrame:
+    for _ in range(_BROADCAST_JUMPS):
+        climbing = _jump(climbing.join(F.broadcast(above), "ancestor", "left"))
+    return climbing
+
+
+def _shuffled_pass(climbing: DataFrame, above: DataFrame) -> DataFrame:
+    """Once only a few long chains are left, the rest of the forest is scanned but not shuffled."""
+    wanted = climbing.select("ancestor")
+    if fits_broadcast(wanted):
+        above = above.join(F.broadcast(wanted), "ancestor", "left_semi")
+    hot = hot_keys(climbing, ["ancestor"])
+    return _jump(salted_join(climbing, above, ["ancestor"], "left", hot))
+
+
+def _jump(with_above: DataFrame) -> DataFrame:
+    return with_above.selectExpr(
         "node",
-        F.coalesce("next_ancestor", "ancestor").alias("ancestor"),
-        (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
-        F.coalesce("reaches_root", F.lit(True)).alias("at_root"),
+        "coalesce(next, ancestor) AS ancestor",
+        "depth + coalesce(further, 0) AS depth",
+        "coalesce(reaches_root, true) AS at_root",
     )

@@ -11,6 +11,7 @@ from shelfpulse.plans.steps import DayRun
 from shelfpulse.rollups.best_sellers import DEFAULT_PERIOD
 from shelfpulse.sinks.scratch import output_folder
 from shelfpulse.social.search import Search
+from shelfpulse.sources.database import Database
 
 
 def run_daily(
@@ -45,3 +46,16 @@ def warehouse_setup(
     warehouse.define_tables(spark, database, folder)
     load_opening_sales(sales_table(spark, folder), data_dir)
     return warehouse.describe(spark, database)
+
+
+def export_to_database(
+    spark: SparkSession, output: str, table: str, target: str | None = None, connections: int = 16
+) -> DataFrame:
+    """Append what is new in the sales, a roll-up or the stored posts to an outside database.
+
+    The ``target`` table there has the same name unless another is given, and is created if it is
+    missing. The connection comes from the environment, as for ``load_database``.
+    """
+    database = Database.from_environment(spark, connections)
+    warehouse.export(database, output, table, target or table)
+    return database.read(target or table)

@@ -1,4 +1,4 @@
-"""The sales table and its four targets as catalog tables, for people who work in SQL."""
+"""The stored tables for people who work in SQL, in Spark's catalog or in an outside database."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ from shelfpulse.operators.stacking import stack_labelled
 from shelfpulse.rollups.targets import ROLLUPS
 from shelfpulse.schemas import SALE
 from shelfpulse.sinks import files
+from shelfpulse.sinks.tables import AppendTable
+from shelfpulse.social.search import LINE_POSTS
+from shelfpulse.sources.database import Database
 
 TABLES = {"sales": SALE, **{rollup.name: rollup.schema() for rollup in ROLLUPS}}
 
@@ -51,3 +54,17 @@ def describe(spark: SparkSession, database: str) -> DataFrame:
         ]
         described[name] = table.agg(row_count()).select(F.inline(F.array(*columns)), "row_count")
     return stack_labelled("table_name", described)
+
+
+def export(database: Database, folder: str, name: str, target: str) -> None:
+    """Append to a database table each batch of a stored table that it does not have yet."""
+    schemas = TABLES | {"line_posts": LINE_POSTS}
+    if name not in schemas:
+        raise ValueError(f"the tables that can be exported are {', '.join(schemas)}")
+    table = AppendTable(database.spark, f"{folder}/{name}", schemas[name])
+    if not table.batches():
+        raise ValueError(f"nothing has been loaded into {table.path}")
+    exported = database.batches(target)
+    for batch in table.batches():
+        if batch not in exported:
+            database.append(table.read_batches(batch), target, batch)

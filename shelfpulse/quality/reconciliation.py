@@ -32,12 +32,8 @@ def reconcile(records: DataFrame, register: DataFrame) -> DataFrame:
     parts = [
         sum_or_zero(F.when(fate == name, F.col("qty"))).alias(f"{name}_qty") for name in _FATES
     ]
-    return (
-        totals.join(reloads, LOAD, "left")
-        .join(void_files, "file_id", "left")
-        .groupBy(*PERIOD_KEYS)
-        .agg(sum_or_zero("qty").alias("loaded_qty"), *parts)
-    )
+    marked = lookup_join(totals, void_files, ["file_id"], "left").join(reloads, LOAD, "left")
+    return marked.groupBy(*PERIOD_KEYS).agg(sum_or_zero("qty").alias("loaded_qty"), *parts)
 
 
 def register_mismatches(records: DataFrame, register: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     # Checkpoint files go once the frame that reads them is gone, so long streams do not pile up.
@@ -15,5 +16,11 @@ _SETTINGS = {
 
 def open_session() -> SparkSession:
     """Start or reuse a session; master, memory and partition counts come from ``spark-submit``."""
-    new = SparkSession.builder.appName("shelfpulse").config(map=_SETTINGS)
-    return SparkSession.getActiveSession() or new.getOrCreate()
+    if active := SparkSession.getActiveSession():
+        return active
+    spark = SparkSession.builder.appName("shelfpulse").config(map=_SETTINGS).getOrCreate()
+    context = spark.sparkContext
+    # Streams keep state for every partition, and Spark's default of 200 slows one machine down.
+    if context.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    return spark

@@ -1,5 +1,7 @@
 """Folder operations on any store that Spark can reach, through its Hadoop configuration."""
 
+import re
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,19 +24,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    store, location = _open(spark, pattern)
-    return sorted(entry.getPath().toString() for entry in store.globStatus(location) or [])
+def literal(path: str) -> str:
+    """A path as Spark's readers must be given it, since they take every path for a glob pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
-def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The size in bytes of each file that matches a glob pattern, by file name."""
-    store, location = _open(spark, pattern)
-    entries = store.globStatus(location) or []
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, sorted."""
+    return sorted(entry.getPath().toString() for entry in _entries(spark, folder, pattern))
+
+
+def empty_and_hidden(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The sizes, by name, of the files in a folder that Spark's readers pass over."""
+    empty = (entry for entry in _entries(spark, folder, "*") if entry.getLen() == 0)
+    entries = chain(empty, _entries(spark, folder, "[._]*"))
     return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
 
 
+def _entries(spark: SparkSession, folder: str, pattern: str):
+    store, location = _open(spark, f"{literal(folder)}/{pattern}")
+    return store.globStatus(location) or []
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its absolute path."""
     store, location = _open(spark, path)

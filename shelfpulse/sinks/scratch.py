@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.sinks.files import OwnFolder
+from shelfpulse.sinks.files import OwnFolder, literal
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -47,7 +47,7 @@ def written(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal(folder))
 
 
 def _temporary_folder(spark: SparkSession, parent: str, label: str) -> str:

@@ -89,13 +89,13 @@ class AppendTable:
         return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
 
     def _batch_folders(self) -> dict[str, str]:
-        folders = files.matching(self.spark, f"{self.path}/batch=*")
+        folders = files.matching(self.spark, self.path, "batch=*")
         return {folder.rpartition("/")[2].split("-", 2)[2]: folder for folder in folders}
 
     def _partition_folders(self) -> list[str]:
         """Every folder that any batch wrote for any partition, oldest first."""
         levels = "".join(f"/{column}=*" for column in self.partition_by)
-        return files.matching(self.spark, f"{self.path}/batch=*{levels}")
+        return files.matching(self.spark, self.path, f"batch=*{levels}")
 
     def _current_folders(self) -> dict[Partition, list[str]]:
         current: dict[Partition, list[str]] = {}
@@ -118,7 +118,7 @@ class AppendTable:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(self.schema.names)
+        return reader.parquet(*map(files.literal, folders)).select(self.schema.names)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Give a small partition one file, and a crowded one as many tasks as it needs."""

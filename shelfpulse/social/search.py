@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import PERIOD_KEYS, with_period
@@ -34,6 +34,10 @@ class Search:
     retailer: str = RETAILER
     cap: int = 50
 
+    def __post_init__(self) -> None:
+        if self.cap < 1:
+            raise ValueError("a search must keep at least one hit")
+
     def matches(self, term: Column) -> Column:
         """Whether a post is in the language and holds ``term`` anywhere in its short text."""
         return (F.col("lang") == self.language) & contains_any_case(F.col("short_text"), term)
@@ -49,12 +53,11 @@ def line_posts_table(spark: SparkSession, folder: str) -> AppendTable:
 
 
 def ranked_hits(posts: DataFrame, is_hit: Column, cap: int) -> DataFrame:
-    """The newest ``cap`` posts that meet a condition, with their ``rank``."""
+    """The newest ``cap`` posts that meet a condition, with their ``rank`` in their language."""
     order = _newest_first("created_at")
-    hits = posts.where(is_hit).select("post_id", "created_at", "short_text").distinct()
-    # The window has no partition, but sees only the rows that the limit lets through.
-    rank = F.row_number().over(Window.orderBy(order)).alias("rank")
-    return hits.orderBy(order).limit(cap).select("post_id", rank, "created_at", "short_text")
+    hits = posts.where(is_hit).select("post_id", "lang", "created_at", "short_text").distinct()
+    ranked = top_per_group(hits.orderBy(order).limit(cap), ["lang"], order, cap)
+    return ranked.select("post_id", "rank", "created_at", "short_text")
 
 
 def posts_about(

@@ -32,7 +32,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     ``split_start`` and ``serial`` give their order; ``numbered_failures`` makes numbers of that.
     """
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = spark.read.text(files.literal(folder), lineSep="\n", recursiveFileLookup=True)
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return lines.where(directly_in(files.uri(spark, folder))).select(

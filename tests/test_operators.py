@@ -119,10 +119,13 @@ def test_components_of_a_long_chain_a_hub_and_random_links(tables):
     assert rows(found) == sorted((node, min(group)) for node, group in groups.items())
 
 
-def test_roots_of_deep_chains_and_none_for_cycles(tables):
+@pytest.mark.parametrize("broadcast_limit", ["10mb", "4kb"])
+def test_roots_of_deep_chains_and_none_for_cycles(spark, tables, broadcast_limit):
     chain = [(node, node - 1) for node in range(1, 300)]
     cycles = [(500, 500), (501, 502), (502, 503), (503, 501), (504, 501), (505, 504)]
-    found = find_roots(tables.of("child bigint, parent bigint", *chain, *cycles), "child", "parent")
+    links = tables.of("child bigint, parent bigint", *chain, *cycles)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = find_roots(links, "child", "parent")
 
     expected = [(node, 0, node) for node, _ in chain] + [(node, None, None) for node, _ in cycles]
     assert rows(found) == expected

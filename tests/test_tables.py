@@ -39,6 +39,13 @@ def test_appends_match_columns_by_name_and_keep_earlier_rows(growing, tables):
     assert rows(growing.read()) == [(2019, "a", 1), (2020, None, 2)]
 
 
+def test_a_table_may_lie_in_a_folder_whose_name_looks_like_a_pattern(spark, tables, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/loja [1] {{a}} 100%", SCHEMA, ["year"])
+    table.replace(tables.of(COLUMNS, (2019, "a", 1)), "monday")
+    assert table.batches() == ["monday"]
+    assert rows(table.read()) == [(2019, "a", 1)]
+
+
 def test_any_parquet_reader_can_read_an_append_table(growing, tables):
     growing.append(tables.of(COLUMNS, (2019, "a", 1)))
     assert pq.read_table(growing.path)["qty"].to_pylist() == [1]
