@@ -105,8 +105,3 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 def epoch_seconds(time: Column) -> Column:
     """The exact seconds from the start of 1970 to a zone-less time."""
     return seconds_between(midnight(EPOCH), time)
-
-
-def as_instant(time: Column) -> Column:
-    """A zone-less time read as UTC, for watermarks; a plain cast would follow daylight saving."""
-    return F.timestamp_seconds(epoch_seconds(time))

@@ -1,9 +1,10 @@
 """Weighted PageRank as a sparse linear system solved with joins.
 
 With M the damped link matrix, the scores are the solution of x = 1 + Mx scaled to add up to 1;
-the scaling accounts for nodes without outgoing links. Plain iteration needs over a hundred
-multiplications by M. Here each cycle does a few and keeps the mix of them that leaves the smallest
-residual (restarted GMRES; Saad and Schultz, 1986), which takes about a third as many.
+the scaling accounts for nodes without outgoing links. As soon as two nodes link only to each other,
+plain iteration needs over a hundred multiplications by M. Here each cycle does a dozen and keeps
+the mix of them that leaves the smallest residual (restarted GMRES; Saad and Schultz, 1986), which
+such circles hardly slow down.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from shelfpulse.operators.stacking import stack
 from shelfpulse.sinks.scratch import checkpointed, written
 
 # Multiplications per cycle.
-_STEPS = 8
+_STEPS = 12
 # The columns that hold the residual r and its images Mr, MMr and so on.
 _POWERS = [f"r{step}" for step in range(_STEPS + 1)]
 

@@ -6,11 +6,12 @@ the earlier ones through a summary of one row per slice.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfpulse.operators.joins import hot_key_rows
 from shelfpulse.sinks.scratch import checkpointed
 
 _PIECE = ["_group", "_slice"]
@@ -21,11 +22,10 @@ class OrderedGroups:
     """Rows in a total order within groups; make one with ``ordered_groups``."""
 
     sliced: DataFrame
-    order: Sequence[Column | str]
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop(*_PIECE)
+        return self.sliced.drop(*_PIECE, "_place")
 
     def with_running_sums(self, **amounts: Column) -> "OrderedGroups":
         """Add, under each name, the sum of a non-null amount up to and including the row."""
@@ -34,7 +34,7 @@ class OrderedGroups:
         )
         earlier = _across_slices().rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts])
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = _within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         sums = {
             name: F.sum(amount).over(so_far) + F.coalesce(F.col("_carried")[name], F.lit(0))
             for name, amount in amounts.items()
@@ -43,17 +43,12 @@ class OrderedGroups:
 
     def with_previous(self, name: str, column: str) -> "OrderedGroups":
         """Add the value that ``column`` has in the group's row before; null in its first row."""
-        is_last = F.lead(F.lit(True)).over(self._within_slice()).isNull()
-        ends = self.sliced.withColumn("_is_last", is_last).where("_is_last")
-        is_first = F.row_number().over(self._within_slice()) == 1
-        previous = F.when(is_first, F.col("_carried")).otherwise(
-            F.lag(column).over(self._within_slice())
-        )
+        ends = self.sliced.groupBy(_PIECE).agg(F.max_by(column, "_place").alias(column))
+        is_first = F.row_number().over(_within_slice()) == 1
+        in_slice = F.lag(column).over(_within_slice())
+        previous = F.when(is_first, F.col("_carried")).otherwise(in_slice)
         return self._extended(ends, F.lag(column).over(_across_slices()), {name: previous})
 
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(_PIECE).orderBy(*self.order)
-
     def _extended(
         self, summaries: DataFrame, carried: Column, columns: dict[str, Column]
     ) -> "OrderedGroups":
@@ -65,7 +60,7 @@ class OrderedGroups:
             .drop("_continued")
         )
         joined = self.sliced.join(F.broadcast(carries), _PIECE, "left")
-        return replace(self, sliced=joined.withColumns(columns).drop("_carried"))
+        return OrderedGroups(joined.withColumns(columns).drop("_carried"))
 
 
 def ordered_groups(
@@ -73,14 +68,19 @@ def ordered_groups(
 ) -> OrderedGroups:
     """Order ``rows`` within the groups of ``keys``; without keys they all form one group.
 
-    ``order`` must leave no ties. Slice borders come from sampling, so they are fixed by a
-    checkpoint before anything relies on them.
+    ``order`` must leave no ties. Spark samples to sort, so the rows' places are fixed by a
+    checkpoint before anything relies on them. A slice is just too small to be a hot key, so there
+    are some hundred slices and at most two more per partition, however many rows there are.
     """
     group = F.struct(*keys) if keys else F.lit(0)
-    sliced = rows.repartitionByRange(*keys, *order).withColumns(
-        {"_group": group, "_slice": F.spark_partition_id()}
-    )
-    return OrderedGroups(checkpointed(sliced), order)
+    places = {"_group": group, "_place": F.monotonically_increasing_id()}
+    placed = checkpointed(rows.orderBy(*keys, *order).withColumns(places))
+    slice_number = F.expr(f"_place DIV {hot_key_rows(placed.count())}")
+    return OrderedGroups(placed.withColumn("_slice", slice_number))
+
+
+def _within_slice() -> WindowSpec:
+    return Window.partitionBy(_PIECE).orderBy("_place")
 
 
 def _across_slices() -> WindowSpec:

@@ -1,6 +1,8 @@
 """Working space that outlives any executor: the folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,10 +46,23 @@ def written(rows: DataFrame) -> DataFrame:
     Loops that join a result with itself use this form. A checkpoint inherits the planner's size
     estimate, which every self-join squares; files have a true size.
     """
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def written_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``written``, for large results whose files should go when the block ends."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = OwnFolder(spark, shared_folder(spark), "scratch")
+    try:
+        yield _write_and_read(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
 
 
 def _temporary_folder(spark: SparkSession, parent: str, label: str) -> str:

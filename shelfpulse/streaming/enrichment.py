@@ -6,14 +6,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import as_instant, seconds_between
+from shelfpulse.functions.dates import seconds_between
 from shelfpulse.operators.joins import lookup_join
 from shelfpulse.operators.stacking import stack
 from shelfpulse.schemas import BIGINT, INT, STRING, TIME, struct
 from shelfpulse.sinks.scratch import checkpointed
 from shelfpulse.sinks.tables import VersionedTable
 from shelfpulse.streaming.deliveries import without_nearby_copies
-from shelfpulse.streaming.feeds import finish, for_each_batch, rows_behind_watermark
+from shelfpulse.streaming.feeds import event_time, finish, for_each_batch, rows_behind_watermark
 
 _log = logging.getLogger(__name__)
 
@@ -82,12 +82,12 @@ class PostEnrichment:
             .select(*_POST.names, "fetched_at", "text")
         )
 
-    def _once(self, stream: DataFrame, time: str, event_time: str) -> DataFrame:
+    def _once(self, stream: DataFrame, time: str, instant: str) -> DataFrame:
         return (
             without_nearby_copies(stream, "post_id")
-            .withColumn(event_time, as_instant(F.col(time)))
-            .withWatermark(event_time, f"{int(self.disorder.total_seconds())} seconds")
-            .dropDuplicates(["post_id", event_time])
+            .withColumn(instant, event_time(F.col(time)))
+            .withWatermark(instant, f"{int(self.disorder.total_seconds())} seconds")
+            .dropDuplicates(["post_id", instant])
         )
 
     def _store(self, events: DataFrame, batch: str) -> None:

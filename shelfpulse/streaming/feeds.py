@@ -6,12 +6,16 @@ likes. Its progress lies beside its tables, and the next run goes on from there.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from shelfpulse.functions.dates import epoch_seconds
+
 # By default Spark ignores a file whose time stamp is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
+_TWO_MILLENNIA_SECONDS = 730_485 * 86_400
 
 
 def read_feed(
@@ -24,6 +28,15 @@ def read_feed(
     return reader.parquet(folder)
 
 
+def event_time(time: Column) -> Column:
+    """A zone-less time as the instant that watermarks go by, which lies 2,000 years later.
+
+    Spark's watermark starts in 1970 and would drop anything dated earlier, and a plain cast would
+    follow the session's daylight saving.
+    """
+    return F.timestamp_seconds(epoch_seconds(time) + _TWO_MILLENNIA_SECONDS)
+
+
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, str], None], progress: str, mode: str = "append"
 ) -> StreamingQuery:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import PERIOD_KEYS, as_instant, days_between, with_period
+from shelfpulse.functions.dates import PERIOD_KEYS, days_between, with_period
 from shelfpulse.functions.numbers import row_count, total_qty
 from shelfpulse.rollups.targets import ROLLUPS, monthly_grain, stack_rollups
 from shelfpulse.schemas import BIGINT, DATE, PERIOD, SALE_RECORDS, STRING, struct
@@ -12,6 +12,7 @@ from shelfpulse.sinks.scratch import checkpointed
 from shelfpulse.sinks.tables import VersionedTable
 from shelfpulse.streaming.feeds import (
     append_to_files,
+    event_time,
     finish,
     for_each_batch,
     rows_behind_watermark,
@@ -103,7 +104,7 @@ class DailyLineTotals:
         sale_date = F.to_date("sold_at")
         return (
             records.where(self._reason().isNull())
-            .withColumn("day_start", as_instant(sale_date.cast("timestamp_ntz")))
+            .withColumn("day_start", event_time(sale_date.cast("timestamp_ntz")))
             .withWatermark("day_start", f"{self.grace_days + 1} days")
             .groupBy("line_id", sale_date.alias("sale_date"), "day_start")
             .agg(row_count(), total_qty())

@@ -48,7 +48,7 @@ def test_times_ignore_the_hours_that_the_session_zone_skips_or_repeats(tables):
     values = ["2018-11-04 00:30:15", "2019-02-16 23:59:59", "1969-12-31 23:10"]
 
     hours = times(tables, values, dates.hour_start("value"))
-    seconds = times(tables, values, F.unix_seconds(dates.as_instant(F.col("value"))))
+    seconds = times(tables, values, dates.epoch_seconds(F.col("value")))
 
     assert hours == [at(value).replace(minute=0, second=0) for value in values]
     assert seconds == [at(value).replace(tzinfo=UTC).timestamp() for value in values]

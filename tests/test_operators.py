@@ -158,7 +158,8 @@ def test_ordered_groups_equal_plain_windows_and_split_a_hot_group(spark, skewed,
         ordered = ordered_groups(frame, ["key"], [F.desc("id")])
         sliced = ordered.with_previous("before", "id").with_running_sums(sum=F.col("id")).rows()
         assert rows(sliced) == rows(plain)
-        assert largest_task_share(sliced) < 0.3 < largest_task_share(frame.repartition("key"))
+        assert largest_task_share(sliced) < 0.2
+        assert largest_task_share(frame.repartition("key")) > 0.33
 
 
 def test_similar_items_equal_comparing_every_pair(tables):

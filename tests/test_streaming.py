@@ -106,6 +106,12 @@ def test_a_day_takes_sales_for_a_week_and_later_ones_are_set_aside(spark, sales,
     assert rows(aside) == [(8, "late"), (16, "invalid"), (32, "invalid")]
 
 
+def test_sales_from_a_clock_that_was_reset_to_1970_are_counted(spark, sales, output):
+    sales.deliver(sale("1970-01-01", 2, "1970-01-01"))
+    totals = queries.follow_daily_totals(spark, sales.path, output)
+    assert rows(totals) == [(1, date(1970, 1, 1), 1, 2)]
+
+
 def test_closed_days_hold_no_state(spark, sales, output):
     month = [sale(f"2019-12-{day:02d}", 1, f"2019-12-{day:02d}") for day in range(1, 31)]
     stream = read_feed(spark, sales.deliver(*month), SALE_RECORDS)
@@ -154,9 +160,9 @@ def test_hourly_counts_leave_out_only_posts_collected_over_a_day_late(spark, tab
 
 @pytest.mark.parametrize("ahead", ["posts", "details"])
 def test_texts_find_their_posts_whichever_stream_is_ahead(spark, posts, details, output, ahead):
-    collected = [post(1, "2019-01-01"), post(2, "2019-01-01"), post(3, "2019-06-01"), post(4)]
+    collected = [post(1, "1969-12-31"), post(2, "2019-01-01"), post(3, "2019-06-01"), post(4)]
     fetched = [
-        detail(1, "2019-01-01 01:00:00", "just in time"),
+        detail(1, "1969-12-31 01:00:00", "just in time"),
         detail(2, "2019-01-01 01:00:01", "too late"),
         detail(3, "2019-06-01 00:00:01.9", None),
         detail(9, "2019-06-01", "without a post"),
