@@ -58,7 +58,9 @@ def salted_join(
     """Spread the facts of each hot key over all tasks and give each a copy of its lookup rows."""
     if not hot:
         return facts.join(lookup, list(on), how)
-    copies = with_every_salt(lookup, on, hot)
+    # Equal numbers of different widths have different hashes.
+    same_types = {key: F.col(key).try_cast(facts.schema[key].dataType) for key in on}
+    copies = with_every_salt(lookup.withColumns(same_types), on, hot)
     return with_own_salt(facts, on, hot).join(copies, [*on, SALT], how).drop(SALT)
 
 

@@ -43,6 +43,12 @@ def test_salted_lookup_equals_a_plain_join(tables, large_table_plans, how):
     assert rows(lookup_join(facts, lookup, ["key"], how)) == rows(facts.join(lookup, "key", how))
 
 
+def test_hot_keys_match_a_lookup_with_wider_integers(tables, large_table_plans):
+    facts = tables.of("id int, key int", *enumerate([0] * 50))
+    lookup = tables.of("key bigint, name string", (0, "a"), (2**32, "b"))
+    assert column(lookup_join(facts, lookup, ["key"]), "name") == ["a"] * 50
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark, skewed, large_table_plans):
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         joined = lookup_join(skewed, spark.range(30_000).toDF("key"), ["key"])
