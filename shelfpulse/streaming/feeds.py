@@ -5,17 +5,18 @@ likes. Its progress lies beside its tables, and the next run goes on from there.
 """
 
 from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from shelfpulse.functions.dates import epoch_seconds
+from shelfpulse.functions.dates import midnight, seconds_between
 
 # By default Spark ignores a file whose time stamp is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
-_TWO_MILLENNIA_SECONDS = 730_485 * 86_400
+_ONE_SECOND = timedelta(seconds=1)
 
 
 def read_feed(
@@ -29,12 +30,12 @@ def read_feed(
 
 
 def event_time(time: Column) -> Column:
-    """A zone-less time as the instant that watermarks go by, which lies 2,000 years later.
+    """A zone-less time as an instant for watermarks, shifted so that the year 1 falls on 1970.
 
     Spark's watermark starts in 1970 and would drop anything dated earlier, and a plain cast would
     follow the session's daylight saving.
     """
-    return F.timestamp_seconds(epoch_seconds(time) + _TWO_MILLENNIA_SECONDS)
+    return F.timestamp_seconds(seconds_between(midnight(date.min) - _ONE_SECOND, time))
 
 
 def for_each_batch(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import PERIOD_KEYS, hour_start, with_period
 from shelfpulse.schemas import BIGINT, BOOLEAN, PERIOD, POSTS, STRING, TIME, struct
+from shelfpulse.sinks.concurrency import side_by_side
 from shelfpulse.sinks.merges import add_totals
 from shelfpulse.sinks.tables import VersionedTable
 from shelfpulse.social.posts import RETAILER, flat_columns, mentions
@@ -80,8 +81,16 @@ class HourlyMentions:
 
     def apply(self, posts: DataFrame, batch: str) -> None:
         is_late = F.col("collected_at") > F.col("created_at") + F.lit(self.max_delay)
-        self.late_posts.admit(posts.where(is_late), batch)
-        on_time = posts.where(~is_late)
+        side_by_side(
+            posts.sparkSession,
+            lambda: self.late_posts.admit(posts.where(is_late), batch),
+            lambda: self._count(posts.where(~is_late), batch),
+        )
+
+    def read(self) -> DataFrame:
+        return self.hours.read().drop(*PERIOD_KEYS)
+
+    def _count(self, on_time: DataFrame, batch: str) -> None:
         named = mentions(
             on_time, self.lines, "created_at", "author.verified", retailer=self.retailer
         )
@@ -91,6 +100,3 @@ class HourlyMentions:
             .agg(F.count("*").alias("post_count"), F.count_if("verified").alias("verified_count"))
         )
         add_totals(self.hours, counts, ["post_count", "verified_count"], batch)
-
-    def read(self) -> DataFrame:
-        return self.hours.read().drop(*PERIOD_KEYS)

@@ -1,5 +1,7 @@
 """Jobs over the stream of sale records."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from shelfpulse.functions.dates import PERIOD_KEYS, days_between, with_period
 from shelfpulse.functions.numbers import row_count, total_qty
 from shelfpulse.rollups.targets import ROLLUPS, monthly_grain, stack_rollups
 from shelfpulse.schemas import BIGINT, DATE, PERIOD, SALE_RECORDS, STRING, struct
+from shelfpulse.sinks.concurrency import side_by_side
 from shelfpulse.sinks.merges import add_totals, upsert
 from shelfpulse.sinks.scratch import checkpointed
 from shelfpulse.sinks.tables import VersionedTable
@@ -60,8 +63,11 @@ class LiveRollups:
 
     def apply(self, sales: DataFrame, batch: str) -> None:
         grain = checkpointed(monthly_grain(sales))
-        for rollup, target in self.targets.items():
-            add_totals(target, grain.select(*rollup.keys, "qty"), ["qty"], batch)
+        merges = [
+            partial(add_totals, target, grain.select(*rollup.keys, "qty"), ["qty"], batch)
+            for rollup, target in self.targets.items()
+        ]
+        side_by_side(sales.sparkSession, *merges)
 
     def read(self) -> DataFrame:
         return stack_rollups({rollup: target.read() for rollup, target in self.targets.items()})

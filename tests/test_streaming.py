@@ -106,10 +106,10 @@ def test_a_day_takes_sales_for_a_week_and_later_ones_are_set_aside(spark, sales,
     assert rows(aside) == [(8, "late"), (16, "invalid"), (32, "invalid")]
 
 
-def test_sales_from_a_clock_that_was_reset_to_1970_are_counted(spark, sales, output):
-    sales.deliver(sale("1970-01-01", 2, "1970-01-01"))
+def test_sales_from_a_clock_that_was_reset_are_counted(spark, sales, output):
+    sales.deliver(sale("1970-01-01", 2, "1970-01-01"), sale("0001-01-01", 3, "0001-01-01"))
     totals = queries.follow_daily_totals(spark, sales.path, output)
-    assert rows(totals) == [(1, date(1970, 1, 1), 1, 2)]
+    assert rows(totals) == [(1, date.min, 1, 3), (1, date(1970, 1, 1), 1, 2)]
 
 
 def test_closed_days_hold_no_state(spark, sales, output):

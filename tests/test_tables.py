@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfpulse.schemas import BIGINT, INT, STRING, struct
+from shelfpulse.sinks.concurrency import side_by_side
 from shelfpulse.sinks.merges import add_totals, upsert
 from shelfpulse.sinks.scratch import checkpointed, shared_folder, written
 from shelfpulse.sinks.tables import AppendTable, VersionedTable
@@ -119,6 +120,16 @@ def test_upsert_replaces_rows_with_the_same_keys(yearly, tables):
     assert rows(yearly.read()) == [(2019, None, 7), (2019, "a", 2), (2020, "a", 8)]
 
 
+def test_a_failed_write_does_not_cut_short_the_one_beside_it(spark, growing, tables):
+    with pytest.raises(OSError):
+        side_by_side(
+            spark,
+            Mock(side_effect=OSError),
+            lambda: growing.append(tables.of(COLUMNS, (2019, "a", 1))),
+        )
+    assert rows(growing.read()) == [(2019, "a", 1)]
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(shared).glob("*/rdd-*"))
