@@ -1,35 +1,35 @@
 """Joining the stream of posts with the stream of their long texts."""
 
-import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import seconds_between
 from shelfpulse.operators.joins import lookup_join
-from shelfpulse.operators.stacking import stack
+from shelfpulse.operators.stacking import stack, stack_labelled
 from shelfpulse.schemas import BIGINT, INT, STRING, TIME, struct
+from shelfpulse.sinks.concurrency import side_by_side
 from shelfpulse.sinks.scratch import checkpointed
-from shelfpulse.sinks.tables import VersionedTable
+from shelfpulse.sinks.tables import AppendTable, VersionedTable
 from shelfpulse.streaming.deliveries import without_nearby_copies
-from shelfpulse.streaming.feeds import event_time, finish, for_each_batch, rows_behind_watermark
-
-_log = logging.getLogger(__name__)
+from shelfpulse.streaming.feeds import event_time, finish, for_each_batch
 
 _POST = struct(post_id=BIGINT, user_name=STRING, date=TIME, collected_at=TIME)
+_TEXT = struct(detail_id=BIGINT, fetched_at=TIME, text=STRING)
 _WAITING = (None,)
 
 
 class PostEnrichment:
     """Gives each post the long text fetched within ``patience`` of its collection, if there is one.
 
-    Either stream may be ahead of the other by any amount, but each must keep to its own time order
-    within ``disorder``. A post beyond that is still stored, without its text.
+    A stream-stream outer join settles a post when its text comes or when it no longer should.
+    Settled posts are stored under the batch that settled them and never rewritten. Those still
+    waiting are one partition of the same table, which thus holds every post that has arrived.
 
-    A stream-stream outer join settles a post when its text comes or when it no longer can. Settled
-    posts are stored under the batch that settled them and never rewritten. Those still waiting are
-    one small partition of the same table, so the table always holds every post that has arrived.
+    Either stream may be ahead by any amount. The join's state covers rows up to ``disorder`` out of
+    their own stream's order. For stragglers beyond that, texts that no post claims on arrival are
+    kept in a side table, so the order of arrival never changes the result.
     """
 
     def __init__(
@@ -42,65 +42,70 @@ class PostEnrichment:
         self.home = f"{folder}/post_enrichment"
         self.patience = patience
         self.disorder = disorder
-        schema = struct(_POST, fetched_at=TIME, text=STRING, settled_in=INT)
+        schema = struct(_POST, _TEXT, settled_in=INT)
         self.table = VersionedTable(spark, f"{self.home}/posts", schema, ["settled_in"])
+        self.unclaimed = AppendTable(spark, f"{self.home}/unclaimed_texts", _TEXT)
 
     def run(self, posts: DataFrame, details: DataFrame) -> None:
-        arrivals = posts.selectExpr(
+        posts = posts.selectExpr(
             "post_id", "author.name AS user_name", "created_at AS date", "collected_at"
         )
-        events = stack(
-            self._settled(arrivals, details).withColumn("is_settled", F.lit(True)),
-            arrivals.withColumn("is_settled", F.lit(False)),
+        texts = details.selectExpr("post_id AS detail_id", "fetched_at", "full_text AS text")
+        joined = self._once(posts, "post_id", "collected").join(
+            self._once(texts, "detail_id", "fetched"), self._match("collected", "fetched"), "left"
         )
-        query = for_each_batch(events, self._store, f"{self.home}/progress")
-        finish(query)
-        if behind := rows_behind_watermark(query):
-            _log.warning("%d rows were repeats or over %s out of order", behind, self.disorder)
+        kinds = {"settled": joined.drop("collected", "fetched"), "post": posts, "text": texts}
+        finish(for_each_batch(stack_labelled("kind", kinds), self._store, f"{self.home}/progress"))
 
     def read(self) -> DataFrame:
         """Every post that has arrived; one still waiting for its text is shown without it."""
+        stored, has_detail = self.table.read(), F.col("fetched_at").isNotNull()
+        bare = stored.where(~has_detail).select(_POST.names)
+        unclaimed = self.unclaimed.read().dropDuplicates(["detail_id"])
+        completed = bare.join(unclaimed, self._match("collected_at", "fetched_at"), "left")
         wait = F.floor(seconds_between(F.col("collected_at"), F.col("fetched_at")))
-        return self.table.read().select(
+        return stack(stored.where(has_detail), completed).select(
             "post_id",
             "user_name",
             "date",
-            F.col("fetched_at").isNotNull().alias("has_detail"),
+            has_detail.alias("has_detail"),
             "text",
             wait.cast("bigint").alias("wait_seconds"),
         )
 
-    def _settled(self, arrivals: DataFrame, details: DataFrame) -> DataFrame:
-        texts = self._once(details, "fetched_at", "fetched").withColumnsRenamed(
-            {"post_id": "detail_id", "full_text": "text"}
-        )
-        deadline = F.col("collected") + F.lit(self.patience)
-        in_time = (F.col("fetched") >= F.col("collected")) & (F.col("fetched") <= deadline)
-        return (
-            self._once(arrivals, "collected_at", "collected")
-            .join(texts, (F.col("post_id") == F.col("detail_id")) & in_time, "left")
-            .select(*_POST.names, "fetched_at", "text")
-        )
+    def _match(self, collected: str, fetched: str) -> Column:
+        deadline = F.col(collected) + F.lit(self.patience)
+        in_time = (F.col(fetched) >= F.col(collected)) & (F.col(fetched) <= deadline)
+        return (F.col("post_id") == F.col("detail_id")) & in_time
 
-    def _once(self, stream: DataFrame, time: str, instant: str) -> DataFrame:
+    def _once(self, stream: DataFrame, key: str, event: str) -> DataFrame:
+        """Drop copies, and add the watermarked time ``event`` from the column ``<event>_at``."""
         return (
-            without_nearby_copies(stream, "post_id")
-            .withColumn(instant, event_time(F.col(time)))
-            .withWatermark(instant, f"{int(self.disorder.total_seconds())} seconds")
-            .dropDuplicates(["post_id", instant])
+            without_nearby_copies(stream, key)
+            .withColumn(event, event_time(F.col(f"{event}_at")))
+            .withWatermark(event, f"{int(self.disorder.total_seconds())} seconds")
+            .dropDuplicates([key, event])
         )
 
     def _store(self, events: DataFrame, batch: str) -> None:
         # Computed even for a replayed batch, as that is what moves the join's state forward.
         events = checkpointed(events)
-        earliest = events.agg(F.min("collected_at").cast("string")).first()[0]
-        if earliest is None:
-            return
-        settled = events.where("is_settled").withColumn("settled_in", F.lit(int(batch)))
-        arrived = events.where(~F.col("is_settled")).select(_POST.names).distinct()
-        # A copy has its original's time, so older files are skipped by their statistics.
-        recent = self.table.read().where(F.col("collected_at") >= F.lit(earliest).cast(TIME))
-        repeats = lookup_join(recent, arrived.select("post_id"), ["post_id"], "left_semi")
-        waiting = stack(self.table.read([_WAITING]), arrived.join(repeats, "post_id", "left_anti"))
-        rows = stack(waiting.join(settled, "post_id", "left_anti"), settled.drop("is_settled"))
+        settled = events.where("kind = 'settled'").drop("kind")
+        posts = events.where("kind = 'post'").select(_POST.names).distinct()
+        texts = events.where("kind = 'text'").select(_TEXT.names).distinct()
+        side_by_side(
+            self.table.spark,
+            lambda: self._store_posts(posts, settled, batch),
+            lambda: self.unclaimed.append(texts.join(settled, "detail_id", "left_anti"), batch),
+        )
+
+    def _store_posts(self, arrived: DataFrame, settled: DataFrame, batch: str) -> None:
+        waiting = self.table.read([_WAITING])
+        if earliest := arrived.agg(F.min("collected_at").cast("string")).first()[0]:
+            # A copy has its original's time, so older files are skipped by their statistics.
+            recent = self.table.read().where(F.col("collected_at") >= F.lit(earliest).cast(TIME))
+            repeats = lookup_join(recent, arrived.select("post_id"), ["post_id"], "left_semi")
+            waiting = stack(waiting, arrived.join(repeats, "post_id", "left_anti"))
+        still_waiting = waiting.join(settled, "post_id", "left_anti")
+        rows = stack(still_waiting, settled.withColumn("settled_in", F.lit(int(batch))))
         self.table.replace(rows, batch, [_WAITING])

@@ -168,6 +168,18 @@ def test_ordered_groups_equal_plain_windows_and_split_a_hot_group(spark, skewed,
         assert largest_task_share(frame.repartition("key")) > 0.33
 
 
+def test_rows_land_in_the_same_tasks_after_an_executor_is_lost(spark, skewed, large_table_plans):
+    joined = lookup_join(skewed, spark.range(30_000).toDF("key"), ["key"])
+    summed = ordered_groups(skewed, ["key"], ["id"]).with_running_sums(sum=F.col("id")).rows()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    for result in (joined, summed):
+        placed = result.withColumn("task", F.spark_partition_id())
+        before = rows(placed)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert rows(placed) == before
+
+
 def test_similar_items_equal_comparing_every_pair(tables):
     random = Random(11)
     baskets = [{int(random.paretovariate(0.6)) % 25 for _ in range(4)} for _ in range(300)]

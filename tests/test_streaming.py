@@ -184,6 +184,18 @@ def test_texts_find_their_posts_whichever_stream_is_ahead(spark, posts, details,
     ]
 
 
+def test_posts_and_texts_months_out_of_order_still_find_each_other(spark, posts, details, output):
+    posts.deliver(post(1, "2019-01-01"), post(3))
+    details.deliver(detail(2, "2019-01-01", "before its post"), detail(3, "2019-12-10", "in order"))
+    queries.follow_long_texts(spark, posts.path, details.path, output)
+
+    posts.deliver(post(2, "2019-01-01"))
+    details.deliver(detail(1, "2019-01-01", "after its post"))
+    joined = queries.follow_long_texts(spark, posts.path, details.path, output)
+    texts = column(joined.orderBy("post_id"), "text")
+    assert texts == ["after its post", "before its post", "in order"]
+
+
 def test_copies_are_thinned_out_before_any_shuffle(spark):
     copies = spark.range(6000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS post_id")
     thinned = column(without_nearby_copies(copies, "post_id"))
