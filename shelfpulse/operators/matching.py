@@ -49,4 +49,7 @@ def _endings_before(text: Column, word: str, length: int) -> Column:
     """
     backwards = word[::-1]
     pattern = f"(?s){re.escape(backwards[:1])}(?={re.escape(backwards[1:])}(.{{{length}}}))"
-    return F.regexp_extract_all(F.reverse(text), F.lit(pattern), 1)
+    every = F.regexp_extract_all(F.reverse(text), F.lit(pattern), 1)
+    # Most texts hold the word once, which is cheaper to handle without a pattern.
+    first = F.reverse(F.right(F.substring_index(text, word, 1), F.lit(length)))
+    return F.when(F.substring_index(text, word, 2) == text, F.array(first)).otherwise(every)

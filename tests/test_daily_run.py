@@ -114,10 +114,13 @@ def test_setting_up_twice_gives_the_declared_tables_once(spark, data_dir, output
 def test_sql_sees_what_the_jobs_load(spark, data_dir, output):
     database = f"test_{uuid4().hex}"
     warehouse_setup(spark, data_dir, output, database)
-    sales_by_month_load(spark, data_dir, output)
+    for day in (MONDAY, TUESDAY):
+        sales_by_month_load(spark, data_dir, output, day)
 
     spark.catalog.refreshTable(f"{database}.sales_by_month")
-    assert column(spark.sql(f"SELECT qty FROM {database}.sales_by_month WHERE year = 2019")) == [10]
+    every_day = f"SELECT qty FROM {database}.sales_by_month WHERE year = 2019"
+    assert column(spark.sql(every_day)) == [10, 10]
+    assert column(spark.sql(f"{every_day} AND _metadata.file_path LIKE '%-{MONDAY}/%'")) == [10]
 
 
 def test_setting_up_never_drops_a_table_that_owns_its_files(spark, data_dir, output):
