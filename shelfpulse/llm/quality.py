@@ -106,7 +106,7 @@ def fit_quality_model(
         equations = summed_over_partitions(
             examples, partial(_normal_equations, features, mean_label), size * (size + 1)
         ).reshape(size, size + 1)
-        inverse = np.linalg.inv(equations[:, :size] + settings.ridge * np.eye(size))
+        inverse = _ridge_inverse(equations[:, :size], settings.ridge)
         model = QualityModel(features, inverse @ equations[:, size], mean_label)
         steps = (
             examples.mapInArrow(partial(_left_out, model, inverse), "score double, label double")
@@ -130,6 +130,12 @@ def isotonic_curve(steps: Iterable[tuple[float, float, int]]) -> tuple[np.ndarra
     return np.array(scores), np.repeat(totals / counts, widths.astype(int))
 
 
+def _ridge_inverse(gram: np.ndarray, ridge: float) -> np.ndarray:
+    # Not numpy.linalg.inv: its threaded LU can deadlock in a process that has forked to start Spark.
+    values, vectors = np.linalg.eigh(gram)
+    return vectors / (values + ridge) @ vectors.T
+
+
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         values = text_statistics(chunk["text"]).reshape(-1)

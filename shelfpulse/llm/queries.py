@@ -10,11 +10,17 @@ from shelfpulse.llm.jaccard import near_duplicate_groups
 from shelfpulse.llm.packing import CAPACITY, cut_pieces, pack
 from shelfpulse.llm.phrase_index import WINDOW
 from shelfpulse.llm.quality import ACCEPT_FROM, KernelSettings, fit_quality_model
+from shelfpulse.llm.surrogates import configured_key, pseudonymise
 from shelfpulse.llm.token_files import read_token_files, token_manifest, write_token_files
 from shelfpulse.llm.tokenizing import load_vocabulary
 from shelfpulse.sinks.scratch import output_folder
 
 
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data and secrets replaced by consistent surrogates."""
+    return pseudonymise(read_corpus(spark, data_dir).select("doc_id", "text"), configured_key())
+
+
 def token_file_export(
     spark: SparkSession,
     data_dir: str,
