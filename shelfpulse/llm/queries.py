@@ -5,17 +5,68 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.contamination import contamination
 from shelfpulse.llm.corpus import fold, read_corpus
+from shelfpulse.llm.extraction import LabellerSettings, extract_main_text, train_block_labeller
 from shelfpulse.llm.incidence import Similarity
 from shelfpulse.llm.jaccard import near_duplicate_groups
+from shelfpulse.llm.language_model import train_language_model
+from shelfpulse.llm.maxent import MaxentSettings
+from shelfpulse.llm.neighbours import IndexSettings, build_vector_index, nearest_neighbours
 from shelfpulse.llm.packing import CAPACITY, cut_pieces, pack
 from shelfpulse.llm.phrase_index import WINDOW
 from shelfpulse.llm.quality import ACCEPT_FROM, KernelSettings, fit_quality_model
 from shelfpulse.llm.surrogates import configured_key, pseudonymise
 from shelfpulse.llm.token_files import read_token_files, token_manifest, write_token_files
 from shelfpulse.llm.tokenizing import load_vocabulary
+from shelfpulse.llm.url_lists import judge_captures
 from shelfpulse.sinks.scratch import output_folder
 
 
+def main_text(
+    spark: SparkSession, data_dir: str, labeller: LabellerSettings = LabellerSettings()
+) -> DataFrame:
+    """The article of every web page, without menus, adverts, comments and other boilerplate."""
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, train_block_labeller(pages, labeller))
+
+
+def listed_captures(spark: SparkSession, captures: str, list_changes: str) -> DataFrame:
+    """Judge each capture in a Parquet table by the URL lists as they stood when it was fetched."""
+    return judge_captures(spark.read.parquet(captures), spark.read.parquet(list_changes))
+
+
+def language_model_scores(
+    spark: SparkSession, data_dir: str, settings: MaxentSettings = MaxentSettings()
+) -> DataFrame:
+    """How likely every document is under a language model learnt from nine tenths of them."""
+    docs, held_out = read_corpus(spark, data_dir), fold(10) == 0
+    model = train_language_model(docs.where(~held_out), settings)
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def nearest_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    query_every: int = 50,
+    count: int = 5,
+    miss_chance: float = 0.05,
+    settings: IndexSettings = IndexSettings(),
+) -> DataFrame:
+    """Index all embeddings, and find the nearest to each whose id is a multiple of a number."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    index = build_vector_index(vectors, f"{output_folder(spark, output)}/vector_index", settings)
+    queries = vectors.where(F.col("vec_id") % query_every == 0)
+    return nearest_neighbours(index, queries, count, miss_chance)
+
+
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data and secrets replaced by consistent surrogates."""
     return pseudonymise(read_corpus(spark, data_dir).select("doc_id", "text"), configured_key())
