@@ -7,9 +7,21 @@ from shelfpulse.operators.joins import fits_broadcast
 from shelfpulse.sinks.scratch import written
 from shelfpulse.sources.dataset import table_path
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand Python 4 MB of rows at a time, unless the session names a size of its own.
+
+    Spark's default of 64 MB is held several times per task, all of it outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 << 20)
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read a corpus table with all the columns that it has."""
+    """Read a corpus table with all its columns, in a session fit for rows of long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -27,7 +27,7 @@ from shelfpulse.llm.words import split_words, text_chunks
 from shelfpulse.operators.joins import lookup_join
 from shelfpulse.sinks.scratch import written
 
-COLUMN_BLOCK_ENTRIES = 1_000_000
+COLUMN_BLOCK_ENTRIES = 500_000
 # An n-gram seen this often is known to be shared, so its entries need not meet in one task.
 HOT_COLUMN_ROWS = 100
 # Only the commonest of those are broadcast; any others are transposed like every other column.

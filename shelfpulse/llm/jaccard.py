@@ -12,13 +12,14 @@ out, a repeated id counts once, other columns are ignored, and no documents give
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.incidence import Similarity, incidence
 from shelfpulse.llm.tiles import least_reachable, tile_links
 from shelfpulse.operators.components import connected_components
 from shelfpulse.operators.joins import lookup_join
+from shelfpulse.schemas import BIGINT, struct
 from shelfpulse.sinks.scratch import written
 
 # A block holds about this many rows or this many entries, whichever is reached first.
@@ -36,8 +37,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     costs work in proportion to its size, and tiles give spanning links instead of all pairs.
     """
     matrix = incidence(docs, similarity)
-    rows = _in_blocks(matrix.rows)
-    labels = written(_labels_within_blocks(rows, similarity.percent))
+    rows = _in_blocks(matrix.rows, similarity.percent)
 
     def spanning_links(tile: pa.Table) -> pa.Table:
         left, right = _sides(tile)
@@ -47,9 +47,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         least = least_reachable(len(nodes), codes[i], codes[left.num_rows + j])
         return pa.table({"row": nodes, "label": nodes[least]})
 
-    tiles = _tiles_between_blocks(rows.join(labels, "row"))
-    links = tiles.groupBy("tile").applyInArrow(spanning_links, "row long, label long")
-    components = connected_components(labels.unionByName(links), "row", "label")
+    tiles = _tiles_between_blocks(rows).groupBy("tile")
+    links = tiles.applyInArrow(spanning_links, "row long, label long")
+    components = connected_components(rows.select("row", "label").union(links), "row", "label")
     of_class = written(components.toDF("class_id", "component"))
     return lookup_join(matrix.members, of_class, ["class_id"], "left").select(
         "doc_id",
@@ -69,7 +69,7 @@ def similar_pairs(
     very many links; ``near_duplicate_groups`` does without listing them.
     """
     matrix = incidence(docs, similarity)
-    rows = _in_blocks(matrix.rows).withColumn("label", F.col("row"))
+    rows = _in_blocks(matrix.rows, similarity.percent).withColumn("label", F.col("row"))
 
     def all_links(tile: pa.Table) -> pa.Table:
         left, right = _sides(tile)
@@ -85,45 +85,44 @@ def similar_pairs(
     return tiles.groupBy("tile").applyInArrow(all_links, schema), matrix.members
 
 
-def _prefixes(rows: DataFrame, *kept: str) -> DataFrame:
+def _prefixes(rows: DataFrame, *kept: Column | str) -> DataFrame:
     return rows.select(*kept, F.explode(F.slice("columns", 1, F.col("prefix"))).alias("column"))
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
-    """Add each row's ``leader``, its most ordinary candidate, and a ``block`` of its followers."""
-    prefixes = _prefixes(rows, "row", "commonness")
-    best_of_column = prefixes.groupBy("column").agg(
-        F.max(F.struct("commonness", "row")).alias("best")
-    )
-    leaders = written(
-        lookup_join(prefixes, written(best_of_column), ["column"])
-        .groupBy("row")
-        .agg(F.max("best")["row"].alias("leader"))
-    )
-    led = rows.join(leaders, "row")
-    load = F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.size("columns")) / BLOCK_ENTRIES)
-    crowded = led.groupBy("leader").agg(F.ceil(load).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("row"), F.coalesce("parts", F.lit(1)))
-    blocks = lookup_join(leaders, written(crowded), ["leader"], "left").select(
-        "row", "leader", F.concat_ws("/", "leader", part).alias("block")
-    )
-    return written(rows.join(blocks, "row"))
-
+def _in_blocks(rows: DataFrame, percent: int) -> DataFrame:
+    """Add each row's ``block``, and as ``label`` a row that it is joined to there.
 
-def _labels_within_blocks(rows: DataFrame, percent: int) -> DataFrame:
-    """Label each row with one that it is joined to in its block: if possible, the leader."""
-    visits = rows.select(F.col("leader").alias("row"), "block").distinct()
-    visitors = rows.select(*_MATRIX).join(visits, "row").withColumn("resident", F.lit(False))
-    residents = rows.select(*_MATRIX, "block", F.lit(True).alias("resident"))
+    Every block is visited by its leader, so that the parts of a crowd all get the same label.
+    """
 
-    def label(block: pa.Table) -> pa.Table:
+    def labelled(block: pa.Table) -> pa.Table:
         block = block.sort_by([("resident", "ascending"), ("row", "ascending")])
         i, j, _ = tile_links(block, block, percent)
         labels = block["row"].take(least_reachable(block.num_rows, i, j))
-        return pa.table({"row": block["row"], "label": labels}).filter(block["resident"])
+        return block.append_column("label", labels).filter(block["resident"])
 
-    blocks = residents.unionByName(visitors).groupBy("block")
-    return blocks.applyInArrow(label, "row long, label long")
+    placed = rows.join(_placements(rows), "row")
+    schema = struct(placed.schema, label=BIGINT)
+    return written(placed.groupBy("block").applyInArrow(labelled, schema).drop("resident"))
+
+
+def _placements(rows: DataFrame) -> DataFrame:
+    """A row follows its most ordinary candidate; a leader's followers fill one block or more."""
+    prefixes = _prefixes(rows, "row", "commonness", F.size("columns").alias("entries"))
+    best = prefixes.groupBy("column").agg(F.max(F.struct("commonness", "row")).alias("best"))
+    followers = written(
+        lookup_join(prefixes, written(best), ["column"])
+        .groupBy("row", "entries")
+        .agg(F.max("best")["row"].alias("leader"))
+    )
+    load = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("entries") / BLOCK_ENTRIES)
+    leaders = written(followers.groupBy("leader").agg(F.ceil(load).alias("parts")))
+    residents = lookup_join(followers, leaders.where("parts > 1"), ["leader"], "left").selectExpr(
+        "row", "leader", "pmod(xxhash64(row), coalesce(parts, 1)) AS part", "true AS resident"
+    )
+    visitors = leaders.selectExpr("leader", "leader", "explode(sequence(0, parts - 1))", "false")
+    block = F.concat_ws("/", "leader", "part")
+    return residents.union(visitors).select("row", block.alias("block"), "resident")
 
 
 def _tiles_between_blocks(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from shelfpulse.llm.arrays import bounded_slices, offsets_of
 
 # A task works on this much text at a time, which bounds its memory whatever the partition's size.
 CHUNK_BYTES = 2 << 20
+# What a row weighs besides its text, so that empty texts fill a chunk too.
+_ROW_BYTES = 100
 
 # Two sets of bytes that separate words: ASCII white space, and all ASCII but letters and digits.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -35,11 +37,17 @@ class Words:
 def text_chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into chunks of about ``size`` bytes of text. No text is ever cut."""
+    """Regroup batches into chunks of about ``size`` bytes of text. No text is ever cut."""
+    rest = []
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for rows in bounded_slices(sizes, size):
-            yield batch[rows]
+        batch = pa.concat_batches([*rest, batch]) if rest else batch
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES
+        chunks = [batch[rows] for rows in bounded_slices(sizes, size)]
+        yield from chunks[:-1]
+        rest = chunks[-1:]
+    yield from rest
+    # A worker outlives its task, and would otherwise sit on its peak memory.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
