@@ -1,6 +1,6 @@
 """Encoding texts with a vocabulary file of the ``tokenizers`` library.
 
-Most of a corpus is the same few words again. A task therefore cuts its texts at places that the
+Most of a corpus is the same few words again. A worker therefore cuts its texts at places that the
 tokenizer never merges across and encodes each distinct fragment once, which gives the ids of the
 whole texts several times faster.
 """
@@ -8,22 +8,26 @@ whole texts several times faster.
 import json
 import os
 import string
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shelfpulse.llm.arrays import offsets_of
+from shelfpulse.llm.arrays import from_lists, offsets_of
 from shelfpulse.llm.words import Words, cut_words, text_bytes, text_chunks
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_FRAGMENTS = 600_000
+_CHUNK_BYTES = 4 << 20
+_REMEMBERED_BYTES = 64 << 20
 _FRAGMENTS_PER_CALL = 256
 
 # Pre-tokenizers known to end a word at every place where ``_fragments`` cuts.
@@ -42,7 +46,7 @@ _ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 class Vocabulary:
     """A tokenizer that has been sent to the executors, and the id that ends each document."""
 
-    definition: Broadcast
+    per_worker: Broadcast
     end_id: int
 
     def encode(
@@ -52,9 +56,12 @@ class Vocabulary:
 
         No special tokens are added but the end id. A null text is empty, so it has just that id.
         """
-        encoder = _Encoder(self.definition.value)
-        for chunk in text_chunks(batches):
-            ids, offsets = encoder.encode(chunk["text"])
+        # A worker keeps a broadcast value from task to task, and with it what has been encoded.
+        held = self.per_worker.value
+        if "encoder" not in held:
+            held["encoder"] = _Encoder(held["definition"])
+        for chunk in text_chunks(batches, size=_CHUNK_BYTES):
+            ids, offsets = held["encoder"].encode(chunk["text"])
             yield chunk, np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
 
 
@@ -65,8 +72,8 @@ def load_vocabulary(
 
     Only the submitting machine needs the file.
     """
-    path = Path(folder or os.environ["TOKENIZER_DIR"], file_name)
-    return Vocabulary(spark.sparkContext.broadcast(path.read_text(encoding="utf-8")), end_id)
+    definition = Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_text(encoding="utf-8")
+    return Vocabulary(spark.sparkContext.broadcast({"definition": definition}), end_id)
 
 
 class _Encoder:
@@ -77,30 +84,37 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _keeps_words_apart(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._encoded(pa.array([], pa.large_binary()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' offsets in them."""
         fragments = _fragments(texts, self._may_cut)
-        per_term = pa.array(self._packed_ids(fragments.terms), pa.large_binary())
-        packed, offsets = text_bytes(per_term.take(fragments.codes))
-        text_offsets = offsets[offsets_of(fragments.per_text)] // TOKEN.itemsize
-        return np.frombuffer(packed, TOKEN), text_offsets
-
-    def _packed_ids(self, terms: pa.Array) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_FRAGMENTS or not self._may_cut:
-            self._known.clear()
-        fragments = terms.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, fragments))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(new), _FRAGMENTS_PER_CALL):
-            places = new[start : start + _FRAGMENTS_PER_CALL]
-            texts = [fragments[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                ids = np.array(encoding.ids, TOKEN).tobytes()
-                packed[place] = self._known[fragments[place]] = ids
-        return packed
+        ids, lengths = from_lists(self._ids_of(fragments.terms).take(fragments.codes))
+        return ids.astype(TOKEN, copy=False), offsets_of(lengths)[offsets_of(fragments.per_text)]
+
+    def _ids_of(self, terms: pa.Array) -> pa.ListArray:
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            # What was met first is mostly what is met often.
+            self._known = self._known[: len(self._known) // 2]
+        place = pc.index_in(self._known["fragment"], terms)
+        old_places = place.drop_null().to_numpy()
+        old_ids = self._known["ids"].filter(place.is_valid())
+        new_places = np.delete(np.arange(len(terms)), old_places)
+        new = self._encoded(terms.take(new_places))
+        if len(new):
+            self._known = pa.concat_tables([self._known, new])
+        ids = pa.concat_arrays([*old_ids.chunks, *new["ids"].chunks])
+        return ids.take(np.argsort(np.append(old_places, new_places)))
+
+    def _encoded(self, fragments: pa.Array) -> pa.Table:
+        texts = (each.decode(errors="replace") for each in fragments.to_numpy(zero_copy_only=False))
+        ids, ends = array("I"), [0]
+        for some in batched(texts, _FRAGMENTS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                ends.append(len(ids))
+        lists = pa.ListArray.from_arrays(ends, np.asarray(ids))
+        return pa.table({"fragment": fragments, "ids": lists})
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
