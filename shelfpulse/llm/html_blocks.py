@@ -162,6 +162,10 @@ class _Reader(HTMLParser):
                 self._linked += characters * element.in_link
                 element.characters += characters
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Browsers read "<![" as a comment; the inherited method raises on unknown keywords."""
+        return self.parse_bogus_comment(start, report)
+
     def updatepos(self, start: int, end: int) -> int:
         """Line numbers are not needed, and counting them is a good part of the parser's time."""
         return end
@@ -197,10 +201,10 @@ class _Reader(HTMLParser):
 
 def _described(tag: str, attributes: dict[str, str | None]) -> tuple[int, bool]:
     """The roles that an element's attributes name, and whether they hide it."""
+    if tag in ("html", "body"):
+        return 0, False
     roles = 0
-    if tag not in ("html", "body"):
-        for key in attributes.keys() & {"class", "id", "role", "itemprop"}:
-            for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", attributes[key] or "")):
-                roles |= _ROLE_BIT.get(word.lower(), 0)
-        return roles, "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
-    return roles, False
+    for key in attributes.keys() & {"class", "id", "role", "itemprop"}:
+        for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", attributes[key] or "")):
+            roles |= _ROLE_BIT.get(word.lower(), 0)
+    return roles, "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
