@@ -69,7 +69,7 @@ def pseudonymise(docs: DataFrame, key: str, counter: str = "n_replaced") -> Data
         F.col("row").withField("text", F.array_join(woven, "")).alias("row"),
         F.size("replacements").alias(counter),
     )
-    return untouched.union(rewritten.select("row.*", "n_replaced"))
+    return untouched.union(rewritten.select("row.*", counter))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
