@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept, and all but the last
 they were given. Rows without an id are left out, and a repeated id counts once.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in the place of personal data, and bring ``n_chars`` up to date."""
-    counter = "_".join(["replaced", *filter(str.isidentifier, docs.columns)])
+    counter = f"replaced_{uuid4().hex}"
     replaced = pseudonymise(one_per_id(docs), configured_key(), counter)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
