@@ -71,7 +71,8 @@ class _Pass:
 
     def __init__(self, weights: Weights, direction: str, inputs: np.ndarray, lengths: np.ndarray):
         self._direction, self._inputs = direction, inputs
-        self._recurrent, self._output = weights[f"{direction}_state"], weights[f"{direction}_output"]
+        self._recurrent = weights[f"{direction}_state"]
+        self._output = weights[f"{direction}_output"]
         self._steps = _rows_per_step(lengths, backward=direction == "backward")
         self._gates = inputs @ weights[f"{direction}_input"] + weights[f"{direction}_bias"]
         size = len(self._output)
@@ -79,7 +80,8 @@ class _Pass:
         cell = state = np.zeros((len(lengths), size), self._gates.dtype)
         for rows in self._steps:
             gates = self._gates[rows] + state[: len(rows)] @ self._recurrent
-            gates[:, :-size], gates[:, -size:] = _sigmoid(gates[:, :-size]), np.tanh(gates[:, -size:])
+            gates[:, :-size] = _sigmoid(gates[:, :-size])
+            gates[:, -size:] = np.tanh(gates[:, -size:])
             admit, keep, show, news = _quarters(gates)
             cell = keep * cell[: len(rows)] + admit * news
             state = show * np.tanh(cell)

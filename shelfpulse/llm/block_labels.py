@@ -109,7 +109,8 @@ class _Layout:
         return self._part("menu", self._links(1, 2), marked)
 
     def _header(self) -> str:
-        name = self._block(self._random.choice(["h1", "div"]), self._maybe_linked(self._words(1, 3)))
+        tag = self._random.choice(["h1", "div"])
+        name = self._block(tag, self._maybe_linked(self._words(1, 3)))
         motto = self._block("p", self._words(3, 10)) if self._chance(0.5) else ""
         return self._part("header", name + motto + self._some_of(self._menu))
 
@@ -128,7 +129,8 @@ class _Layout:
     def _footer(self, marked: bool = False) -> str:
         if self._chance(0.5):
             return self._remark("footer", f"&copy; {self._words(3, 25)}", marked)
-        return self._part("footer", self._links(1, 2) + self._block("p", self._words(3, 25)), marked)
+        html = self._links(1, 2) + self._block("p", self._words(3, 25))
+        return self._part("footer", html, marked)
 
     def _form(self, marked: bool = False) -> str:
         html = self._block("p", self._words(3, 20)) + self._block("div", self._words(1, 2))

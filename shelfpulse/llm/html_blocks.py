@@ -41,6 +41,7 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_NEVER_FRAMES = {"aside", "footer", "nav"}
 _TAG_NUMBER = {tag: number for number, tag in enumerate(BLOCK_TAGS)}
 _ROLE_BIT = {
     word: 1 << number for number, words in enumerate(ROLE_WORDS.values()) for word in words.split()
@@ -64,7 +65,7 @@ class Element:
     parent: "Element | None" = field(default=None, repr=False)
     holder: "Element | None" = field(default=None, repr=False)
     characters: int = 0
-    roles_inside: int = 0
+    holds_content: bool = False
     path_roles: int = 0
 
 
@@ -177,7 +178,8 @@ class _Reader(HTMLParser):
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
         element.parent.characters += element.characters
-        element.parent.roles_inside |= element.roles | element.roles_inside
+        is_content = bool(element.roles) and not element.roles & BOILERPLATE
+        element.parent.holds_content |= is_content or element.holds_content
         self._shared_depth = min(self._shared_depth, element.parent.depth)
         return element
 
@@ -193,7 +195,7 @@ class _Reader(HTMLParser):
     def _roles_meant(self, element: Element) -> int:
         """A frame around the content and most of the page is no boilerplate, whatever its name."""
         share = element.characters / max(self._open[0].characters, 1)
-        frames_content = element.roles_inside & CONTENT and share > 0.5
+        frames_content = element.holds_content and share > 0.5 and element.tag not in _NEVER_FRAMES
         if frames_content or (element.tag == "form" and share > 0.9):
             return element.roles & (CONTENT | role_bits("comments"))
         return element.roles

@@ -52,8 +52,8 @@ class Incidence:
 
     ``rows`` has the classes that may link to another: ``row`` (the class id), ``size``, and the
     ``columns`` and their ``weights``, rarest first. Two rows that link share a column among the
-    first ``prefix`` of both, and neither is smaller than the other's ``least_partner``.
-    ``commonness`` is the mean number of documents that hold the row's shingles.
+    first ``prefix`` of both, and the size of each lies from the other's ``least_partner`` to its
+    ``largest_partner``. ``commonness`` is the mean number of documents that hold a row's shingles.
     """
 
     members: DataFrame
@@ -135,6 +135,7 @@ def _linkable_rows(shared: DataFrame, members: DataFrame, percent: int) -> DataF
         .agg(
             entries.alias("entries"),
             F.count_if("in_prefix").cast("int").alias("prefix"),
+            F.sum("weight").alias("shared"),
             F.sum(F.col("holders") * F.col("weight")).alias("held"),
         )
         .where("prefix > 0")
@@ -142,6 +143,7 @@ def _linkable_rows(shared: DataFrame, members: DataFrame, percent: int) -> DataF
             "row",
             "size",
             f"(size * {percent} + 99) DIV 100 AS least_partner",
+            f"shared * {100 + percent} DIV {percent} - size AS largest_partner",
             "prefix",
             "held / size AS commonness",
             "entries.column AS columns",

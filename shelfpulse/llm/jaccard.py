@@ -131,13 +131,10 @@ def _tiles_between_blocks(rows: DataFrame) -> DataFrame:
     Of two different labels in a column, one at least is not the column's commonest. Pairing only
     such groups with the others keeps a crowd under one label from being paired with itself.
     """
-    prefixes = _prefixes(rows, "row", "block", "label", "size", "least_partner")
+    bounds = F.struct("row", "size", "least_partner", "largest_partner").alias("bounds")
+    prefixes = _prefixes(rows, "block", "label", bounds)
     groups = written(
-        prefixes.groupBy("column", "block", "label").agg(
-            F.collect_list("row").alias("rows"),
-            F.max("size").alias("largest"),
-            F.min("least_partner").alias("needs"),
-        )
+        prefixes.groupBy("column", "block", "label").agg(F.collect_list("bounds").alias("rows"))
     )
     mixed_columns = (
         groups.groupBy("column", "label")
@@ -149,22 +146,25 @@ def _tiles_between_blocks(rows: DataFrame) -> DataFrame:
     parties = (
         lookup_join(groups, written(mixed_columns), ["column"])
         .groupBy("column", "block", F.expr("label != usual").alias("unusual"))
-        .agg(
-            F.flatten(F.collect_list("rows")).alias("rows"),
-            F.max("largest").alias("largest"),
-            F.min("needs").alias("needs"),
-        )
+        .agg(F.flatten(F.collect_list("rows")).alias("rows"))
+        .withColumn("smallest", F.array_min("rows.size"))
+        .withColumn("largest", F.array_max("rows.size"))
     )
-    meetings = (
+
+    def could_link(side: str, other: str) -> Column:
+        fits = f"r.least_partner <= {other}.largest AND r.largest_partner >= {other}.smallest"
+        return F.expr(f"filter({side}.rows, r -> {fits}).row")
+
+    wanted = (
         parties.where("unusual")
         .alias("a")
         .join(parties.alias("b"), "column")
-        .where("a.block != b.block AND a.largest >= b.needs AND b.largest >= a.needs")
-        .where("NOT b.unusual OR a.block < b.block")
-    )
-    wanted = meetings.select(
-        F.sort_array(F.array("a.block", "b.block")).alias("tile"),
-        F.explode(F.concat("a.rows", "b.rows")).alias("row"),
+        .where("a.block != b.block AND (NOT b.unusual OR a.block < b.block)")
+        .where((F.size(could_link("a", "b")) > 0) & (F.size(could_link("b", "a")) > 0))
+        .select(
+            F.sort_array(F.array("a.block", "b.block")).alias("tile"),
+            F.explode(F.concat(could_link("a", "b"), could_link("b", "a"))).alias("row"),
+        )
     )
     return rows.select(*_MATRIX, "block", "label").join(wanted.distinct(), "row")
 

@@ -102,7 +102,7 @@ class Maxent:
         return result / np.log(10)
 
     def learn(self, tokens: Words, outputs: np.ndarray) -> None:
-        """Take gradient steps over all tokens in shuffled batches, changing the weights in place."""
+        """Take gradient steps over all tokens in shuffled batches; the weights change in place."""
         order = np.random.default_rng(0).permutation(len(outputs))
         features = _features(tokens, outputs).take(order, axis=1)
         member, of_class = np.divmod(outputs[order], self._settings.classes)

@@ -71,7 +71,8 @@ def build_vector_index(
     dealt = vectors.withColumns(
         {"segment": F.pmod(F.xxhash64("vec_id"), segments), "length": F.size("embedding")}
     )
-    return write_segments(dealt.groupBy("segment", "length").applyInArrow(indexed, _SEGMENT), folder)
+    index = dealt.groupBy("segment", "length").applyInArrow(indexed, _SEGMENT)
+    return write_segments(index, folder)
 
 
 def nearest_neighbours(
@@ -101,8 +102,8 @@ def nearest_neighbours(
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the exact neighbours that were found; 1 if there are none."""
-    wanted = exact.count()
-    return exact.join(found, ["query_id", "vec_id"], "left_semi").count() / wanted if wanted else 1.0
+    wanted, hits = exact.count(), exact.join(found, ["query_id", "vec_id"], "left_semi").count()
+    return hits / wanted if wanted else 1.0
 
 
 def _segment(group: pa.Table, settings: IndexSettings) -> pa.RecordBatch:
@@ -150,7 +151,9 @@ class _SortedProjections:
         self._keys = (projections + self._shifts[:, None]).reshape(-1)
         self._threshold = _collision_threshold(len(self._directions), miss_chance)
 
-    def nearest(self, query_id: int, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(
+        self, query_id: int, query: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         length = _lengths(query)
         centres = self._directions @ (query / length) + self._shifts
         low = high = np.searchsorted(self._keys, centres)

@@ -118,7 +118,7 @@ def fit_quality_model(
 
 
 def isotonic_curve(steps: Iterable[tuple[float, float, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """The closest rising curve through (score, mean label, count), by pooling adjacent violators."""
+    """The closest rising curve to (score, mean label, count), by pooling adjacent violators."""
     scores, pools = [], []
     for score, mean, count in sorted(steps):
         scores.append(score)
@@ -131,7 +131,7 @@ def isotonic_curve(steps: Iterable[tuple[float, float, int]]) -> tuple[np.ndarra
 
 
 def _ridge_inverse(gram: np.ndarray, ridge: float) -> np.ndarray:
-    # Not numpy.linalg.inv: its threaded LU can deadlock in a process that has forked to start Spark.
+    # Not numpy.linalg.inv: its threaded LU can deadlock in a process that forked to start Spark.
     values, vectors = np.linalg.eigh(gram)
     return vectors / (values + ridge) @ vectors.T
 

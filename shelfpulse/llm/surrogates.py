@@ -46,7 +46,7 @@ def pseudonymise(docs: DataFrame, key: str, counter: str = "n_replaced") -> Data
     """All rows and columns, with surrogates in ``text`` and their number in the column ``counter``.
 
     Everything outside the mentions stays as it is, and so does a null or empty text. Rows need no
-    id, and repeated rows all stay. An input column with the counter's name is replaced. The same key
+    id, and repeated rows all stay. An input column named like the counter is replaced. The same key
     and corpus give the same result. Keep the key secret, and with it Spark's query plans and the
     shared working folder, which hold keyed values and the original mentions.
     """

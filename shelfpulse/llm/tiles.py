@@ -57,7 +57,7 @@ def tile_links(
 
 
 def least_reachable(count: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the smallest one that it reaches over the links ``i`` - ``j``."""
+    """For each of ``count`` nodes, the smallest that it reaches over the links ``i`` - ``j``."""
     least = np.arange(count)
     while len(i):
         np.minimum.at(least, np.maximum(i, j), np.minimum(i, j))

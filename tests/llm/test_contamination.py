@@ -99,7 +99,8 @@ def test_odd_documents_and_odd_items_agree_with_brute_force(spark, tables, large
     benchmark = with_clashing_columns(tables.of(ITEM, *items))
     report = contamination(documents(spark, with_odd_rows(texts), 1), benchmark)
     assert rows(report) == brute_force_report(texts, items)
-    assert column(report.where("doc_id IN (12, 13)").sort("doc_id"), "contaminated") == [True, False]
+    at_the_border = report.where("doc_id IN (12, 13)").sort("doc_id")
+    assert column(at_the_border, "contaminated") == [True, False]
 
 
 @pytest.mark.parametrize("slop", [0, 2])

@@ -23,17 +23,17 @@ ARTICLE = [
     " would take three summers and cost less than the repairs that are due.",
 ]
 BODY = f"<h1>{ARTICLE[0]}</h1>" + "".join(f"<p>{text}</p>" for text in ARTICLE[1:])
-LINKS = "<ul>" + "".join(f"<li><a href=/>{name}</a>" for name in ("Home", "World", "Sport")) + "</ul>"
+LINKS = "<ul><li><a href=/>Home</a><li><a href=/>World</a><li><a href=/>Sport</a></ul>"
 REMARK = "I grew up there and I still remember how the valley looked before they flooded it all."
 LAYOUTS = {
     "semantic": f"""<header><h1>The Daily</h1><nav>{LINKS}</nav></header><main><article>{BODY}
         <aside><p>{REMARK}</p></aside></article><section id=comments><article><p>{REMARK}</article>
-        </section><form><p>Your address<input><button>Send</button></form></main><footer>All ours""",
+        </section><form><p>Your address<input><button>Send</button></form></main><footer>Ours""",
     "classes": f"""<body class=has-sidebar><div class=cookie-banner><p>{REMARK}</div>
         <div class=content-sidebar-wrap><div class="post category-social">{BODY}<div class=adSlot>
         {REMARK}</div></div><div id=sidebar><p>{REMARK}</div></div>""",
     "unmarked": f"""<div>{LINKS}</div><div>{BODY}</div><div><h3>Replies</h3><div><div><div>
-        <a href=/>reader</a></div><p>{REMARK}</p></div></div></div><div>{LINKS}<p>© The Daily</div>""",
+        <a href=/>reader</a></div><p>{REMARK}</p></div></div></div><div>{LINKS}<p>© Daily</div>""",
     "all in a form": f"<form><nav>{LINKS}</nav><div id=content>{BODY}</div></form>",
     "bare": BODY,
 }

@@ -53,7 +53,7 @@ def tangled():
     random, drifting = Random(1), prose(3, 400).split()
     texts = [
         *ODD_TEXTS * 2,
-        *[edited(prose(seed, 90), random, random.randrange(5)) for seed in (1, 2) for _ in range(40)],
+        *[edited(prose(seed, 90), random, random.randrange(5)) for seed in (1, 2) * 40],
         *[" ".join(drifting[start : start + 100]) for start in range(0, 300, 12)],
         *[f"{prose(4, 70)} {prose(100 + length, length)}" for length in range(5, 30)],
         *[prose(5, length) for length in (7, 8)],
@@ -90,8 +90,10 @@ def test_pairs_lose_no_link_between_different_sets(spark, tangled, tiny_blocks):
     assert rows(members) == [(n, len(each), first.get(each, n)) for n, each in sorted(sets.items())]
 
 
-def test_a_crowd_of_near_copies_needs_no_tile_between_its_blocks(spark, tiny_blocks):
-    crowd = documents(spark, [(number, f"{prose(1, 60)} own{number}") for number in range(120)])
+@pytest.mark.parametrize("own_words", [1, 15], ids=["near copies", "one template"])
+def test_a_crowd_needs_no_tile_between_its_blocks(spark, tiny_blocks, own_words):
+    shared = prose(999, 60)
+    crowd = documents(spark, [(n, f"{shared} {prose(n, own_words)}-{n}") for n in range(120)])
     blocks = jaccard._in_blocks(incidence.incidence(crowd, Similarity()).rows, 75)
     assert rows(blocks.agg(F.count("*"), F.count_distinct("block") > 10)) == [(120, True)]
     assert jaccard._tiles_between_blocks(blocks).isEmpty()

@@ -46,7 +46,8 @@ def test_counts_are_exact_and_context_helps_on_held_out_texts(spark, medium_dir)
 def test_word_order_is_learnt_and_rare_words_are_joined_in(spark, monkeypatch, large_table_plans):
     monkeypatch.setattr(language_model, "HEAD_WORDS", 7)
     training = dict(enumerate([*ODD_TEXTS, *["red fox jumps very high"] * 300]))
-    texts = dict(enumerate(["red fox jumps very high", "high red very fox jumps", "new", *ODD_TEXTS]))
+    probes = ["red fox jumps very high", "high red very fox jumps", "new"]
+    texts = dict(enumerate(probes + ODD_TEXTS))
 
     model = language_model.train_language_model(documents(spark, with_odd_rows(training)), SMALL)
     scored = rows(model.score(documents(spark, with_odd_rows(texts))))
@@ -69,8 +70,9 @@ def test_the_chances_of_all_outputs_add_up_to_one_and_ignore_other_texts():
     weights = random.normal(size=SMALL.parameters).astype(np.float32)
     model = Maxent(weights, random.uniform(1, 9, SMALL.outputs), SMALL)
     outputs = np.array([[3, 5, last] for last in range(SMALL.outputs)])
+    texts = tokens_of(pa.array(["a b"] * len(outputs)))
 
-    chances = 10 ** model.log10_chances(tokens_of(pa.array(["a b"] * len(outputs))), outputs.ravel())
+    chances = 10 ** model.log10_chances(texts, outputs.ravel())
 
     assert chances[2::3].sum() == pytest.approx(1)
     assert chances[::3] == pytest.approx(chances[0])

@@ -45,7 +45,8 @@ def test_each_stage_removes_or_changes_just_its_own_case(spark, data_dir):
         kept.append(dict(rows(docs.select("doc_id", "text"))))
         assert docs.dtypes == types and docs.count() == len(kept[-1])
 
-    assert kept[:3] == [GOOD | COPIES | LEAKED | PERSONAL, GOOD | LEAKED | PERSONAL, GOOD | PERSONAL]
+    clean = GOOD | PERSONAL
+    assert kept[:3] == [clean | COPIES | LEAKED, clean | LEAKED, clean]
     assert kept[3] | PERSONAL == kept[2] and ADDRESS not in kept[3][90]
     pieces = rows(pack(spark, docs, data_dir).select("doc_id", "ids"))
     expected = whole_ids(corpus_pipeline.VOCABULARY, kept[3], corpus_pipeline.END_ID)
