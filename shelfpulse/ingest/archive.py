@@ -5,31 +5,29 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import PERIOD_KEYS, Period, in_periods, with_period
 from shelfpulse.functions.numbers import fingerprint, row_count, total_qty
-from shelfpulse.ingest.sales_table import sale_span
-from shelfpulse.schemas import PERIOD, SALE_RECORDS, struct
-from shelfpulse.sinks.tables import VersionedTable
+from shelfpulse.ingest.sales_table import monthly_sales_table, sale_span
+from shelfpulse.schemas import SALE_RECORDS
 
 
 class SalesArchive:
     """Sale records, unchanged, in a folder per month; undated records have one of their own."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = struct(SALE_RECORDS, PERIOD)
-        self.table = VersionedTable(spark, f"{folder}/sales_archive", schema, PERIOD_KEYS)
+        self.table = monthly_sales_table(spark, f"{folder}/sales_archive")
 
-    def update(self, records: DataFrame) -> bool:
-        """Replace the months that ``records`` fall in and keep all others.
+    def update(self, records: DataFrame, partial: bool = False) -> bool:
+        """Make the archive hold just ``records``; if they are ``partial``, only in their months.
 
         A month that already holds just these records is not written again, so a nightly run over
         the whole history shuffles and stores only what has changed. False if nothing has.
         """
-        if self.table.batches():
-            differing = _fingerprints(with_period(records)).subtract(_fingerprints(self.read()))
-            changed = self.table.partitions_of(differing)
-            if not changed:
-                return False
-            records = records.where(in_periods("sold_at", changed))
-        return self.table.replace(with_period(records))
+        if not self.table.batches():
+            return self.table.replace(with_period(records))
+        given = _fingerprints(with_period(records))
+        stored = _fingerprints(self.table.read(given if partial else None))
+        changed = {month for month, _ in given.items() ^ stored.items()}
+        rewritten = with_period(records.where(in_periods("sold_at", changed)))
+        return bool(changed) and self.table.replace(rewritten, partitions=changed)
 
     def read(self, *periods: Period) -> DataFrame:
         """All records, or those of some months, for which no other month's files are opened."""
@@ -42,5 +40,6 @@ class SalesArchive:
         return months.agg(row_count(), file_count, total_qty(), *sale_span())
 
 
-def _fingerprints(records: DataFrame) -> DataFrame:
-    return records.groupBy(*PERIOD_KEYS).agg(row_count(), fingerprint(*SALE_RECORDS.names))
+def _fingerprints(records: DataFrame) -> dict[Period, tuple[int, int]]:
+    months = records.groupBy(*PERIOD_KEYS).agg(row_count(), fingerprint(*SALE_RECORDS.names))
+    return {row[:2]: row[2:] for row in months.collect()}

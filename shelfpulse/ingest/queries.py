@@ -3,11 +3,15 @@
 They store their tables in ``output``, or in scratch space if none is given.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.ingest import archive, csv_exports, search_pages, workbooks
-from shelfpulse.ingest.sales_table import load_parquet_files, sales_table
-from shelfpulse.operators.batching import split_by_time
+from shelfpulse.ingest.sales_table import load_parquet_files, monthly_sales_table, sales_table
+from shelfpulse.schemas import SALE_RECORDS
+from shelfpulse.sinks import files
+from shelfpulse.sinks.compaction import FILE_BYTES, compact
 from shelfpulse.sinks.scratch import output_folder
 from shelfpulse.sinks.tables import save_snapshot
 from shelfpulse.sources.dataset import read_sales, read_table, table_path
@@ -37,8 +41,8 @@ def load_csv_exports(
 ) -> DataFrame:
     """Load a folder of CSV exports into the sales table as one batch, and return that table.
 
-    Bad lines are kept with their places and reasons in the table ``csv_quarantine``. Subfolders and
-    names that begin with '.' or '_' are passed over.
+    Bad lines are kept with their places and reasons in the table ``csv_quarantine``. Every file
+    counts, whatever its name; subfolders are passed over.
     """
     folder = output_folder(spark, output)
     csv_exports.load_exports(spark, export_folder, folder, batch)
@@ -84,25 +88,34 @@ def search_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_pages.daily_outcomes(read_table(spark, data_dir, "search_pages"))
 
 
-def search_post_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
-) -> DataFrame:
-    """Merge search answers into one stored row per post, the most recent batch of pages first."""
+def search_post_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the search answers that are new, in whatever order, into one stored row per post."""
     found = search_pages.FoundPosts(spark, output_folder(spark, output))
-    pages = read_table(spark, data_dir, "search_pages")
-    for batch in reversed(split_by_time(pages, "fetched_at", batches)):
-        found.merge_pages(batch)
+    found.merge_pages(read_table(spark, data_dir, "search_pages"))
     return found.read()
 
 
-def raw_sales_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def raw_sales_archive(
+    spark: SparkSession, data_dir: str, output: str | None = None, partial: bool = False
+) -> DataFrame:
     """Archive the raw sales by month, replacing earlier copies, and sum up the archive.
 
-    The update runs twice: the second run holds what was stored against the sales, and writes a
-    month again only if the two differ.
+    Months that the sales no longer have leave the archive, unless the sales are ``partial``.
     """
-    sales = read_sales(spark, data_dir)
     stored = archive.SalesArchive(spark, output_folder(spark, output))
-    stored.update(sales)
-    stored.update(sales)
+    stored.update(read_sales(spark, data_dir), partial)
     return stored.contents()
+
+
+def compact_sales(spark: SparkSession, table: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Merge the small files of a sales table stored by month; report files and bytes per month.
+
+    Loads may go on meanwhile. A compaction that is stopped changes nothing and can be run again.
+    """
+    sales = monthly_sales_table(spark, table)
+    if not sales.batches():
+        raise ValueError(f"nothing has been loaded into {table}")
+    for file in sales.read().inputFiles()[:1]:
+        if spark.read.parquet(files.literal(unquote(file))).columns != SALE_RECORDS.names:
+            raise ValueError(f"{table} does not hold sale records")
+    return compact(sales, file_bytes)

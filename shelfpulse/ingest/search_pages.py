@@ -5,9 +5,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.operators.joins import lookup_join
+from shelfpulse.operators.joins import fits_broadcast, lookup_join
 from shelfpulse.schemas import BIGINT, INPUT_TABLES, INT, STRING, TIME, struct
-from shelfpulse.sinks.merges import merge
 from shelfpulse.sinks.scratch import checkpointed
 from shelfpulse.sinks.tables import AppendTable, VersionedTable
 from shelfpulse.sources.search_pages import parse_pages, sightings, with_statuses
@@ -21,7 +20,7 @@ def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
 
 def flatten_pages(pages: DataFrame, folder: str, batch: str | None = None) -> DataFrame:
     """Return one flat row per status, and put refused and broken pages into quarantine."""
-    parsed = parse_pages(pages)
+    parsed = checkpointed(parse_pages(pages))
     unusable = parsed.where(F.col("statuses").isNull()).drop("statuses")
     quarantine_table(pages.sparkSession, folder).append(unusable, batch)
     return sightings(parsed).drop("favorite_count", "fetched_at")
@@ -89,7 +88,13 @@ class FoundPosts:
             return False
         batch = uuid4().hex
         self._pages.append(seen.select("page_id").distinct(), batch)
-        return merge(self.table, seen, self._combine, batch)
+        # Only the stored posts that were seen again are shuffled; the others are copied through.
+        ranges = self.table.partitions_of(seen)
+        stored, ids = self.table.read(ranges), checkpointed(seen.select("post_id").distinct())
+        ids = F.broadcast(ids) if fits_broadcast(ids) else ids
+        changed = self._combine(stored.join(ids, "post_id", "left_semi"), seen)
+        rows = stored.join(ids, "post_id", "left_anti").unionByName(changed)
+        return self.table.keep_only(rows, ranges, batch)
 
     def read(self) -> DataFrame:
         values = ["user_name", "text", "favorite_count"]

@@ -59,6 +59,7 @@ INPUT_TABLES = {
     "brand_catalog": struct(brand_id=BIGINT, brand=STRING),
     "line_catalog": struct(line_id=BIGINT, line=STRING),
     "workbook_files": struct(file_path=STRING, modified_at=TIME, file_bytes=BINARY),
+    "legacy_workbook_files": struct(file_path=STRING, modified_at=TIME, file_bytes=BINARY),
     "csv_rows": struct(file_name=STRING, row_no=INT, raw_row=STRING),
     "posts": POSTS,
     "post_details": POST_DETAILS,

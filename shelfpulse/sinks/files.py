@@ -1,14 +1,14 @@
 """Folder operations on any store that Spark can reach, through its Hadoop configuration."""
 
 import re
-from itertools import chain
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,21 +29,39 @@ def literal(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of all that lies directly in a folder; none if it does not exist."""
+    store, location = _open(spark, folder)
+    entries = store.listStatus(location) if store.exists(location) else None
+    return [path.rpartition("/")[2] for path in _paths(spark, entries)]
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern, sorted."""
-    return sorted(entry.getPath().toString() for entry in _entries(spark, folder, pattern))
+    store, location = _open(spark, f"{literal(folder)}/{pattern}")
+    return _paths(spark, store.globStatus(location))
 
 
-def empty_and_hidden(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The sizes, by name, of the files in a folder that Spark's readers pass over."""
-    empty = (entry for entry in _entries(spark, folder, "*") if entry.getLen() == 0)
-    entries = chain(empty, _entries(spark, folder, "[._]*"))
-    return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+def _paths(spark: SparkSession, entries) -> list[str]:
+    """A listing leaves the JVM as one string, since a call per entry would take a millisecond."""
+    if not entries:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    joined = getattr(spark._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+    return sorted(joined.split("\0"))
 
 
-def _entries(spark: SparkSession, folder: str, pattern: str):
-    store, location = _open(spark, f"{literal(folder)}/{pattern}")
-    return store.globStatus(location) or []
+def read_text(spark: SparkSession, path: str) -> str:
+    store, location = _open(spark, path)
+    with closing(store.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that does not exist yet."""
+    store, location = _open(spark, path)
+    with closing(store.create(location, False)) as file:
+        file.write(text.encode())
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
@@ -67,6 +85,7 @@ class OwnFolder:
         _, target = _open(self._spark, path)
         if self._store.exists(target) or not self._store.rename(self._location, target):
             raise OSError(f"cannot move {self.path} to {path}")
+        self.path, self._location = path, target
 
     def remove(self) -> None:
         self._store.delete(self._location, True)

@@ -1,16 +1,21 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
 Each write has a batch name, such as the day of the run. Spark writes it to a hidden folder, which
-is then published by one rename to ``batch=<number>-<append or replace>-<name>``. A failed write is
+is then published by one rename to ``batch=<number>-<kind of write>-<name>``. A failed write is
 therefore never seen, and the folder names are the lasting record by which a repeated batch is
 recognised and skipped. Published files are never changed or removed.
 
-A table takes one writer at a time and, like a streaming checkpoint, needs a store that renames
-folders atomically.
+Each batch of a partitioned table also holds a manifest of the table's current folders, so a reader
+lists one folder and reads one file however long the history is.
+
+A table needs a store that renames folders atomically, like a streaming checkpoint. Appends and a
+rewrite of files may overlap in time; a replacement fails if the table changed while it was written.
 """
 
 import re
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfpulse.sinks import files
+from shelfpulse.sinks.manifests import Manifest, Partition, has_manifest
 
-Partition = tuple[int | None, ...]
-
-_APPEND, _REPLACE = "append", "replace"
+_APPEND, _REPLACE, _REWRITE = "append", "replace", "rewrite"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class _Batch(NamedTuple):
+    folder: str
+    mode: str
+    name: str
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Match columns by name. Absent ones become null; unknown ones and overflows are errors."""
     known = {name.lower() for name in schema.names}
@@ -62,25 +72,38 @@ class AppendTable:
 
         A table that does not exist yet is empty.
         """
-        current = self._current_folders()
-        wanted = current.keys() if partitions is None else current.keys() & partitions
-        return self._scan(folder for partition in wanted for folder in current[partition])
+        history = self._history()
+        current = self._manifest(history)
+        wanted = current if partitions is None else current.only(partitions)
+        return self._scan(self._folders(history, wanted))
 
     def read_batches(self, *batches: str) -> DataFrame:
         """The rows that the named batches wrote."""
-        folders = self._batch_folders()
-        return self._scan(folders[batch] for batch in batches if batch in folders)
+        wanted = set(batches)
+        return self._scan(batch.folder for batch in self._history() if batch.name in wanted)
 
     def batches(self) -> list[str]:
         """The names of the published batches, oldest first."""
-        return list(self._batch_folders())
+        return [batch.name for batch in self._history() if batch.mode != _REWRITE]
 
     def has(self, batch: str) -> bool:
-        return batch in self._batch_folders()
+        return batch in self.batches()
 
     def partitions(self) -> set[Partition]:
         """The partitions written so far."""
-        return set(self._current_folders())
+        return set(self._manifest(self._history()).batches)
+
+    def file_sizes(self) -> dict[Partition, tuple[int, int]]:
+        """The number and the total bytes of the current files of each partition that has any."""
+        history = self._history()
+        if not (folders := self._folders(history, self._manifest(history))):
+            return {}
+        listing = self.spark.read.load(
+            list(map(files.literal, folders)), "binaryFile", recursiveFileLookup=True
+        )
+        levels = F.regexp_extract("path", f"((/[^/]+){{{len(self.partition_by)}}})/[^/]+$", 1)
+        sizes = listing.groupBy(levels).agg(F.count("*"), F.sum("length")).collect()
+        return {self._partition_at(folder): (count, size) for folder, count, size in sizes}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions of this table that ``rows`` fall in."""
@@ -88,25 +111,41 @@ class AppendTable:
             return {()}
         return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
 
-    def _batch_folders(self) -> dict[str, str]:
-        folders = files.matching(self.spark, self.path, "batch=*")
-        return {folder.rpartition("/")[2].split("-", 2)[2]: folder for folder in folders}
-
-    def _partition_folders(self) -> list[str]:
-        """Every folder that any batch wrote for any partition, oldest first."""
-        levels = "".join(f"/{column}=*" for column in self.partition_by)
-        return files.matching(self.spark, self.path, f"batch=*{levels}")
-
-    def _current_folders(self) -> dict[Partition, list[str]]:
-        current: dict[Partition, list[str]] = {}
-        for folder in self._partition_folders():
-            _, batch, *levels = folder.rsplit("/", len(self.partition_by) + 1)
-            values = (level.partition("=")[2] for level in levels)
-            partition = tuple(None if value == _NULL_PARTITION else int(value) for value in values)
-            if batch.split("-")[1] == _REPLACE:
-                current.pop(partition, None)
-            current.setdefault(partition, []).append(folder)
-        return current
+    def _history(self) -> list[_Batch]:
+        """The published batches, each at the index of its number."""
+        names = [name for name in files.names(self.spark, self.path) if name.startswith("batch=")]
+        if names and not names[-1].startswith(f"batch={len(names) - 1:08d}-"):
+            raise RuntimeError(f"{self.path} lacks a batch folder, or two writers took one number")
+        return [_Batch(f"{self.path}/{name}", *name.split("-", 2)[1:]) for name in names]
+
+    def _manifest(self, history: Sequence[_Batch]) -> Manifest:
+        if history and self.partition_by and has_manifest(self.spark, history[-1].folder):
+            return Manifest.read(self.spark, history[-1].folder)
+        current: dict[Partition, list[int]] = {}
+        for number, batch in enumerate(history):
+            for partition in self._partitions_in(batch.folder):
+                if batch.mode == _REPLACE:
+                    current.pop(partition, None)
+                current.setdefault(partition, []).append(number)
+        return Manifest(current)
+
+    def _folders(self, history: Sequence[_Batch], manifest: Manifest) -> list[str]:
+        return [
+            f"{history[number].folder}/{self._subfolder(partition)}".rstrip("/")
+            for partition, numbers in manifest.batches.items()
+            for number in numbers
+        ]
+
+    def _partitions_in(self, batch_folder: str) -> list[Partition]:
+        if not self.partition_by:
+            return [()]
+        levels = "/".join(f"{column}=*" for column in self.partition_by)
+        return list(map(self._partition_at, files.matching(self.spark, batch_folder, levels)))
+
+    def _partition_at(self, folder: str) -> Partition:
+        _, *levels = folder.rsplit("/", len(self.partition_by))
+        values = (level.partition("=")[2] for level in levels)
+        return tuple(None if value == _NULL_PARTITION else int(value) for value in values)
 
     def _subfolder(self, partition: Partition) -> str:
         values = (_NULL_PARTITION if value is None else value for value in partition)
@@ -127,22 +166,46 @@ class AppendTable:
     def _publish(
         self, rows: DataFrame, mode: str, batch: str, claimed: Iterable[Partition] = ()
     ) -> bool:
-        earlier = self.batches()
-        if batch in earlier:
+        history = self._history()
+        if any(earlier.name == batch for earlier in history):
             return False
+        with self._staged(rows) as staging:
+            for partition in claimed:
+                files.make_folder(self.spark, f"{staging.path}/{self._subfolder(partition)}")
+            now = self._history()
+            if any(mode == _REPLACE or other.name == batch for other in now[len(history) :]):
+                raise RuntimeError(f"another writer changed {self.path} during batch {batch}")
+            self._commit(staging, now, mode, batch)
+        return True
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[files.OwnFolder]:
         writer = conform(rows, self.schema).write.mode("append").partitionBy(*self.partition_by)
         staging = files.OwnFolder(self.spark, f"{self.path}/_staging", "write")
         try:
             writer.parquet(staging.path)
-            for partition in claimed:
-                files.make_folder(self.spark, f"{staging.path}/{self._subfolder(partition)}")
-            if self.batches() != earlier:
-                raise RuntimeError(f"another writer changed {self.path} during batch {batch}")
-            staging.rename(f"{self.path}/batch={len(earlier):08d}-{mode}-{batch}")
+            yield staging
         except Exception:
             staging.remove()
             raise
-        return True
+
+    def _commit(
+        self,
+        staging: files.OwnFolder,
+        history: Sequence[_Batch],
+        mode: str,
+        batch: str,
+        superseded: Manifest = Manifest(),
+    ) -> None:
+        prefix = f"batch={len(history):08d}-"
+        if self.partition_by:
+            current, written = self._manifest(history), self._partitions_in(staging.path)
+            kept = current.without(current.only(written) if mode == _REPLACE else superseded)
+            kept.with_batch(len(history), written).write(self.spark, staging.path)
+        staging.rename(f"{self.path}/{prefix}{mode}-{batch}")
+        # Of two writers that took the same number, the later one at least sees the other here.
+        if sum(name.startswith(prefix) for name in files.names(self.spark, self.path)) > 1:
+            raise RuntimeError(f"another writer changed {self.path} during batch {batch}")
 
 
 class VersionedTable(AppendTable):
@@ -160,17 +223,44 @@ class VersionedTable(AppendTable):
         """
         return self._publish(self._arranged(rows), _REPLACE, batch_name(batch), partitions)
 
-    def keep_only(self, kept: DataFrame, partitions: Iterable[Partition]) -> None:
-        """Delete all rows of ``partitions`` but ``kept``, which were filtered from them.
+    def keep_only(
+        self, kept: DataFrame, partitions: Iterable[Partition], batch: str | None = None
+    ) -> bool:
+        """Like ``replace``, for rows that were mostly just filtered from ``partitions``.
 
         Such rows already lie by partition, so they are written back without a shuffle.
         """
-        self._publish(kept, _REPLACE, batch_name(None), partitions)
+        return self._publish(kept, _REPLACE, batch_name(batch), partitions)
+
+    @contextmanager
+    def rewriting(
+        self, partitions: Iterable[Partition], arrange: Callable[[DataFrame], DataFrame]
+    ) -> Iterator[None]:
+        """Write the present rows of ``partitions`` anew, and switch to them when the block ends.
+
+        ``arrange`` decides on the files and must keep every row. Later appends are not affected.
+        """
+        if not self.partition_by:
+            raise ValueError("only the files of a partitioned table can be rewritten")
+        history = self._history()
+        sources = self._manifest(history).only(partitions)
+        with self._staged(arrange(self._scan(self._folders(history, sources)))) as staging:
+            yield
+            history = self._history()
+            if sources.without(self._manifest(history)).batches:
+                raise RuntimeError(f"another writer replaced rows of {self.path} during a rewrite")
+            self._commit(staging, history, _REWRITE, batch_name(None), sources)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader will use, whose files a retention policy may expire."""
-        current = {folder for folders in self._current_folders().values() for folder in folders}
-        return [folder for folder in self._partition_folders() if folder not in current]
+        history = self._history()
+        current = set(self._folders(history, self._manifest(history)))
+        written = (
+            f"{batch.folder}/{self._subfolder(partition)}".rstrip("/")
+            for batch in history
+            for partition in self._partitions_in(batch.folder)
+        )
+        return [folder for folder in written if folder not in current]
 
 
 def save_snapshot(rows: DataFrame, path: str) -> DataFrame:

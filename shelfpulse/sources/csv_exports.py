@@ -14,7 +14,8 @@ from shelfpulse.operators.joins import lookup_join
 from shelfpulse.schemas import BIGINT, SALE, SALE_HEADINGS, STRING, TIME
 from shelfpulse.sinks import files
 from shelfpulse.sinks.scratch import checkpointed
-from shelfpulse.sources.drop_folder import directly_in, file_name
+from shelfpulse.sources import odd_files
+from shelfpulse.sources.drop_folder import file_name, is_scanned
 
 _HEADER = ",".join(SALE_HEADINGS)
 # Quoted with inner quotes doubled, or else plain up to the next comma.
@@ -28,19 +29,23 @@ _SPLIT = ["file_name", "split_start"]
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files directly in ``folder``, as ``file_name`` and ``raw_row``.
+    """The lines of all files directly in ``folder``, as ``file_name`` and ``raw_row``.
 
     ``split_start`` and ``serial`` give their order; ``numbered_failures`` makes numbers of that.
     """
-    lines = spark.read.text(files.literal(folder), lineSep="\n", recursiveFileLookup=True)
-    line = F.col("value")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lines.where(directly_in(files.uri(spark, folder))).select(
+    uri = files.uri(spark, folder)
+    scan = spark.read.text(files.literal(folder), lineSep="\n", recursiveFileLookup=True)
+    lines = scan.where(is_scanned(uri)).select(
         file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
-        without_return.alias("raw_row"),
+        "value",
     )
+    if odd_names := list(filter(odd_files.has_odd_name, files.names(spark, folder))):
+        lines = lines.unionByName(odd_files.lines(uri, odd_files.name_table(spark, odd_names)))
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return lines.withColumn("raw_row", without_return).drop("value")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

@@ -2,14 +2,16 @@
 
 import json
 from itertools import permutations
+from unittest.mock import Mock
 
 import pytest
 
 from shelfpulse.ingest import csv_exports, search_pages
 from shelfpulse.ingest.archive import SalesArchive
 from shelfpulse.ingest.queries import load_csv_exports
+from shelfpulse.sources import odd_files
 from tests.building import at, sale, settings, stored_files
-from tests.comparison import column, rows
+from tests.comparison import column, plan, rows
 from tests.workbook_files import HEADINGS
 
 
@@ -51,6 +53,22 @@ def test_line_numbers_hold_when_files_are_split_over_tasks(spark, exports, outpu
     assert all(line == lines[row_no - 1] for _, row_no, line, _ in failures)
 
 
+def test_every_export_keeps_its_own_name_and_line_numbers(spark, exports, output, monkeypatch):
+    monkeypatch.setattr(odd_files, "SPLIT_BYTES", 11 * 500 + 3)
+    lines = [*["1,A,2,B,,3"] * 5002, "bad", "1,É,2,B,,3"]
+    names = [".c.csv", "_b.csv", "big.csv", "loja 03:00.csv"]
+    for name in [*names, "uploading.csv._COPYING_"]:
+        (exports / name).write_text("\n".join(lines), "utf-8-sig")
+    (exports / "_SUCCESS").touch()
+    (exports / "_folder").mkdir()
+
+    sales = load_csv_exports(spark, str(exports), "monday", output)
+
+    assert rows(sales.groupBy("file_path").count()) == [(name, 5003) for name in names]
+    quarantine = csv_exports.quarantine_table(spark, output).read()
+    assert rows(quarantine) == [(name, 5003, "bad", "shape") for name in names]
+
+
 def page(page_id, fetched_at, *statuses) -> dict:
     body = json.dumps({"statuses": statuses})
     return {"page_id": page_id, "fetched_at": at(fetched_at), "body": body}
@@ -90,6 +108,18 @@ def test_the_newest_sighting_wins_in_any_order_and_pages_count_once(spark, table
     assert rows(found.read()) == [(7, None, None, 2, at("2019-12-01"), at("2019-12-02"), 2)]
 
 
+def test_a_small_merge_shuffles_only_the_posts_seen_again(spark, tables, output):
+    found, many = search_pages.FoundPosts(spark, output), [{"id": id_} for id_ in range(500)]
+    found.merge_pages(tables.named("search_pages", page(1, "2019-12-01", *many)))
+    found.table.keep_only = Mock(wraps=found.table.keep_only)
+
+    found.merge_pages(tables.named("search_pages", page(2, "2019-12-02", many[7])))
+
+    steps = plan(found.table.keep_only.call_args.args[0])
+    assert "BroadcastHashJoin LeftAnti" in steps and "SortMergeJoin" not in steps
+    assert rows(found.read().groupBy("page_count").count()) == [(1, 499), (2, 1)]
+
+
 RECORDS = [sale(None), sale("2019-11-30", brand=None), sale("2019-12-01"), sale("2019-12-01")]
 
 
@@ -109,7 +139,7 @@ def test_the_archive_replaces_changed_months_and_keeps_the_others(spark, tables,
     archive.update(tables.sales(*RECORDS))
     before = stored_files(output)
 
-    archive.update(tables.sales(*RECORDS[1:3], sale("2019-12-01", 5)))
+    archive.update(tables.sales(*RECORDS[1:3], sale("2019-12-01", 5)), partial=True)
 
     assert [file.parent.name for file in stored_files(output) - before] == ["month=12"]
     assert rows(archive.contents().select("month", "row_count", "qty")) == [
@@ -117,3 +147,12 @@ def test_the_archive_replaces_changed_months_and_keeps_the_others(spark, tables,
         (11, 1, 1),
         (12, 2, 6),
     ]
+
+
+def test_a_month_that_leaves_the_sales_leaves_the_archive(spark, tables, output):
+    archive = SalesArchive(spark, output)
+    archive.update(tables.sales(sale(), sale("2091-12-10")))
+
+    assert archive.update(tables.sales(sale(), sale()))
+    assert not archive.update(tables.sales(sale(), sale()))
+    assert rows(archive.contents().select("year", "row_count")) == [(2019, 2)]

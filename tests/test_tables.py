@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfpulse.schemas import BIGINT, INT, STRING, struct
+from shelfpulse.sinks import files
 from shelfpulse.sinks.concurrency import side_by_side
 from shelfpulse.sinks.merges import add_totals, upsert
 from shelfpulse.sinks.scratch import checkpointed, shared_folder, written
@@ -107,6 +108,39 @@ def test_reading_a_partition_opens_only_its_files(yearly, tables):
     assert "/year=2019/" in file
 
 
+def test_a_read_asks_the_store_no_more_often_as_batches_add_up(yearly, tables, monkeypatch):
+    monkeypatch.setattr(files, "_open", requests := Mock(wraps=files._open))
+    monkeypatch.setattr(files, "matching", searches := Mock(wraps=files.matching))
+    counts = set()
+    for year in range(2014, 2020):
+        yearly.append(tables.of(COLUMNS, (year, "a", 1), (2013, "a", 1)))
+        requests.reset_mock()
+        searches.reset_mock()
+        yearly.read([(2013,)])
+        counts.add((requests.call_count, searches.call_count))
+    assert counts == {(3, 0)}
+
+
+def test_a_table_written_without_manifests_is_read_and_continued(yearly, tables):
+    yearly.append(tables.of(COLUMNS, (2018, "a", 1), (2019, "a", 2)))
+    yearly.replace(tables.of(COLUMNS, (2019, "b", 3)))
+    for manifest in Path(yearly.path).glob("*/*_manifest.json*"):
+        manifest.unlink()
+
+    yearly.append(tables.of(COLUMNS, (2019, "c", 4)))
+    assert rows(yearly.read()) == [(2018, "a", 1), (2019, "b", 3), (2019, "c", 4)]
+
+
+def test_a_writer_that_loses_the_race_for_a_number_withdraws(spark, yearly, tables):
+    slower = VersionedTable(spark, yearly.path, SCHEMA, ["year"])
+    slower._history = Mock(return_value=[])
+    yearly.append(tables.of(COLUMNS, (2019, "first", 1)))
+
+    with pytest.raises(RuntimeError, match="another writer"):
+        slower.append(tables.of(COLUMNS, (2019, "second", 2)))
+    assert rows(yearly.read()) == [(2019, "first", 1)]
+
+
 def test_totals_take_each_batch_once_and_null_keys_match(yearly, tables):
     add_totals(yearly, tables.of(COLUMNS, (None, None, 1), (2019, "a", None)), ["qty"], "1")
     for _ in range(2):
