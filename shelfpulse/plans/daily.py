@@ -14,8 +14,9 @@ from shelfpulse.operators.stacking import stack_labelled
 from shelfpulse.plans.steps import DayRun
 from shelfpulse.rollups.best_sellers import DEFAULT_PERIOD, best_line, line_name
 from shelfpulse.rollups.loads import target_table
-from shelfpulse.rollups.refresh import current_grain
+from shelfpulse.rollups.refresh import grain_table, update_grain
 from shelfpulse.rollups.targets import BY_LINE_MONTH, ROLLUPS, Rollup, monthly_grain
+from shelfpulse.sinks.concurrency import side_by_side
 from shelfpulse.sinks.scratch import checkpointed
 from shelfpulse.sinks.tables import AppendTable
 from shelfpulse.social.search import Search, line_posts_table, posts_about
@@ -45,7 +46,8 @@ def run_day(
 
     run.step("opening_sales", lambda: load_opening_sales(sales, data_dir))
     run.step("workbooks", lambda: WorkbookLoader(sales, legacy).load(drop_folder))
-    _load_from_grain(run, lambda: current_grain(sales), targets)
+    run.step("grain", lambda: update_grain(sales))
+    side_by_side(spark, *_target_steps(run, grain_table(sales).read, targets))
 
     line = line_name(best_line(targets[BY_LINE_MONTH].read_batches(run.batch), period))
     if line is None:
@@ -68,17 +70,17 @@ def target_tables(run: DayRun) -> dict[Rollup, AppendTable]:
 
 def load_targets(run: DayRun, sales: DataFrame, targets: Mapping[Rollup, AppendTable]) -> None:
     """Append the day's copy to each target that lacks it, as one step each and from one scan."""
-    _load_from_grain(run, lambda: checkpointed(monthly_grain(sales)), targets)
+    for step in _target_steps(run, lambda: checkpointed(monthly_grain(sales)), targets):
+        step()
 
 
-def _load_from_grain(
+def _target_steps(
     run: DayRun, compute_grain: Callable[[], DataFrame], targets: Mapping[Rollup, AppendTable]
-) -> None:
+) -> list[Callable[[], None]]:
     """The grain is computed by the first step that needs it, so a finished day reads no sales."""
     grain = cache(compute_grain)
 
     def load(rollup: Rollup) -> None:
         targets[rollup].append(rollup.of_grain(grain()), run.batch)
 
-    for rollup in targets:
-        run.step(rollup.name, partial(load, rollup))
+    return [partial(run.step, rollup.name, partial(load, rollup)) for rollup in targets]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.numbers import row_count
+from shelfpulse.ingest.sales_table import new_sales_table, sales_table
 from shelfpulse.operators.stacking import stack_labelled
 from shelfpulse.rollups.targets import ROLLUPS
 from shelfpulse.schemas import SALE
@@ -19,7 +20,8 @@ def define_tables(spark: SparkSession, database: str, folder: str) -> None:
     """Create the database and the targets where missing, and drop and recreate the sales table.
 
     The tables are external and lie where the jobs that write to ``folder`` put their rows. So SQL
-    sees every later load after a ``REFRESH TABLE``, and dropping a table removes no file.
+    sees every later load after a ``REFRESH TABLE``, and dropping a table removes no file. The
+    recreated sales table is empty, and has forgotten which workbooks the old one had loaded.
     """
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER({name}) LOCATION {location}",
@@ -30,9 +32,10 @@ def define_tables(spark: SparkSession, database: str, folder: str) -> None:
     if spark.catalog.tableExists(sales) and spark.catalog.getTable(sales).tableType != "EXTERNAL":
         raise ValueError(f"{sales} is not an external table; dropping it would delete its rows")
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER({name})", name=sales)
+    new_sales_table(spark, folder)
     for name, schema in TABLES.items():
         if not spark.catalog.tableExists(f"{database}.{name}"):
-            path = files.make_folder(spark, f"{folder}/{name}")
+            path = files.make_folder(spark, _location(spark, folder, name))
             spark.catalog.createTable(
                 f"{database}.{name}", path, "parquet", schema, recursiveFileLookup="true"
             )
@@ -61,10 +64,14 @@ def export(database: Database, folder: str, name: str, target: str) -> None:
     schemas = TABLES | {"line_posts": LINE_POSTS}
     if name not in schemas:
         raise ValueError(f"the tables that can be exported are {', '.join(schemas)}")
-    table = AppendTable(database.spark, f"{folder}/{name}", schemas[name])
+    table = AppendTable(database.spark, _location(database.spark, folder, name), schemas[name])
     if not table.batches():
         raise ValueError(f"nothing has been loaded into {table.path}")
     exported = database.batches(target)
     for batch in table.batches():
         if batch not in exported:
             database.append(table.read_batches(batch), target, batch)
+
+
+def _location(spark: SparkSession, folder: str, name: str) -> str:
+    return sales_table(spark, folder).path if name == "sales" else f"{folder}/{name}"

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import midnight
-from shelfpulse.rollups import best_sellers, loads, refresh, targets
+from shelfpulse.rollups import best_sellers, loads, refresh, spellings, targets
 from shelfpulse.rollups.best_sellers import DEFAULT_PERIOD
 from shelfpulse.rollups.database import load_database_rollups
 from shelfpulse.rollups.targets import BY_BRAND_LINE, BY_BRAND_MONTH, BY_LINE_MONTH, BY_MONTH
 from shelfpulse.sinks.scratch import output_folder
-from shelfpulse.sinks.tables import save_snapshot
 from shelfpulse.sources.database import Database
 from shelfpulse.sources.dataset import read_sales, read_tables
 
@@ -59,10 +58,20 @@ def rollup_brand_line_cataloged(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def top_line(
-    spark: SparkSession, data_dir: str, period: tuple[int, int] = DEFAULT_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    period: tuple[int, int] = DEFAULT_PERIOD,
+    fold_names: bool = False,
 ) -> DataFrame:
-    """The best-selling line of one month."""
-    return best_sellers.best_line_of_sales(read_sales(spark, data_dir), period)
+    """The best-selling line of one month.
+
+    With ``fold_names``, spellings that differ in case, accents or trailing spaces are one line.
+    """
+    sales = read_sales(spark, data_dir)
+    if fold_names:
+        totals = spellings.folded_monthly_totals(sales, "line")
+        return best_sellers.best_line(totals["line"], period)
+    return best_sellers.best_line_of_sales(sales, period)
 
 
 def top_lines_per_month(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
@@ -102,6 +111,14 @@ def sales_by_line_month_load(
     return loads.load_rollup(sales, BY_LINE_MONTH, output_folder(spark, output), run_date)
 
 
+def folded_monthly_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Append the brand and line months with spellings merged, and mark each month's best line."""
+    sales = read_sales(spark, data_dir)
+    return spellings.load_folded_rollups(sales, output_folder(spark, output), run_date)
+
+
 def rollup_append_history(
     spark: SparkSession,
     data_dir: str,
@@ -124,46 +141,45 @@ def rollup_int_range_check(
 def rollup_period_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, since: date = date(2019, 12, 1)
 ) -> DataFrame:
-    """Replace the months of the brand and month roll-up that sales loaded since a day touch.
+    """Replace the months of the brand and month roll-up that newly loaded sales touch.
 
-    A new target is first filled from the earlier sales. The refresh is issued twice, as a
-    scheduler's retry would, and takes effect once.
+    A new target is first filled from the sales loaded before ``since``. From then on each run takes
+    in what was loaded after the run before it, so a repeated run changes nothing.
     """
     sales = read_sales(spark, data_dir)
-    earlier, arrived = _split_at(sales, since)
     target = refresh.PeriodTarget(spark, output_folder(spark, output), BY_BRAND_MONTH)
-    if not target.table.batches():
-        target.load(earlier, f"before-{since}")
-    for _ in range(2):
-        target.refresh(sales, arrived, f"since-{since}")
+    _fill_if_new(target, sales, since)
+    if arrivals := refresh.new_arrivals(target.table, sales):
+        target.refresh(sales, *arrivals)
     return target.table.read()
 
 
 def rollup_delta_merge(
     spark: SparkSession, data_dir: str, output: str | None = None, since: date = date(2019, 7, 1)
 ) -> DataFrame:
-    """Add the sales loaded since a day to the stored brand and line totals.
+    """Add the newly loaded sales to the stored brand and line totals.
 
-    A new target is first filled from the earlier sales. The batch is offered twice, as a
-    scheduler's retry would, and is added once.
+    A new target is first filled from the sales loaded before ``since``. From then on each run adds
+    what was loaded after the run before it, so a repeated run changes nothing.
     """
-    earlier, arrived = _split_at(read_sales(spark, data_dir), since)
+    sales = read_sales(spark, data_dir)
     target = refresh.MergedTarget(spark, output_folder(spark, output), BY_BRAND_LINE)
-    if not target.table.batches():
-        target.add(earlier, f"before-{since}")
-    for _ in range(2):
-        target.add(arrived, f"since-{since}")
+    _fill_if_new(target, sales, since)
+    if arrivals := refresh.new_arrivals(target.table, sales):
+        target.add(*arrivals)
     return target.table.read()
 
 
-def rollup_drift_check(
-    spark: SparkSession, data_dir: str, output: str | None = None, since: date = date(2020, 1, 1)
+def check_target(
+    spark: SparkSession, data_dir: str, output: str, target: str = BY_LINE_MONTH.name
 ) -> DataFrame:
-    """Store the line and month roll-up as it stood before a day; list what has changed since."""
-    sales = read_sales(spark, data_dir)
-    earlier, _ = _split_at(sales, since)
-    path = f"{output_folder(spark, output)}/{BY_LINE_MONTH.name}_before_{since}"
-    return refresh.drift(BY_LINE_MONTH, save_snapshot(BY_LINE_MONTH.of_sales(earlier), path), sales)
+    """List the groups in which the latest copy in a roll-up target differs from the sales."""
+    rollups = {rollup.name: rollup for rollup in targets.ROLLUPS}
+    if target not in rollups:
+        raise ValueError(f"the targets are {', '.join(rollups)}")
+    table = loads.target_table(spark, output, rollups[target])
+    latest = table.read_batches(*table.batches()[-1:])
+    return refresh.drift(rollups[target], latest, read_sales(spark, data_dir))
 
 
 def load_database(
@@ -178,6 +194,9 @@ def load_database(
     return load_database_rollups(database, sales_table, run_date)
 
 
-def _split_at(records: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
-    is_earlier = F.col("loaded_at") < midnight(day)
-    return records.where(is_earlier), records.where(~is_earlier)
+def _fill_if_new(
+    target: refresh.PeriodTarget | refresh.MergedTarget, sales: DataFrame, since: date
+) -> None:
+    earlier = sales.where(F.col("loaded_at") < midnight(since))
+    if not target.table.batches() and (opening := refresh.new_arrivals(target.table, earlier)):
+        target.load(*opening)

@@ -1,16 +1,40 @@
 """Keeping one current copy of a roll-up as sales arrive, and finding where it is out of date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import PERIOD_KEYS, in_periods, with_period
 from shelfpulse.functions.numbers import sum_or_zero, total_qty
 from shelfpulse.operators.stacking import stack_labelled
 from shelfpulse.rollups.targets import GRAIN_TOTALS, Rollup, monthly_grain
-from shelfpulse.schemas import BIGINT, BOOLEAN, STRING, struct
+from shelfpulse.schemas import BIGINT, BOOLEAN, STRING, TIME, struct
 from shelfpulse.sinks.merges import add_totals, merge
 from shelfpulse.sinks.tables import AppendTable, VersionedTable
 
+_UNTIL = "until-"
+
+
+def new_arrivals(target: AppendTable, records: DataFrame) -> tuple[DataFrame, str] | None:
+    """The records loaded after all that a target has taken in, and the batch name to apply them by.
+
+    The name holds their latest ``loaded_at``, so publishing the batch also moves the target's mark.
+    None if nothing is new. Records must appear a whole load at a time, in the order of the loads.
+    """
+
+    def time(text: str) -> Column:
+        return F.lit(str(datetime.fromisoformat(text))).cast(TIME)
+
+    for last in target.batches()[-1:]:
+        if not last.startswith(_UNTIL):
+            raise ValueError(f"{target.path} does not say up to which load it is complete")
+        records = records.where(F.col("loaded_at") > time(last.removeprefix(_UNTIL)))
+    if latest := records.agg(F.max("loaded_at").cast("string")).first()[0]:
+        batch = _UNTIL + latest.replace(" ", "T").replace(":", "")
+        return records.where(F.col("loaded_at") <= time(latest)), batch
+    return None
+
 
 class PeriodTarget:
     """A monthly roll-up stored by month, of which a refresh recomputes only the touched months.
@@ -53,6 +77,11 @@ class MergedTarget:
         schema = struct(rollup.schema()[:-1], qty_before=BIGINT, qty=BIGINT, action=STRING)
         self.table = VersionedTable(spark, f"{folder}/{rollup.name}_merged", schema)
 
+    def load(self, sales: DataFrame, batch: str) -> bool:
+        """Replace the whole target with the roll-up of ``sales``, every group marked as kept."""
+        unchanged = {"qty_before": F.col("qty"), "action": F.lit("kept")}
+        return self.table.replace(self.rollup.of_sales(sales).withColumns(unchanged), batch)
+
     def add(self, sales: DataFrame, batch: str) -> bool:
         """Add a batch of sales. One that is delivered again is ignored."""
         return merge(self.table, self.rollup.of_sales(sales), self._combine, batch)
@@ -76,12 +105,14 @@ class MergedTarget:
         )
 
 
-def current_grain(sales: AppendTable) -> DataFrame:
-    """The ``monthly_grain`` of a sales table, reading only the batches since it was last asked for.
+def grain_table(sales: AppendTable) -> VersionedTable:
+    """The ``monthly_grain`` stored beside a sales table, under the number of batches it covers."""
+    return VersionedTable(sales.spark, f"{sales.path}_grain", GRAIN_TOTALS)
 
-    The grain is stored beside the table, under the number of batches that it covers.
-    """
-    grain = VersionedTable(sales.spark, f"{sales.path}_grain", GRAIN_TOTALS)
+
+def update_grain(sales: AppendTable) -> DataFrame:
+    """Add the batches that are new in a sales table to its stored grain, and return that."""
+    grain = grain_table(sales)
     batches, covered = sales.batches(), max(map(int, grain.batches()), default=0)
     new = monthly_grain(sales.read_batches(*batches[covered:]))
     add_totals(grain, new, ["qty"], str(len(batches)))

@@ -103,7 +103,7 @@ def tag_groups(posts: DataFrame, least_posts: int = 3, one_in: int = 10) -> Data
     sizes = members.groupBy("group_tag").agg(F.count("*").alias("group_size"))
     counts = uses.groupBy("tag").agg(F.count("*").alias("post_count"))
     return (
-        lookup_join(members, sizes, ["group_tag"])
+        lookup_join(members, checkpointed(sizes), ["group_tag"])
         .join(counts, "tag")
         .select("tag", "group_tag", "group_size", "post_count")
     )

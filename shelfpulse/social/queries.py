@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.rollups.best_sellers import DEFAULT_PERIOD, best_line_of_sales, line_name
+from shelfpulse.rollups.queries import top_line
 from shelfpulse.rollups.targets import BY_LINE_MONTH
 from shelfpulse.sinks.scratch import output_folder
 from shelfpulse.sinks.tables import save_snapshot
@@ -59,9 +60,10 @@ def line_posts(
     data_dir: str,
     period: tuple[int, int] = DEFAULT_PERIOD,
     search: Search = Search(),
+    fold_names: bool = False,
 ) -> DataFrame:
     """The newest posts about a month's best-selling line, flat and with their long texts."""
-    line = line_name(best_line_of_sales(read_sales(spark, data_dir), period))
+    line = line_name(top_line(spark, data_dir, period, fold_names))
     return posts_about(line, *read_tables(spark, data_dir, "posts", "post_details"), search)
 
 
@@ -72,10 +74,12 @@ def top_line_posts_load(
     run_date: date | None = None,
     period: tuple[int, int] = DEFAULT_PERIOD,
     search: Search = Search(),
+    fold_names: bool = False,
 ) -> DataFrame:
     """Append the newest posts about a month's best-selling line to their table, and return it."""
     table = line_posts_table(spark, output_folder(spark, output))
-    table.append(line_posts(spark, data_dir, period, search), run_date and run_date.isoformat())
+    posts = line_posts(spark, data_dir, period, search, fold_names)
+    table.append(posts, run_date and run_date.isoformat())
     return table.read()
 
 

@@ -35,7 +35,7 @@ def test_each_day_follows_the_best_line_of_that_day(spark, data_dir, tmp_path, o
     assert first[:2] == [("line_posts", 1, None, "Brumas"), ("sales", 3, 10, None)]
 
     sold = [["LINHA", "DATA_VENDA", "QTD_VENDA"], ["Velas", 43810, 11]]
-    (inbox / "loja.xlsx").write_bytes(xlsx(sold))
+    (inbox / "loja 03:00.xlsx").write_bytes(xlsx(sold))
     (inbox / "notes.txt").write_text("not a workbook")
     assert rows(run_daily(spark, data_dir, str(inbox), output, TUESDAY)) == [
         ("line_posts", 2, None, "Velas"),
@@ -111,6 +111,18 @@ def test_setting_up_twice_gives_the_declared_tables_once(spark, data_dir, output
         assert rows(warehouse_setup(spark, data_dir, output, database)) == expected
 
 
+def test_setting_up_again_loads_the_sales_as_they_are_now(spark, data_dir, tmp_path, output):
+    database = f"test_{uuid4().hex}"
+    grown = write_tables(tmp_path / "new", sale_records=[sale()] * 5)
+    warehouse_setup(spark, data_dir, output, database)
+    described = warehouse_setup(spark, grown, output, database)
+    assert set(column(described.where("table_name = 'sales'"), "row_count")) == {5}
+
+    (tmp_path / "inbox").mkdir()
+    summary = run_daily(spark, grown, str(tmp_path / "inbox"), output, MONDAY)
+    assert ("sales", 5, 5, None) in rows(summary)
+
+
 def test_sql_sees_what_the_jobs_load(spark, data_dir, output):
     database = f"test_{uuid4().hex}"
     warehouse_setup(spark, data_dir, output, database)

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from shelfpulse.rollups import loads, refresh
+from shelfpulse.rollups import loads, queries, refresh
 from shelfpulse.rollups.best_sellers import best_line_of_sales, line_name
 from shelfpulse.rollups.targets import (
     BY_BRAND_LINE,
@@ -16,7 +16,7 @@ from shelfpulse.rollups.targets import (
 )
 from shelfpulse.schemas import SALE_RECORDS
 from shelfpulse.sinks.tables import AppendTable
-from tests.building import failing, sale, stored_files
+from tests.building import failing, sale, stored_files, write_tables
 from tests.comparison import column, rows, tuples
 
 
@@ -119,14 +119,14 @@ def test_the_grain_follows_the_sales_without_reading_old_batches_again(spark, ta
     old, new = [sale(), sale(None, None)], [sale(qty=2), sale(line=None)]
     sales = AppendTable(spark, f"{output}/sales", SALE_RECORDS)
     sales.append(tables.sales(*old))
-    refresh.current_grain(sales)
+    refresh.update_grain(sales)
     for file in stored_files(sales.path):
         file.write_bytes(b"made-up damage, which no scan could read")
 
     for record in new:
         sales.append(tables.sales(record))
     for _ in range(2):
-        assert rows(refresh.current_grain(sales)) == rows(monthly_grain(tables.sales(*old, *new)))
+        assert rows(refresh.update_grain(sales)) == rows(monthly_grain(tables.sales(*old, *new)))
 
 
 def test_drift_tells_missing_changed_and_stale_groups_apart(tables):
@@ -156,3 +156,47 @@ def test_folded_names_are_shown_in_their_smallest_spelling(tables):
     sales = tables.sales(*[sale(brand=name) for name in ("Açaí", "ACAI", "acai ", " acai", None)])
     totals = folded_brand_line_totals(sales).select("brand", "row_count")
     assert rows(totals) == [(None, 1), (" acai", 1), ("ACAI", 3)]
+
+
+def test_a_line_that_leads_only_with_its_spellings_merged_wins(spark, tmp_path, output):
+    spellings = [sale(qty=2, line=name) for name in ("Açaí", "Açaí", "ACAI ")]
+    data_dir = write_tables(tmp_path / "data", sale_records=[*spellings, sale(qty=5)])
+
+    for _ in range(2):
+        loaded = queries.folded_monthly_load(spark, data_dir, output, date(2020, 1, 6))
+
+    assert rows(loaded.where("is_top_line").select("name", "qty")) == [("Açaí", 6)]
+    assert loads.target_table(spark, output, BY_LINE_MONTH).read().count() == 2
+    assert line_name(queries.top_line(spark, data_dir, fold_names=True)) == "Açaí"
+    assert line_name(queries.top_line(spark, data_dir)) == "Brumas"
+
+
+@pytest.mark.parametrize(
+    ("job", "rollup"),
+    [(queries.rollup_delta_merge, BY_BRAND_LINE), (queries.rollup_period_refresh, BY_BRAND_MONTH)],
+)
+def test_retried_runs_over_growing_sales_equal_a_recomputation(
+    spark, tables, tmp_path, output, job, rollup
+):
+    records = [
+        sale("2019-06-01", 1, "2019-06-02"),
+        sale("2019-12-01", 10, "2019-12-02 03:00:00.000001"),
+        sale("2019-06-01", 100, "2019-12-02 03:00:00.000002"),
+        sale(None, 1000, "2020-01-05", line="Velas"),
+    ]
+    for count, since in [(2, date(2019, 7, 1)), (3, date(2019, 7, 1)), (4, date(2019, 12, 1))]:
+        data_dir = write_tables(tmp_path / str(count), sale_records=records[:count])
+        expected = rows(rollup.of_sales(tables.sales(*records[:count])))
+        for _ in range(2):
+            assert rows(job(spark, data_dir, output, since).select(*rollup.keys, "qty")) == expected
+
+
+def test_the_latest_copy_of_a_daily_target_is_checked_against_the_sales(spark, tmp_path, output):
+    monday = write_tables(tmp_path / "monday", sale_records=[sale()])
+    later = write_tables(tmp_path / "later", sale_records=[sale(), sale(qty=2)])
+    for day in (date(2020, 1, 6), date(2020, 1, 7)):
+        queries.sales_by_month_load(spark, monday, output, day)
+
+    assert rows(queries.check_target(spark, monday, output, BY_MONTH.name)) == []
+    drift = queries.check_target(spark, later, output, BY_MONTH.name)
+    assert rows(drift) == [(2019, 12, "changed", 1, 3, 2)]
