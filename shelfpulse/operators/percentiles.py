@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.operators.joins import lookup_join
 from shelfpulse.operators.running import ordered_groups
+from shelfpulse.sinks.scratch import checkpointed
 
 
 def exact_percentiles(
@@ -20,7 +21,7 @@ def exact_percentiles(
     ordered = ordered_groups(rows.groupBy(*keys, value).count(), keys, [value])
     # Joining on a struct lets null keys match each other.
     group = F.struct(*keys).alias("group")
-    sizes = ordered.rows().groupBy(group).agg(F.sum("count").alias("row_count"))
+    sizes = checkpointed(ordered.rows().groupBy(group).agg(F.sum("count").alias("row_count")))
     reached = ordered.with_running_sums(reached=F.col("count")).rows().select("*", group)
     percentiles = [
         F.min(F.when(F.col("reached") * 100 >= F.col("row_count") * p, F.col(value))).alias(f"p{p}")

@@ -25,7 +25,7 @@ def brand_groups(sales: DataFrame) -> DataFrame:
     )
     named = spellings.where(all_present("name"))
     first_ids = named.groupBy("name").agg(F.min("brand_id").alias("first_id"))
-    links = lookup_join(named, first_ids, ["name"])
+    links = lookup_join(named, checkpointed(first_ids), ["name"])
     linked = connected_components(links, "brand_id", "first_id").toDF("brand_id", "group_id")
     members = checkpointed(
         spellings.groupBy("brand_id")
@@ -36,4 +36,5 @@ def brand_groups(sales: DataFrame) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.sum("qty").alias("group_qty")
     )
-    return lookup_join(members, groups, ["group_id"]).select("brand_id", *groups.columns)
+    sized = lookup_join(members, checkpointed(groups), ["group_id"])
+    return sized.select("brand_id", *groups.columns)

@@ -7,6 +7,9 @@ from shelfpulse.operators.joins import lookup_join
 from shelfpulse.operators.percentiles import exact_percentiles
 from shelfpulse.sinks.scratch import checkpointed
 
+# What an entry most likely is, from this multiple of the usual size on.
+_SEVERITIES = {"product_code": 100_000, "doubtful": 1000}
+
 
 def outsized_sales(sales: DataFrame, times_usual: int = 10) -> DataFrame:
     """Sales and returns of more than ``times_usual`` times their line's median size.
@@ -14,7 +17,10 @@ def outsized_sales(sales: DataFrame, times_usual: int = 10) -> DataFrame:
     Entries of the same ``size`` for the same brand and line are shown together, since an error is
     taken back with a return of the same size. ``open_qty`` is what is left in the totals. Even when
     that is 0, a first and last entry in different months leave both monthly totals wrong.
+    ``severity`` is 'product_code', 'doubtful' or, for the smallest entries, 'bulk_order'.
     """
+    multiple = F.col("size") / F.col("usual_size")
+    severities = [F.when(multiple >= least, name) for name, least in _SEVERITIES.items()]
     sized = sales.where("line_id IS NOT NULL AND qty <> 0").withColumn("size", F.abs("qty"))
     medians = exact_percentiles(sized, ["line_id"], "size", [50])
     usual = checkpointed(medians.select("line_id", F.col("p50").alias("usual_size")))
@@ -29,4 +35,5 @@ def outsized_sales(sales: DataFrame, times_usual: int = 10) -> DataFrame:
             F.min("sold_at").alias("first_sold_at"),
             F.max("sold_at").alias("last_sold_at"),
         )
+        .withColumn("severity", F.coalesce(*severities, F.lit("bulk_order")))
     )

@@ -6,7 +6,9 @@ WITH sized AS (
 )
 SELECT brand_id, line_id, size, usual_size, count(*) FILTER (qty > 0) AS entered,
        count(*) FILTER (qty < 0) AS taken_back, sum(qty)::bigint AS open_qty,
-       min(sold_at) AS first_sold_at, max(sold_at) AS last_sold_at
+       min(sold_at) AS first_sold_at, max(sold_at) AS last_sold_at,
+       CASE WHEN size / usual_size >= 100000 THEN 'product_code'
+            WHEN size / usual_size >= 1000 THEN 'doubtful' ELSE 'bulk_order' END AS severity
 FROM sized
 WHERE size > 10 * usual_size
 GROUP BY ALL

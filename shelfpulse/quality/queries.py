@@ -12,6 +12,7 @@ from shelfpulse.quality import (
     identity,
     keying,
     profile,
+    publishing,
     reconciliation,
     repeats,
 )
@@ -83,6 +84,14 @@ def sales_file_restatement(
     return sales.totals.read()
 
 
+def clean_sales_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the sales that stand, their roll-ups and every left-out record; return the sales."""
+    folder = output_folder(spark, output)
+    inputs = ("sale_records", "sale_files", "brand_catalog", "line_catalog")
+    publishing.publish_trusted_sales(*read_tables(spark, data_dir, *inputs), folder)
+    return publishing.trusted_sales(spark, folder).read(publishing.CLEAN)
+
+
 def brand_catalog_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -11,28 +11,42 @@ from shelfpulse.quality.corrections import superseded_files
 from shelfpulse.quality.repeats import LOAD, copied_files, replaced_loads
 from shelfpulse.sinks.scratch import checkpointed
 
-_FATES = ("reloaded", "superseded", "copied", "standing")
+_PARTS = {
+    "reloaded_qty": "reload",
+    "superseded_qty": "superseded",
+    "copied_qty": "copied",
+    "standing_qty": None,
+}
 
 
-def reconcile(records: DataFrame, register: DataFrame) -> DataFrame:
-    """Per month, the ``loaded_qty`` that the roll-ups show, split by how much of it stands.
+def void_loads(records: DataFrame, register: DataFrame) -> DataFrame:
+    """The loads whose records do not stand, with the first ``reason`` that applies.
 
-    A record counts under the first that applies: 'reloaded' if its file was loaded again later,
-    'superseded' if a corrected file replaces its file, 'copied' if its file is a copy of another
-    that is not superseded, and otherwise 'standing'. The four parts add up to the loaded quantity.
+    That is 'reload' if the file was loaded again later, 'superseded' if a corrected file replaces
+    it, and 'copied' if it is a copy of another file that is not superseded.
     """
     superseded = checkpointed(superseded_files(register))
     current = lookup_join(records, superseded, ["file_id"], "left_anti")
     copies = copied_files(current).select("file_id")
-    void_files = stack_labelled("void", {"superseded": superseded, "copied": copies})
+    void_files = stack_labelled("of_file", {"superseded": superseded, "copied": copies})
+    loads = checkpointed(records.select(LOAD).distinct())
+    reloads = replaced_loads(loads).withColumn("of_load", F.lit("reload"))
+    marked = loads.join(void_files, "file_id", "left").join(reloads, LOAD, "left")
+    reasons = marked.select(*LOAD, F.coalesce("of_load", "of_file").alias("reason"))
+    return checkpointed(reasons.where(F.col("reason").isNotNull()))
 
+
+def reconcile(records: DataFrame, register: DataFrame) -> DataFrame:
+    """Per month, the ``loaded_qty`` that the roll-ups show, split by how much of it stands.
+
+    The four parts, one for each reason of ``void_loads`` and one for the rest, add up to it.
+    """
     totals = checkpointed(with_period(records).groupBy(*LOAD, *PERIOD_KEYS).agg(total_qty()))
-    reloads = replaced_loads(totals).withColumn("is_reloaded", F.lit(True))
-    fate = F.coalesce(F.when(F.col("is_reloaded"), "reloaded"), "void", F.lit("standing"))
     parts = [
-        sum_or_zero(F.when(fate == name, F.col("qty"))).alias(f"{name}_qty") for name in _FATES
+        sum_or_zero(F.when(F.col("reason").eqNullSafe(reason), F.col("qty"))).alias(name)
+        for name, reason in _PARTS.items()
     ]
-    marked = lookup_join(totals, void_files, ["file_id"], "left").join(reloads, LOAD, "left")
+    marked = lookup_join(totals, void_loads(records, register), LOAD, "left")
     return marked.groupBy(*PERIOD_KEYS).agg(sum_or_zero("qty").alias("loaded_qty"), *parts)
 
 

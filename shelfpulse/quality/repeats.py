@@ -61,7 +61,7 @@ def _nominate_originals(files: DataFrame) -> DataFrame:
     alike = ["row_count", "fingerprint"]
     original = F.min("file_id").alias("original_id")
     groups = files.groupBy(alike).agg(original, F.count("*").alias("n"))
-    return lookup_join(files, groups.where("n > 1").drop("n"), alike)
+    return lookup_join(files, checkpointed(groups.where("n > 1").drop("n")), alike)
 
 
 def _different_from_original(records: DataFrame, nominated: DataFrame) -> DataFrame:

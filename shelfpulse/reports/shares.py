@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.nulls import all_present
-from shelfpulse.functions.numbers import total_qty
+from shelfpulse.functions.numbers import row_count, total_qty
 from shelfpulse.operators.joins import lookup_join
-from shelfpulse.operators.percentiles import exact_percentiles
 from shelfpulse.operators.running import ordered_groups
 from shelfpulse.sinks.scratch import checkpointed
 
@@ -71,8 +70,14 @@ def abc_classes(sales: DataFrame) -> DataFrame:
 def sale_size_percentiles(sales: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the quantity per sale for each line and year, as ``p50`` and so on.
 
-    Quantities repeat so often that counting each value shrinks the data more cheaply than a sketch
-    would, and leaves no error.
+    Each is a quantity that occurs, and is off by at most a thousandth of the group in rank.
     """
-    counted = sales.where(all_present("qty")).withColumn("year", F.year("sold_at"))
-    return exact_percentiles(counted, ["line_id", "year"], "qty", percents)
+    estimates = F.percentile_approx("qty", [percent / 100 for percent in percents], 1000)
+    named = {f"p{percent}": F.col("estimates")[at] for at, percent in enumerate(percents)}
+    return (
+        sales.where(all_present("qty"))
+        .groupBy("line_id", F.year("sold_at").alias("year"))
+        .agg(row_count(), estimates.alias("estimates"))
+        .withColumns(named)
+        .drop("estimates")
+    )

@@ -5,9 +5,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from shelfpulse.quality import repeats
+from shelfpulse.quality import keying, publishing, repeats
 from shelfpulse.quality.catalogs import BrandMaster
 from shelfpulse.quality.corrections import CorrectableSales
+from shelfpulse.rollups.targets import ROLLUPS
 from tests.building import at, sale, stored_files
 from tests.comparison import column, rows
 
@@ -95,3 +96,57 @@ def test_the_brand_list_ends_the_same_when_older_sales_come_later_or_again(spark
         (2, "Nova", True, at("2019-12-09")),
         (3, None, True, None),
     ]
+
+
+def test_product_codes_are_told_from_bulk_orders(tables):
+    sales = tables.sales(*[sale(qty=qty) for qty in (*[2] * 9, 50, 5000, 7_891_000_000_000)])
+    severities = column(keying.outsized_sales(sales).orderBy("size"), "severity")
+    assert severities == ["bulk_order", "doubtful", "product_code"]
+
+
+@pytest.fixture
+def publish(spark, tables, output):
+    def published(*records):
+        register = tables.of(
+            "file_id bigint, file_name string, received_at timestamp_ntz",
+            (2, "a", at("2019-12-01")),
+            (3, "a", at("2019-12-02")),
+        )
+        catalogs = tables.of("brand_id bigint, brand string", (1, "Listed")), tables.lines()
+        publishing.publish_trusted_sales(tables.sales(*records), register, *catalogs, output)
+        return publishing.trusted_sales(spark, output)
+
+    return published
+
+
+def test_every_record_is_published_or_left_out_and_a_later_run_replaces_all(publish):
+    first = publish(sale(qty=7))
+    second = publish(
+        sale(qty=7),
+        sale(loaded_at="2019-12-12"),
+        sale(None, file_id=2),
+        sale(file_id=4),
+        sale("2091-01-01", None, file_id=5),
+        sale(qty=None, file_id=5),
+    )
+
+    assert rows(second.read(publishing.CLEAN).select("brand", "line", "qty")) == [
+        ("Listed", "Brumas", 1)
+    ]
+    assert rows(second.read(publishing.LEFT_OUT).select("file_id", "reason", "brand")) == [
+        (1, "reload", "Aurora"),
+        (2, "superseded", "Aurora"),
+        (4, "copied", "Aurora"),
+        (5, "bad_date", "Aurora"),
+        (5, "no_qty", "Aurora"),
+    ]
+    for release, qty in [(first, 7), (second, 1)]:
+        assert [column(release.read(rollup.name), "qty") for rollup in ROLLUPS] == [[qty]] * 4
+
+
+def test_tables_that_do_not_add_up_are_never_published(spark, publish, output, monkeypatch):
+    monkeypatch.setattr(publishing, "_with_listed_name", lambda records, *_: records.limit(1))
+    with pytest.raises(RuntimeError, match="nothing was published"):
+        publish(sale(), sale())
+    with pytest.raises(FileNotFoundError):
+        publishing.trusted_sales(spark, output)

@@ -80,3 +80,7 @@ def test_rankings_are_cut_before_they_are_shuffled(plan_of):
 
 def test_enrichment_shuffles_each_side_once(plan_of, large_table_plans):
     assert steps(plan_of("post_enrich")).count("Exchange") == 2
+
+
+def test_quantiles_are_one_aggregate(plan_of):
+    assert steps(plan_of("approx_qty_quantiles")).count("Exchange") == 1
