@@ -1,9 +1,5 @@
 """Recognising posts that a stream delivers again, however much later."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,21 +10,6 @@ from shelfpulse.sinks.scratch import checkpointed
 from shelfpulse.sinks.tables import AppendTable
 
 
-def without_nearby_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Keep one row per ``key`` in every few thousand rows, without a shuffle.
-
-    On a stream, ``dropDuplicates`` sends all copies of a row to one task before it drops any. This
-    is the partial step that it lacks. Rows with the same key must be copies, and no key is null.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thin_out, stream.schema)
-
-
 class FirstDeliveries:
     """A table that takes the rows of each ``post_id`` from the first batch that brings it.
 

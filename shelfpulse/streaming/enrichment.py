@@ -5,107 +5,108 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import seconds_between
+from shelfpulse.functions.dates import PERIOD_KEYS, seconds_between, with_period
 from shelfpulse.operators.joins import lookup_join
-from shelfpulse.operators.stacking import stack, stack_labelled
-from shelfpulse.schemas import BIGINT, INT, STRING, TIME, struct
-from shelfpulse.sinks.concurrency import side_by_side
+from shelfpulse.operators.stacking import stack
+from shelfpulse.schemas import BIGINT, INT, PERIOD, STRING, TIME, struct
 from shelfpulse.sinks.scratch import checkpointed
-from shelfpulse.sinks.tables import AppendTable, VersionedTable
-from shelfpulse.streaming.deliveries import without_nearby_copies
-from shelfpulse.streaming.feeds import event_time, finish, for_each_batch
+from shelfpulse.sinks.tables import VersionedTable
+from shelfpulse.streaming.feeds import finish, for_each_batch
 
 _POST = struct(post_id=BIGINT, user_name=STRING, date=TIME, collected_at=TIME)
 _TEXT = struct(detail_id=BIGINT, fetched_at=TIME, text=STRING)
 _WAITING = (None,)
+# How far back a text that came too late looks for its post, only in order to be thrown away.
+_LOOK_BACK = timedelta(days=7)
 
 
 class PostEnrichment:
     """Gives each post the long text fetched within ``patience`` of its collection, if there is one.
 
-    A stream-stream outer join settles a post when its text comes or when it no longer should.
-    Settled posts are stored under the batch that settled them and never rewritten. Those still
-    waiting are one partition of the same table, which thus holds every post that has arrived.
+    The stored table holds every post that has arrived, already joined. A post is settled when its
+    text comes or when either stream has passed its deadline, and is then stored under that batch.
+    Those still waiting are one small partition. Texts that are ahead of their post wait by month
+    in a side table, which they leave when it comes.
 
-    Either stream may be ahead by any amount. The join's state covers rows up to ``disorder`` out of
-    their own stream's order. For stragglers beyond that, texts that no post claims on arrival are
-    kept in a side table, so the order of arrival never changes the result.
+    The state is in tables, not behind a watermark, so rows may come in any order and however late.
+    A text for a post that was given up on rewrites the partition of that post.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        patience: timedelta = timedelta(hours=1),
-        disorder: timedelta = timedelta(days=1),
-    ):
+    def __init__(self, spark: SparkSession, folder: str, patience: timedelta = timedelta(hours=1)):
         self.home = f"{folder}/post_enrichment"
         self.patience = patience
-        self.disorder = disorder
         schema = struct(_POST, _TEXT, settled_in=INT)
         self.table = VersionedTable(spark, f"{self.home}/posts", schema, ["settled_in"])
-        self.unclaimed = AppendTable(spark, f"{self.home}/unclaimed_texts", _TEXT)
+        self.unclaimed = VersionedTable(
+            spark, f"{self.home}/unclaimed_texts", struct(_TEXT, PERIOD), PERIOD_KEYS
+        )
 
     def run(self, posts: DataFrame, details: DataFrame) -> None:
         posts = posts.selectExpr(
             "post_id", "author.name AS user_name", "created_at AS date", "collected_at"
         )
         texts = details.selectExpr("post_id AS detail_id", "fetched_at", "full_text AS text")
-        joined = self._once(posts, "post_id", "collected").join(
-            self._once(texts, "detail_id", "fetched"), self._match("collected", "fetched"), "left"
-        )
-        kinds = {"settled": joined.drop("collected", "fetched"), "post": posts, "text": texts}
-        finish(for_each_batch(stack_labelled("kind", kinds), self._store, f"{self.home}/progress"))
+        finish(for_each_batch(stack(posts, texts), self._store, f"{self.home}/progress"))
 
     def read(self) -> DataFrame:
         """Every post that has arrived; one still waiting for its text is shown without it."""
-        stored, has_detail = self.table.read(), F.col("fetched_at").isNotNull()
-        bare = stored.where(~has_detail).select(_POST.names)
-        unclaimed = self.unclaimed.read().dropDuplicates(["detail_id"])
-        completed = bare.join(unclaimed, self._match("collected_at", "fetched_at"), "left")
         wait = F.floor(seconds_between(F.col("collected_at"), F.col("fetched_at")))
-        return stack(stored.where(has_detail), completed).select(
+        return self.table.read().select(
             "post_id",
             "user_name",
             "date",
-            has_detail.alias("has_detail"),
+            F.col("fetched_at").isNotNull().alias("has_detail"),
             "text",
             wait.cast("bigint").alias("wait_seconds"),
         )
 
-    def _match(self, collected: str, fetched: str) -> Column:
-        deadline = F.col(collected) + F.lit(self.patience)
-        in_time = (F.col(fetched) >= F.col(collected)) & (F.col(fetched) <= deadline)
-        return (F.col("post_id") == F.col("detail_id")) & in_time
-
-    def _once(self, stream: DataFrame, key: str, event: str) -> DataFrame:
-        """Drop copies, and add the watermarked time ``event`` from the column ``<event>_at``."""
-        return (
-            without_nearby_copies(stream, key)
-            .withColumn(event, event_time(F.col(f"{event}_at")))
-            .withWatermark(event, f"{int(self.disorder.total_seconds())} seconds")
-            .dropDuplicates([key, event])
-        )
-
     def _store(self, events: DataFrame, batch: str) -> None:
-        # Computed even for a replayed batch, as that is what moves the join's state forward.
-        events = checkpointed(events)
-        settled = events.where("kind = 'settled'").drop("kind")
-        posts = events.where("kind = 'post'").select(_POST.names).distinct()
-        texts = events.where("kind = 'text'").select(_TEXT.names).distinct()
-        side_by_side(
-            self.table.spark,
-            lambda: self._store_posts(posts, settled, batch),
-            lambda: self.unclaimed.append(texts.join(settled, "detail_id", "left_anti"), batch),
+        """The posts go first, so that a batch that is stopped in between still finds its texts."""
+        events = checkpointed(events.distinct())
+        earliest = _time_literal(events, F.min(F.coalesce("collected_at", "fetched_at")))
+        # A copy has its original's time, so older files are skipped by their statistics.
+        is_recent = F.col("collected_at") >= earliest - F.lit(self.patience + _LOOK_BACK)
+        posts = events.where("post_id IS NOT NULL").select(_POST.names)
+        new_texts = events.where("detail_id IS NOT NULL").select(_TEXT.names)
+        months = self.unclaimed.partitions_of(self._with_fetch_months(events))
+        old_texts = self.unclaimed.read(months).select(_TEXT.names)
+        texts = checkpointed(old_texts.union(new_texts).distinct())
+        if not self.table.has(batch):
+            self._store_posts(posts, texts, self.table.read().where(is_recent), batch)
+        arrived = self.table.read().where(is_recent).selectExpr("post_id AS detail_id")
+        claimed = lookup_join(arrived, texts.select("detail_id"), ["detail_id"], "left_semi")
+        unclaimed = with_period(texts.join(claimed, "detail_id", "left_anti"), "fetched_at")
+        self.unclaimed.replace(unclaimed, batch, months)
+
+    def _store_posts(
+        self, arrived: DataFrame, texts: DataFrame, recent: DataFrame, batch: str
+    ) -> None:
+        in_time = F.col("fetched_at").between(F.col("collected_at"), self._deadline())
+        matches = (F.col("post_id") == F.col("detail_id")) & in_time
+        given_up = recent.where("fetched_at IS NULL").drop(*_TEXT.names)
+        reopened = self.table.partitions_of(given_up.join(texts, matches, "left_semi"))
+        stored = self.table.read(reopened | {_WAITING})
+
+        repeats = lookup_join(recent, arrived.select("post_id"), ["post_id"], "left_semi")
+        unseen = arrived.join(repeats, "post_id", "left_anti")
+        bare = stack(stored.where("fetched_at IS NULL").drop(*_TEXT.names), unseen)
+        now = _time_literal(
+            stack(recent, arrived, texts), F.max(F.greatest("collected_at", "fetched_at"))
         )
+        is_settled = F.col("fetched_at").isNotNull() | (self._deadline() < now)
+        settled_in = F.coalesce("settled_in", F.when(is_settled, int(batch)))
+        joined = bare.join(texts, matches, "left").withColumn("settled_in", settled_in)
+        self.table.replace(stack(stored.where("fetched_at IS NOT NULL"), joined), batch, [_WAITING])
+
+    def _deadline(self) -> Column:
+        return F.col("collected_at") + F.lit(self.patience)
+
+    def _with_fetch_months(self, events: DataFrame) -> DataFrame:
+        """The months in which the texts were fetched, and in which those of the posts can be."""
+        first, last = (F.coalesce("fetched_at", end) for end in ("collected_at", self._deadline()))
+        days = F.sequence(F.to_date(first), F.to_date(last))
+        return with_period(events.select(F.explode(days).alias("day")), "day")
+
 
-    def _store_posts(self, arrived: DataFrame, settled: DataFrame, batch: str) -> None:
-        waiting = self.table.read([_WAITING])
-        if earliest := arrived.agg(F.min("collected_at").cast("string")).first()[0]:
-            # A copy has its original's time, so older files are skipped by their statistics.
-            recent = self.table.read().where(F.col("collected_at") >= F.lit(earliest).cast(TIME))
-            repeats = lookup_join(recent, arrived.select("post_id"), ["post_id"], "left_semi")
-            waiting = stack(waiting, arrived.join(repeats, "post_id", "left_anti"))
-        still_waiting = waiting.join(settled, "post_id", "left_anti")
-        rows = stack(still_waiting, settled.withColumn("settled_in", F.lit(int(batch))))
-        self.table.replace(rows, batch, [_WAITING])
+def _time_literal(rows: DataFrame, aggregate: Column) -> Column:
+    return F.lit(rows.agg(aggregate.cast("string")).first()[0]).cast(TIME)

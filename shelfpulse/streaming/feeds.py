@@ -61,11 +61,5 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def rows_behind_watermark(query: StreamingQuery) -> int:
-    """How many rows the query's recent batches refused for lying behind the watermark."""
-    operators = [operator for batch in query.recentProgress for operator in batch.stateOperators]
-    return sum(operator.numRowsDroppedByWatermark for operator in operators)
-
-
 def _start(writer: DataStreamWriter, progress: str) -> StreamingQuery:
     return writer.option("checkpointLocation", progress).trigger(availableNow=True).start()

@@ -13,11 +13,13 @@ from shelfpulse.functions.dates import (
     is_period_among,
     with_period,
 )
+from shelfpulse.operators.joins import lookup_join
 from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.operators.spans import merge_spans
 from shelfpulse.operators.stacking import stack
 from shelfpulse.schemas import BIGINT, BOOLEAN, DATE, INT, PERIOD, STRING, TIME, struct
 from shelfpulse.sinks.merges import add_totals
+from shelfpulse.sinks.scratch import checkpointed
 from shelfpulse.sinks.tables import VersionedTable
 from shelfpulse.social.posts import tags
 from shelfpulse.streaming.deliveries import FirstDeliveries
@@ -83,7 +85,8 @@ class TagBursts:
     """Finds bursts: runs of posts with one tag that are never more than ``silence`` apart.
 
     Bursts of every size are stored, by the month they end in, because a late post can make a small
-    one grow or join two. A batch reopens only those that end near or after its earliest post.
+    one grow or join two. A batch reopens only bursts of its own tags within its reach, and rewrites
+    only the months in which one of them has changed.
     """
 
     _AMOUNTS = ("post_count", "verified_count")
@@ -101,19 +104,32 @@ class TagBursts:
 
     def apply(self, posts: DataFrame, batch: str) -> None:
         fresh = self.posts.admit(posts, batch)
-        reach = F.min("created_at") - F.lit(self.silence)
-        earliest = tuple(fresh.agg(F.year(reach), F.month(reach)).first())
-        if None in earliest:
+        earliest = F.min("created_at") - F.lit(self.silence)
+        first_month = tuple(fresh.agg(F.year(earliest), F.month(earliest)).first())
+        if None in first_month or self.bursts.has(batch):
             return
-        months = {month for month in self.bursts.partitions() if month >= earliest}
-        spans = stack(self.bursts.read(months), self._short_spans(fresh))
-        merged = merge_spans(spans, "tag", self.silence, self._AMOUNTS)
-        self.bursts.replace(with_period(merged, "last_at"), batch, months)
+        spans = checkpointed(self._short_spans(fresh))
+        later = self.bursts.read({each for each in self.bursts.partitions() if each >= first_month})
+        reopened = checkpointed(self._within_reach(later, spans))
+        merged = merge_spans(stack(reopened, spans), "tag", self.silence, self._AMOUNTS)
+        merged = checkpointed(with_period(merged, "last_at"))
+        differing = stack(reopened, merged).groupBy(merged.columns).count().where("count = 1")
+        months = self.bursts.partitions_of(differing)
+        others = self.bursts.read(months).join(reopened, ["tag", "first_at"], "left_anti")
+        self.bursts.replace(stack(others, merged.where(is_period_among(months))), batch, months)
 
     def read(self, least_posts: int = 3) -> DataFrame:
         """The bursts of at least ``least_posts`` posts, including those that are still open."""
         return self.bursts.read().where(F.col("post_count") >= least_posts).drop(*PERIOD_KEYS)
 
+    def _within_reach(self, bursts: DataFrame, spans: DataFrame) -> DataFrame:
+        reach = spans.groupBy("tag").agg(
+            (F.min("first_at") - F.lit(self.silence)).alias("reach_from"),
+            (F.max("last_at") + F.lit(self.silence)).alias("reach_to"),
+        )
+        near = lookup_join(bursts, checkpointed(reach), ["tag"])
+        return near.where("last_at >= reach_from AND first_at <= reach_to").select(bursts.columns)
+
     def _short_spans(self, posts: DataFrame) -> DataFrame:
         """Sum a tag's posts per stretch as long as the silence; those are always one burst."""
         seconds = epoch_seconds(F.col("created_at"))

@@ -7,19 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import PERIOD_KEYS, days_between, with_period
 from shelfpulse.functions.numbers import row_count, total_qty
+from shelfpulse.operators.joins import lookup_join
+from shelfpulse.operators.stacking import stack_labelled
 from shelfpulse.rollups.targets import ROLLUPS, monthly_grain, stack_rollups
 from shelfpulse.schemas import BIGINT, DATE, PERIOD, SALE_RECORDS, STRING, struct
 from shelfpulse.sinks.concurrency import side_by_side
 from shelfpulse.sinks.merges import add_totals, upsert
 from shelfpulse.sinks.scratch import checkpointed
-from shelfpulse.sinks.tables import VersionedTable
-from shelfpulse.streaming.feeds import (
-    append_to_files,
-    event_time,
-    finish,
-    for_each_batch,
-    rows_behind_watermark,
-)
+from shelfpulse.sinks.tables import AppendTable, VersionedTable
+from shelfpulse.streaming.feeds import append_to_files, event_time, finish, for_each_batch
 
 
 class SalesIntake:
@@ -76,30 +72,22 @@ class LiveRollups:
 class DailyLineTotals:
     """Totals each line's sales per day and closes a day ``grace_days`` after it.
 
-    Records must arrive in ``loaded_at`` order. Whether one is late is decided from the record
-    itself, so batch borders do not matter; the watermark only frees the state of closed days.
-    Late and invalid records go to a side table with their ``reason``.
+    Whether a record is late is decided from the record itself, so in ``loaded_at`` order batch
+    borders do not matter and the watermark only frees the state of closed days. Every record that
+    is not counted goes to a side table with its ``reason``: 'late', 'invalid', or 'closed' if it
+    was loaded in time but reached the stream only after its day had closed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = 7):
-        self.spark = spark
         self.home = f"{folder}/daily_line_totals"
         self.grace_days = grace_days
         schema = struct(PERIOD, line_id=BIGINT, sale_date=DATE, row_count=BIGINT, qty=BIGINT)
         self.totals = VersionedTable(spark, f"{self.home}/totals", schema, PERIOD_KEYS)
+        self.aside = AppendTable(spark, f"{self.home}/aside", struct(SALE_RECORDS, reason=STRING))
 
     def run(self, records: DataFrame) -> None:
-        judged = records.withColumn("reason", self._reason())
-        counted = for_each_batch(
-            self.open_days(records), self._store, f"{self.home}/totals_progress", "update"
-        )
-        aside = judged.where(F.col("reason").isNotNull())
-        finish(counted, append_to_files(aside, f"{self.home}/aside", f"{self.home}/aside_progress"))
-        if rows_behind_watermark(counted):
-            raise RuntimeError(
-                f"records for closed days came out of loaded_at order, so {self.totals.path} "
-                "is incomplete; run the feed again, in order, into a new folder"
-            )
+        events = stack_labelled("kind", {"total": self.open_days(records), "record": records})
+        finish(for_each_batch(events, self._store, f"{self.home}/progress", "update"))
 
     def open_days(self, records: DataFrame) -> DataFrame:
         """The running totals of the on-time records, as a stream that forgets closed days.
@@ -122,13 +110,24 @@ class DailyLineTotals:
         return self.totals.read().drop(*PERIOD_KEYS)
 
     def set_aside(self) -> DataFrame:
-        schema = struct(SALE_RECORDS, reason=STRING)
-        return self.spark.read.schema(schema).parquet(f"{self.home}/aside")
+        return self.aside.read()
 
     def _reason(self) -> Column:
         delay = days_between("sold_at", "loaded_at")
         return F.when(delay.isNull() | (delay < 0), "invalid").when(delay > self.grace_days, "late")
 
-    def _store(self, changed: DataFrame, batch: str) -> None:
-        days = checkpointed(with_period(changed, "sale_date"))
-        upsert(self.totals, days, ["line_id", "sale_date"], batch)
+    def _store(self, events: DataFrame, batch: str) -> None:
+        """A record whose day is not among those that its batch changed was behind the watermark."""
+        events = checkpointed(events)
+        changed = events.where("kind = 'total'").select("line_id", "sale_date", "row_count", "qty")
+        open_dates = changed.select("sale_date", F.lit(True).alias("is_open")).distinct()
+        records = events.where("kind = 'record'").withColumn("sale_date", F.to_date("sold_at"))
+        reason = F.coalesce(self._reason(), F.when(F.col("is_open").isNull(), "closed"))
+        judged = lookup_join(records, open_dates, ["sale_date"], "left")
+        aside = judged.select(*SALE_RECORDS.names, reason.alias("reason")).dropna(subset="reason")
+        days = with_period(changed, "sale_date")
+        side_by_side(
+            events.sparkSession,
+            lambda: upsert(self.totals, days, ["line_id", "sale_date"], batch),
+            lambda: self.aside.append(aside, batch),
+        )

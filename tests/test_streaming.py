@@ -12,9 +12,9 @@ from pyspark.errors import StreamingQueryException
 from shelfpulse.rollups.targets import BY_LINE_MONTH, all_rollups
 from shelfpulse.schemas import POSTS, SALE_RECORDS
 from shelfpulse.streaming import queries
-from shelfpulse.streaming.deliveries import without_nearby_copies
+from shelfpulse.streaming.enrichment import PostEnrichment
 from shelfpulse.streaming.feeds import finish, for_each_batch, read_feed
-from shelfpulse.streaming.hashtags import WeeklyTrends
+from shelfpulse.streaming.hashtags import TagBursts, WeeklyTrends
 from shelfpulse.streaming.mentions import HourlyMentions
 from shelfpulse.streaming.sales import DailyLineTotals, LiveRollups
 from tests.building import arrow_table, at, detail, post, sale, stored_files, write_tables
@@ -122,11 +122,16 @@ def test_closed_days_hold_no_state(spark, sales, output):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 8
 
 
-def test_sales_out_of_load_order_fail_the_job_instead_of_vanishing(spark, sales, output):
+def test_sales_that_reach_a_closed_day_are_set_aside_once(spark, sales, output):
     queries.follow_daily_totals(spark, sales.deliver(sale("2019-12-30", 1, "2019-12-30")), output)
-    sales.deliver(sale("2019-01-01", 1, "2019-01-01"))
-    with pytest.raises(RuntimeError, match="order"):
-        queries.follow_daily_totals(spark, sales.path, output)
+    sales.deliver(sale("2019-01-01", 2, "2019-01-01"), sale("2019-12-29", 4, "2019-12-29"))
+    queries.follow_daily_totals(spark, sales.path, output)
+    lose_last_commits(output)
+
+    totals = queries.follow_daily_totals(spark, sales.path, output)
+    assert sorted(column(totals, "qty")) == [1, 4]
+    aside = DailyLineTotals(spark, output).set_aside()
+    assert rows(aside.select("qty", "reason")) == [(2, "closed")]
 
 
 def test_a_post_on_the_best_line_is_stored_once_however_late(spark, posts, tmp_path, output):
@@ -194,12 +199,21 @@ def test_posts_and_texts_months_out_of_order_still_find_each_other(spark, posts,
     joined = queries.follow_long_texts(spark, posts.path, details.path, output)
     texts = column(joined.orderBy("post_id"), "text")
     assert texts == ["after its post", "before its post", "in order"]
+    job = PostEnrichment(spark, output)
+    assert column(job.table.read().orderBy("post_id"), "text") == texts
+    assert job.unclaimed.read().isEmpty()
 
 
-def test_copies_are_thinned_out_before_any_shuffle(spark):
-    copies = spark.range(6000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS post_id")
-    thinned = column(without_nearby_copies(copies, "post_id"))
-    assert (len(set(thinned)), thinned.count(-1)) == (4001, 3)
+def test_only_posts_within_their_hour_stay_waiting(spark, posts, details, output):
+    for arrival in (post(1, "2019-12-31 23:30"), post(2, "2019-01-01")):
+        queries.follow_long_texts(spark, posts.deliver(arrival), details.path, output)
+    job = PostEnrichment(spark, output)
+    assert column(job.table.read().where("settled_in IS NULL"), "post_id") == [1]
+
+    details.deliver(detail(1, "2020-01-01 00:10", "next year"), detail(9, "2020-01-01"))
+    queries.follow_long_texts(spark, posts.path, details.path, output)
+    assert rows(job.table.read().select("text", "settled_in")) == [(None, 1), ("next year", 2)]
+    assert column(job.unclaimed.read(), "detail_id") == [9]
 
 
 def test_late_posts_change_the_rankings_of_their_weeks_once(spark, posts, output):
@@ -230,3 +244,16 @@ def test_a_late_post_joins_two_bursts_across_exactly_three_days(spark, posts, ou
     assert rows(queries.follow_bursts(spark, posts.path, output)) == [
         ("natal", at("2019-11-27"), at("2019-12-04"), 4, 1)
     ]
+
+
+def test_an_old_post_rewrites_only_the_month_of_its_own_burst(spark, posts, output):
+    history = [post(month, f"2019-{month:02d}-15", ["natal", "other"]) for month in range(1, 7)]
+    queries.follow_bursts(spark, posts.deliver(*history), output)
+    folder = TagBursts(spark, output).bursts.path
+    before = stored_files(folder)
+
+    posts.deliver(post(8, "2019-02-16", ["natal"]), post(9, "2019-06-16", ["natal"]))
+    bursts = queries.follow_bursts(spark, posts.path, output, least_posts=1)
+
+    assert sorted(column(bursts, "post_count")) == [*[1] * 10, 2, 2]
+    assert {file.parent.name for file in stored_files(folder) - before} == {"month=2", "month=6"}
