@@ -5,19 +5,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import add_months, during, months_since
+from shelfpulse.functions.dates import add_months, during, midnight, months_since
 from shelfpulse.functions.nulls import all_present
 from shelfpulse.functions.numbers import sum_or_zero
 from shelfpulse.operators.stacking import stack
 from shelfpulse.reports.days import daily_totals
 
 _YEAR = 12
-# How far back the seasonal forecast looks, in months.
-_HISTORY = 5 * _YEAR
-# A day with this many times a line's usual quantity is taken for a keying error or a one-off.
-_FREAK_DAY = 15
-# Yearly growth is believed only within these bounds.
-_GROWTH_RANGE = (0.5, 2.0)
+# A month's winsorised sum pulls in this share of its days at either end, rounded up.
+_TAIL_SHARE = 0.05
 # Exact for sums of squares of post counts, which would overflow 64 bits and blur in a double.
 _WIDE_INTEGER = "decimal(38,0)"
 
@@ -60,43 +56,44 @@ def smoothed_demand(
 def seasonal_forecast(lines: DataFrame, sales: DataFrame, start: date, months: int) -> DataFrame:
     """Forecast each catalog line for up to twelve ``months`` from the month of ``start``.
 
-    A month's forecast is the mean of the same month in earlier years, each scaled by the line's
-    yearly growth; a line too young for that gets its last month again. Only sales before the first
-    forecast month are used. Beside ``forecast_qty`` stand the ``actual_qty`` and a ``baseline_qty``
-    that repeats the last known month.
+    A month's forecast is a mean of the same month in all earlier years, each scaled by the line's
+    yearly growth; a line too young for that gets its last month again. A year weighs by its selling
+    days, so a stray record in a mistyped year hardly counts, and less the further it is scaled.
+    Winsorised monthly sums and a median growth keep keyed-in product codes out. A line that has
+    sold nothing for a year is forecast at 0.
+
+    Only sales before the first forecast month are used. Beside ``forecast_qty`` stand the
+    ``actual_qty`` and a ``baseline_qty`` that repeats the last known month.
     """
     if not 1 <= months <= _YEAR:
         raise ValueError("the forecast covers one to twelve months")
-    offset = F.col("offset")
+    offset, age = F.col("offset"), -F.floor(F.col("offset") / _YEAR)
     per_line = Window.partitionBy("line_id")
-    first_offset = F.min(F.when(F.col("usual_qty") > 0, offset)).over(per_line)
-    history = F.when((offset >= first_offset) & (offset < 0), F.greatest("usual_qty", F.lit(0.0)))
+    same_month = Window.partitionBy("line_id", F.pmod(offset, F.lit(_YEAR)))
 
     # The same calendar months a year apart, so that the season cancels out.
-    recent = F.sum(F.when(F.col("year_before").isNotNull(), F.col("history"))).over(per_line)
-    earlier = F.sum(F.when(F.col("history").isNotNull(), F.col("year_before"))).over(per_line)
-    slowest, fastest = map(F.lit, _GROWTH_RANGE)
-    measured = F.coalesce(F.try_divide(recent, earlier), F.lit(1.0))
-    growth = F.least(F.greatest(measured, slowest), fastest)
-
-    scaled = F.col("history") * F.pow("growth", -F.floor(offset / _YEAR))
-    same_month = Window.partitionBy("line_id", F.pmod(offset, F.lit(_YEAR))).orderBy("offset")
+    year_before = F.lag("history", _YEAR).over(per_line.orderBy("offset"))
+    log_growth = F.zeroifnull(F.median("change").over(per_line))
+    selling_days = F.sum("days").over(Window.partitionBy("line_id", age))
+    weight = F.when(F.col("history") >= 0, selling_days * F.exp(-F.abs("log_growth") * age))
+    weight_and_growth = selling_days * F.exp((F.col("log_growth") - F.abs("log_growth")) * age)
+    seasonal = F.try_divide(F.sum("weighted").over(same_month), F.sum("weight").over(same_month))
 
     def last_known(column: str) -> Column:
         return F.max(F.when(offset == -1, F.col(column))).over(per_line)
 
     return (
         _monthly_series(lines, sales, start, months)
-        .withColumn("history", history)
-        .withColumn("year_before", F.lag("history", _YEAR).over(per_line.orderBy("offset")))
-        .withColumn("growth", growth)
+        .withColumn("change", F.log("history") - F.log(year_before))
+        .withColumn("log_growth", log_growth)
+        .withColumns({"weight": weight, "weighted": weight_and_growth * F.col("history")})
         .select(
             "line_id",
             F.month(F.add_months(F.lit(start), offset)).alias("month"),
             F.col("qty").alias("actual_qty"),
-            F.coalesce(F.avg(scaled).over(same_month), last_known("history"), F.lit(0.0)).alias(
-                "forecast_qty"
-            ),
+            F.when(last_known("history") >= 0, F.coalesce(seasonal, last_known("history")))
+            .otherwise(0.0)
+            .alias("forecast_qty"),
             last_known("qty").alias("baseline_qty"),
             "offset",
         )
@@ -114,24 +111,39 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 
 
 def _monthly_series(lines: DataFrame, sales: DataFrame, start: date, months: int) -> DataFrame:
-    """Every line's ``qty`` by month ``offset`` from the start, and before it without freak days."""
-    window = during("sold_at", add_months(start, -_HISTORY), add_months(start, months))
-    known_qty = F.when(F.col("offset") < 0, F.col("qty"))
-    typical = F.median(F.abs(F.nullif(known_qty, F.lit(0)))).over(Window.partitionBy("line_id"))
-    is_freak = F.abs(known_qty) > _FREAK_DAY * F.col("typical")
-    usual_qty = F.when(is_freak, F.signum(known_qty) * F.col("typical")).otherwise(known_qty)
-    days = (
-        daily_totals(sales.where(window), "line_id")
+    """Every line's months, by ``offset`` from the start, since its first sale.
+
+    Each has its ``qty`` and selling ``days``; those before the start have their robust ``history``,
+    unless the line had sold nothing for a year by then.
+    """
+    known = sales.where(F.col("sold_at") < midnight(add_months(start, months)))
+    days, count = F.col("by_size"), F.size("by_size")
+    tail = F.least(F.ceil(count * _TAIL_SHARE), F.floor((count - 1) / 2)).cast("int")
+    lowest, highest = F.get(days, tail), F.get(days, count - 1 - tail)
+    winsorised = F.aggregate(
+        days, F.lit(0.0), lambda total, day: total + F.least(F.greatest(day, lowest), highest)
+    )
+    sold = (
+        daily_totals(known, "line_id")
         .join(lines, "line_id", "left_semi")
-        .withColumn("offset", months_since(start, "sale_date"))
-        .withColumn("typical", typical)
-        .select("line_id", "offset", "qty", usual_qty.alias("usual_qty"))
+        .groupBy("line_id", months_since(start, "sale_date").alias("offset"))
+        .agg(F.sum("qty").alias("qty"), F.sort_array(F.collect_list("qty")).alias("by_size"))
+        .select("line_id", "offset", "qty", count.alias("days"), winsorised.alias("usual"))
     )
-    every_month = F.explode(F.sequence(F.lit(-_HISTORY), F.lit(months - 1))).alias("offset")
+    first = stack(sold, lines.select("line_id", F.lit(-1).alias("offset"))).groupBy("line_id")
+    every_month = first.agg(F.sequence(F.min("offset"), F.lit(months - 1)).alias("offsets"))
+    last_year = Window.partitionBy("line_id").orderBy("offset").rangeBetween(-_YEAR, 0)
+    on_sale = F.count("days").over(last_year) > 0
+    history = F.when(on_sale & (F.col("offset") < 0), F.greatest("usual", F.lit(0.0)))
     return (
-        stack(days, lines.select("line_id", every_month))
+        stack(sold, every_month.select("line_id", F.explode("offsets").alias("offset")))
         .groupBy("line_id", "offset")
-        .agg(sum_or_zero("qty").alias("qty"), F.sum("usual_qty").alias("usual_qty"))
+        .agg(
+            sum_or_zero("qty").alias("qty"),
+            F.sum("days").alias("days"),
+            F.sum("usual").alias("usual"),
+        )
+        .withColumn("history", history)
     )
 
 

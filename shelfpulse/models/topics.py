@@ -1,7 +1,7 @@
 """Themes in the long texts of posts, found by latent Dirichlet allocation."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.nulls import all_present
 from shelfpulse.functions.text import words
 from shelfpulse.models.training import SEED, in_fixed_layout
+from shelfpulse.operators.ranking import top_per_group
+from shelfpulse.sinks.scratch import checkpointed
 from shelfpulse.social.posts import RETAILER, mentions
 
 _LANGUAGES = ("portuguese", "english", "spanish")
 _SHORTEST_WORD = 3
-_VOCABULARY_SIZE = 5000
 _WORDS_SHOWN = 8
-# Each update of the online fit draws one part in this many, which adds up to one pass in all.
-_UPDATES = 20
+# Terms are hashed to this many features each, up to a model size at which they begin to share more.
+_FEATURES_PER_TERM = 16
+_MOST_FEATURES = 1 << 19
+# Each update draws as many texts as there are, so the chance that all miss a text is e to the -16.
+_UPDATES = 16
 
 
 def topics_by_line(
@@ -41,29 +45,26 @@ def topics_by_line(
 def main_topics(texts: DataFrame, count: int, retailer: str = RETAILER) -> DataFrame:
     """The strongest ``topic`` of each post's ``full_text``, with that topic's ``top_words``.
 
-    Both are null for a text without a word of the vocabulary.
+    Both are null for a text without a telling word.
     """
     documents = in_fixed_layout(_with_terms(texts, retailer), "post_id", texts.count())
-    vocabulary = _vocabulary(documents)
-    if not vocabulary:
+    terms = documents.select(F.explode("terms")).agg(F.approx_count_distinct("col")).first()[0]
+    if not terms:
         return documents.selectExpr("post_id", "int(NULL) AS topic", "string(NULL) AS top_words")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    counted = counter.transform(documents)
-    learner = LDA(
-        k=count, seed=SEED, maxIter=_UPDATES, subsamplingRate=1 / _UPDATES, learningOffset=1.0
-    )
-    model = learner.fit(counted)
-    labels = [
-        " ".join(vocabulary[index] for index in weights.argsort(kind="stable")[::-1][:_WORDS_SHOWN])
-        for weights in model.topicsMatrix().toArray().T
-    ]
+    features = min(terms * _FEATURES_PER_TERM, _MOST_FEATURES)
+    hasher = HashingTF(numFeatures=features, inputCol="terms", outputCol="features")
+    counted = hasher.transform(documents)
+    learner = LDA(k=count, seed=SEED, maxIter=_UPDATES, subsamplingRate=1.0, learningOffset=1.0)
     strongest = F.array_max("weights")
     topic = F.when(strongest > 0, F.array_position("weights", strongest) - 1).cast("int")
-    return (
-        model.transform(counted)
-        .select("post_id", vector_to_array("topicDistribution").alias("weights"))
-        .select("post_id", topic.alias("topic"), F.get(F.lit(labels), topic).alias("top_words"))
+    assigned = checkpointed(
+        learner.fit(counted)
+        .transform(counted)
+        .withColumn("weights", vector_to_array("topicDistribution"))
+        .select("post_id", "terms", topic.alias("topic"))
     )
+    labelled = assigned.join(F.broadcast(_top_words(assigned)), "topic", "left")
+    return labelled.select("post_id", "topic", "top_words")
 
 
 def _with_terms(texts: DataFrame, retailer: str) -> DataFrame:
@@ -83,8 +84,9 @@ def _with_terms(texts: DataFrame, retailer: str) -> DataFrame:
     return remover.transform(split).drop("words")
 
 
-def _vocabulary(documents: DataFrame) -> list[str]:
-    """The terms that most texts use, with ties in a fixed order."""
-    used = documents.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
-    commonest = used.count().where("count > 1").orderBy(F.desc("count"), "term")
-    return [row.term for row in commonest.limit(_VOCABULARY_SIZE).collect()]
+def _top_words(assigned: DataFrame) -> DataFrame:
+    """One row per topic, with the terms that its texts use most."""
+    uses = assigned.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term")
+    best = top_per_group(uses.count(), ["topic"], [F.desc("count"), "term"], _WORDS_SHOWN)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+    return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))

@@ -54,6 +54,22 @@ def test_the_forecast_follows_the_season_past_a_keying_error_and_later_sales(tab
     assert found == pytest.approx([30, 30, 90, *[0] * 6])
 
 
+def test_old_years_move_the_forecast_but_a_mistyped_year_does_not(tables):
+    def steady(line_id, since, early_december=10):
+        return [
+            sale(f"{year}-{month:02d}-{day:02d}", qty, line_id=line_id)
+            for year in range(since, 2020)
+            for month in range(1, 13)
+            for day in (5, 15, 25)
+            for qty in [early_december if (year, month) == (2012, 12) else 10]
+        ]
+
+    records = [*steady(1, 2012, 80), *steady(2, 2017), sale("1970-12-01", 10, line_id=2)]
+    forecast = demand.seasonal_forecast(tables.lines("a", "b"), tables.sales(*records), OCTOBER, 3)
+    found = column(forecast.orderBy("line_id", "month"), "forecast_qty")
+    assert found == pytest.approx([30, 30, 60, 30, 30, 30], rel=0.02)
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_pairs_lie_nearest_to_the_centre_of_their_own_cluster(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -135,6 +151,16 @@ def test_topics_recover_planted_themes_whatever_the_layout(tables):
     assert rows(topics.main_topics(frame.repartition(5), 2)) == found
 
 
+def test_a_theme_of_rare_words_gets_a_topic_among_thousands_of_commoner_ones(tables):
+    # These texts are made up for the test: 5,400 words occur six times each, the theme's four.
+    common = [" ".join(f"word{number}" for number in range(5400))] * 6
+    texts = [*["cheiro doce suave floral leve"] * 4, "singular", *common]
+    frame = tables.of("post_id bigint, full_text string", *enumerate(texts))
+    found = rows(topics.main_topics(frame, 2))
+    assert None not in [topic for _, topic, _ in found]
+    assert len({topic for _, topic, _ in found[:4]}) == 1
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_topic_shares_cover_every_post_with_a_long_text(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
