@@ -8,16 +8,16 @@ from dataclasses import is_dataclass
 from datetime import date
 from typing import get_args, get_origin
 
-from shelfpulse.jobs import JOBS
+from shelfpulse.jobs import JOBS, Job
 from shelfpulse.session import open_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name, and save or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    job = JOBS[options["job"]]
+    job = jobs[options["job"]]
     result = job(open_session(), **_arguments_for(job, options))
     if options["save"]:
         result.write.parquet(options["save"])
@@ -25,10 +25,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options["show"], truncate=60)
 
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser("shelfpulse", description="Retail sales roll-ups and social listening.")
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> ArgumentParser:
+    parser = ArgumentParser("shelfpulse", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name,

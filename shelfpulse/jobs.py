@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +17,15 @@ from shelfpulse.streaming import queries as streaming
 
 Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Job] = {
-    name: job
-    for module in (plans, ingest, rollups, quality, reports, social, streaming, models)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules themselves define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_of(plans, ingest, rollups, quality, reports, social, streaming, models)
