@@ -96,7 +96,10 @@ DETECTORS = [
     Detector("name", rf"(?=\p{{Lu}}\p{{Ll}}++ \p{{Lu}})(?:{_GIVEN})(?: {_CAPITALISED}){{1,2}}"),
 ]
 
-_ANY_DETECTOR = "|".join(f"(?:{each.lead})(?:{each.value})" for each in DETECTORS)
+# No mention begins with an ordinary lower-case word; saying so spares trying every detector there.
+_ORDINARY_WORD = r"\p{Ll}*+[.,]?\s(?![=:])"
+_EACH_DETECTOR = "|".join(f"(?:{each.lead})(?:{each.value})" for each in DETECTORS)
+_ANY_DETECTOR = f"(?!{_ORDINARY_WORD})(?:{_EACH_DETECTOR})"
 MENTION = f"{_WORD_START}(?:{_ANY_DETECTOR}){_WORD_END}"
 
 
