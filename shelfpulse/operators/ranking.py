@@ -11,8 +11,15 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank`` from 1.
 
-    Spark keeps only each group's first rows in every input partition before it shuffles (for
-    counts up to ``spark.sql.optimizer.windowGroupLimitThreshold``), so a huge group is harmless.
+    A huge group is harmless, as only its first rows in every input partition reach its task. Spark
+    sees to that for small counts; for larger ones the partitions are ranked in a step of their own.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", place).where(F.col("rank") <= count)
+
+    def first_of(candidates: DataFrame, *group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn("rank", place).where(F.col("rank") <= count)
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        parts = rows.withColumn("_part", F.spark_partition_id())
+        rows = first_of(parts, *keys, "_part").drop("_part", "rank")
+    return first_of(rows, *keys)

@@ -18,6 +18,7 @@ from shelfpulse.operators.frequent import frequent_values
 from shelfpulse.operators.joins import fits_broadcast, hot_keys, lookup_join
 from shelfpulse.operators.matching import join_on_phrase
 from shelfpulse.operators.pagerank import page_rank
+from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.operators.running import ordered_groups
 from shelfpulse.operators.spans import merge_spans
 from tests.building import at, settings
@@ -218,3 +219,10 @@ def test_time_batches_hold_every_row_once_and_in_order(tables, days):
     batches = split_by_time(tables.of("time timestamp_ntz", *zip(times)), "time", 3)
     assert len(batches) == 3
     assert [time for batch in batches for (time,) in rows(batch)] == times
+
+
+def test_long_rankings_are_cut_per_partition_first_and_stay_exact(spark):
+    numbers = spark.range(9000, numPartitions=3).selectExpr("id % 2 AS key", "id")
+    ranked = top_per_group(numbers, ["key"], [F.desc("id")], 1200)
+    assert sorted(column(ranked, "id")) == list(range(6600, 9000))
+    assert rows(ranked.where("rank = 1")) == [(0, 8998, 1), (1, 8999, 1)]
