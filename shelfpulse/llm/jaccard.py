@@ -90,7 +90,7 @@ def _prefixes(rows: DataFrame, *kept: Column | str) -> DataFrame:
 
 
 def _in_blocks(rows: DataFrame, percent: int) -> DataFrame:
-    """Add each row's ``block``, and as ``label`` a row that it is joined to there.
+    """Add each row's ``block``, its ``seat`` there, and as ``label`` a row that it is joined to.
 
     Every block is visited by its leader, so that the parts of a crowd all get the same label.
     """
@@ -99,10 +99,11 @@ def _in_blocks(rows: DataFrame, percent: int) -> DataFrame:
         block = block.sort_by([("resident", "ascending"), ("row", "ascending")])
         i, j, _ = tile_links(block, block, percent)
         labels = block["row"].take(least_reachable(block.num_rows, i, j))
-        return block.append_column("label", labels).filter(block["resident"])
+        seated = block.append_column("seat", [np.arange(block.num_rows)])
+        return seated.append_column("label", labels).filter(block["resident"])
 
     placed = rows.join(_placements(rows), "row")
-    schema = struct(placed.schema, label=BIGINT)
+    schema = struct(placed.schema, seat=BIGINT, label=BIGINT)
     return written(placed.groupBy("block").applyInArrow(labelled, schema).drop("resident"))
 
 
@@ -129,44 +130,47 @@ def _tiles_between_blocks(rows: DataFrame) -> DataFrame:
     """A copy of each row for every ``tile`` of two blocks where it may link to another label.
 
     Of two different labels in a column, one at least is not the column's commonest. Pairing only
-    such groups with the others keeps a crowd under one label from being paired with itself.
+    such groups with the others keeps a crowd under one label from being paired with itself. A
+    group's rows are bits, 64 seats to a bench, so that no row is listed once per shared column.
     """
-    bounds = F.struct("row", "size", "least_partner", "largest_partner").alias("bounds")
-    prefixes = _prefixes(rows, "block", "label", bounds)
+    bit = F.expr("shiftleft(1L, int(seat % 64))")
+    seated = rows.withColumns({"bench": F.expr("seat DIV 64"), "bits": bit})
+    bounds = {"smallest": F.min, "largest": F.max, "least_partner": F.min, "largest_partner": F.max}
+    widest = [extreme(name).alias(name) for name, extreme in bounds.items()]
+    sized = seated.withColumns({"smallest": F.col("size"), "largest": F.col("size")})
     groups = written(
-        prefixes.groupBy("column", "block", "label").agg(F.collect_list("bounds").alias("rows"))
+        _prefixes(sized, "block", "label", "bench", "bits", *bounds)
+        .groupBy("column", "block", "label", "bench")
+        .agg(F.bit_or("bits").alias("bits"), *widest)
     )
     mixed_columns = (
         groups.groupBy("column", "label")
-        .agg(F.sum(F.size("rows")).alias("count"))
+        .agg(F.sum(F.bit_count("bits")).alias("count"))
         .groupBy("column")
         .agg(F.max(F.struct("count", "label"))["label"].alias("usual"), F.count("*").alias("kinds"))
         .where("kinds > 1")
     )
     parties = (
         lookup_join(groups, written(mixed_columns), ["column"])
-        .groupBy("column", "block", F.expr("label != usual").alias("unusual"))
-        .agg(F.flatten(F.collect_list("rows")).alias("rows"))
-        .withColumn("smallest", F.array_min("rows.size"))
-        .withColumn("largest", F.array_max("rows.size"))
+        .repartition("column", "block")
+        .groupBy("column", "block", F.expr("label != usual").alias("unusual"), "bench")
+        .agg(F.bit_or("bits").alias("bits"), *widest)
+        .groupBy("column", "block", "unusual")
+        .agg(F.collect_list(F.struct("block", "bench", "bits")).alias("benches"), *widest)
     )
-
-    def could_link(side: str, other: str) -> Column:
-        fits = f"r.least_partner <= {other}.largest AND r.largest_partner >= {other}.smallest"
-        return F.expr(f"filter({side}.rows, r -> {fits}).row")
-
     wanted = (
         parties.where("unusual")
         .alias("a")
         .join(parties.alias("b"), "column")
         .where("a.block != b.block AND (NOT b.unusual OR a.block < b.block)")
-        .where((F.size(could_link("a", "b")) > 0) & (F.size(could_link("b", "a")) > 0))
-        .select(
-            F.sort_array(F.array("a.block", "b.block")).alias("tile"),
-            F.explode(F.concat(could_link("a", "b"), could_link("b", "a"))).alias("row"),
-        )
+        .where("a.least_partner <= b.largest AND a.largest_partner >= b.smallest")
+        .where("b.least_partner <= a.largest AND b.largest_partner >= a.smallest")
+        .selectExpr("sort_array(array(a.block, b.block)) AS tile", "inline(a.benches || b.benches)")
+        .groupBy("tile", "block", "bench")
+        .agg(F.bit_or("bits").alias("wanted"))
     )
-    return rows.select(*_MATRIX, "block", "label").join(wanted.distinct(), "row")
+    copies = seated.join(wanted, ["block", "bench"]).where("bits & wanted != 0")
+    return copies.select(*_MATRIX, "block", "label", "tile")
 
 
 def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:

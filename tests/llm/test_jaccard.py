@@ -90,6 +90,13 @@ def test_pairs_lose_no_link_between_different_sets(spark, tangled, tiny_blocks):
     assert rows(members) == [(n, len(each), first.get(each, n)) for n, each in sorted(sets.items())]
 
 
+def test_links_between_full_blocks_are_all_found(spark):
+    random = Random(2)
+    texts = {number: f"{edited(prose(1, 90), random, 2)} own{number}" for number in range(600)}
+    pairs, _ = jaccard.similar_pairs(documents(spark, texts.items()))
+    assert rows(pairs) == all_links({doc_id: shingles(text) for doc_id, text in texts.items()})
+
+
 @pytest.mark.parametrize("own_words", [1, 15], ids=["near copies", "one template"])
 def test_a_crowd_needs_no_tile_between_its_blocks(spark, tiny_blocks, own_words):
     shared = prose(999, 60)
