@@ -1,14 +1,12 @@
 """Themes in the long texts of posts, found by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.nulls import all_present
 from shelfpulse.functions.text import words
-from shelfpulse.models.training import SEED, in_fixed_layout
+from shelfpulse.models.allocation import fit_topics, hashed
 from shelfpulse.operators.ranking import top_per_group
 from shelfpulse.sinks.scratch import checkpointed
 from shelfpulse.social.posts import RETAILER, mentions
@@ -16,11 +14,6 @@ from shelfpulse.social.posts import RETAILER, mentions
 _LANGUAGES = ("portuguese", "english", "spanish")
 _SHORTEST_WORD = 3
 _WORDS_SHOWN = 8
-# Terms are hashed to this many features each, up to a model size at which they begin to share more.
-_FEATURES_PER_TERM = 16
-_MOST_FEATURES = 1 << 19
-# Each update draws as many texts as there are, so the chance that all miss a text is e to the -16.
-_UPDATES = 16
 
 
 def topics_by_line(
@@ -47,22 +40,12 @@ def main_topics(texts: DataFrame, count: int, retailer: str = RETAILER) -> DataF
 
     Both are null for a text without a telling word.
     """
-    documents = in_fixed_layout(_with_terms(texts, retailer), "post_id", texts.count())
-    terms = documents.select(F.explode("terms")).agg(F.approx_count_distinct("col")).first()[0]
-    if not terms:
-        return documents.selectExpr("post_id", "int(NULL) AS topic", "string(NULL) AS top_words")
-    features = min(terms * _FEATURES_PER_TERM, _MOST_FEATURES)
-    hasher = HashingTF(numFeatures=features, inputCol="terms", outputCol="features")
-    counted = hasher.transform(documents)
-    learner = LDA(k=count, seed=SEED, maxIter=_UPDATES, subsamplingRate=1.0, learningOffset=1.0)
-    strongest = F.array_max("weights")
-    topic = F.when(strongest > 0, F.array_position("weights", strongest) - 1).cast("int")
-    assigned = checkpointed(
-        learner.fit(counted)
-        .transform(counted)
-        .withColumn("weights", vector_to_array("topicDistribution"))
-        .select("post_id", "terms", topic.alias("topic"))
-    )
+    documents = _with_terms(texts, retailer).withColumn("features", hashed("terms")).persist()
+    try:
+        topic = fit_topics(documents, count).main_topic(texts.sparkSession, "features")
+        assigned = checkpointed(documents.select("post_id", "terms", topic.alias("topic")))
+    finally:
+        documents.unpersist()
     labelled = assigned.join(F.broadcast(_top_words(assigned)), "topic", "left")
     return labelled.select("post_id", "topic", "top_words")
 
