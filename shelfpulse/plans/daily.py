@@ -15,6 +15,7 @@ from shelfpulse.plans.steps import DayRun
 from shelfpulse.rollups.best_sellers import DEFAULT_PERIOD, best_line, line_name
 from shelfpulse.rollups.loads import target_table
 from shelfpulse.rollups.refresh import grain_table, update_grain
+from shelfpulse.rollups.spellings import with_usual_spellings
 from shelfpulse.rollups.targets import BY_LINE_MONTH, ROLLUPS, Rollup, monthly_grain
 from shelfpulse.sinks.concurrency import side_by_side
 from shelfpulse.sinks.scratch import checkpointed
@@ -32,6 +33,7 @@ def run_day(
     period: tuple[int, int] = DEFAULT_PERIOD,
     search: Search = Search(),
     legacy: bool = False,
+    fold_names: bool = False,
 ) -> DataFrame:
     """Run every step of the day in order, and return the size and quantity of each table written.
 
@@ -47,7 +49,10 @@ def run_day(
     run.step("opening_sales", lambda: load_opening_sales(sales, data_dir))
     run.step("workbooks", lambda: WorkbookLoader(sales, legacy).load(drop_folder))
     run.step("grain", lambda: update_grain(sales))
-    side_by_side(spark, *_target_steps(run, grain_table(sales).read, targets))
+    grain = grain_table(sales).read()
+    if fold_names:
+        grain = with_usual_spellings(grain)
+    side_by_side(spark, *_target_steps(run, lambda: grain, targets))
 
     line = line_name(best_line(targets[BY_LINE_MONTH].read_batches(run.batch), period))
     if line is None:

@@ -24,14 +24,16 @@ def run_daily(
     search: Search = Search(),
     legacy: bool = False,
     retry_wait_seconds: float = 300,
+    fold_names: bool = False,
 ) -> DataFrame:
     """Ingest workbooks, load the four roll-ups, then store posts about the best-selling line.
 
     A step that fails is tried once more after ``retry_wait_seconds``. Running the job again for
-    the same date goes on where it stopped.
+    the same date goes on where it stopped. With ``fold_names``, spellings that differ in case,
+    accents or trailing spaces are one name in all roll-ups, and so in the choice of the line.
     """
     run = DayRun(spark, output, run_date, retry_wait_seconds)
-    return daily.run_day(run, data_dir, drop_folder, period, search, legacy)
+    return daily.run_day(run, data_dir, drop_folder, period, search, legacy, fold_names)
 
 
 def warehouse_setup(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import PERIOD_KEYS, in_periods, with_period
-from shelfpulse.functions.numbers import sum_or_zero, total_qty
+from shelfpulse.functions.numbers import row_count, sum_or_zero, total_qty
 from shelfpulse.operators.stacking import stack_labelled
 from shelfpulse.rollups.targets import GRAIN_TOTALS, Rollup, monthly_grain
 from shelfpulse.schemas import BIGINT, BOOLEAN, STRING, TIME, struct
@@ -106,16 +106,20 @@ class MergedTarget:
 
 
 def grain_table(sales: AppendTable) -> VersionedTable:
-    """The ``monthly_grain`` stored beside a sales table, under the number of batches it covers."""
-    return VersionedTable(sales.spark, f"{sales.path}_grain", GRAIN_TOTALS)
+    """The ``monthly_grain`` stored beside a sales table, under the number of batches it covers.
+
+    It also counts the records, which tells how a name is usually spelled.
+    """
+    schema = struct(GRAIN_TOTALS, row_count=BIGINT)
+    return VersionedTable(sales.spark, f"{sales.path}_grain", schema)
 
 
 def update_grain(sales: AppendTable) -> DataFrame:
     """Add the batches that are new in a sales table to its stored grain, and return that."""
     grain = grain_table(sales)
     batches, covered = sales.batches(), max(map(int, grain.batches()), default=0)
-    new = monthly_grain(sales.read_batches(*batches[covered:]))
-    add_totals(grain, new, ["qty"], str(len(batches)))
+    new = monthly_grain(sales.read_batches(*batches[covered:]), row_count())
+    add_totals(grain, new, ["qty", "row_count"], str(len(batches)))
     return grain.read()
 
 

@@ -1,4 +1,4 @@
-"""Monthly roll-ups in which case, accents and trailing spaces do not tell names apart."""
+"""Roll-ups in which case, accents and trailing spaces do not tell names apart."""
 
 from datetime import date
 from functools import partial
@@ -36,20 +36,31 @@ def folded_monthly_totals(sales: DataFrame, *columns: str) -> dict[str, DataFram
         # Joining on a struct lets null names match each other.
         .withColumn("group", F.struct("column", folded("name").alias("key")))
     )
-    usual = (
-        spellings.groupBy("group", "name")
-        .agg(F.sum("row_count").alias("records"))
-        .groupBy("group")
-        .agg(F.min_by("name", F.struct(-F.col("records"), "name")).alias("name"))
-    )
     totals = spellings.groupBy("column", "group", *PERIOD_KEYS).agg(total_qty())
-    shown = lookup_join(totals, checkpointed(usual), ["group"])
+    shown = lookup_join(totals, checkpointed(_usual_names(spellings)), ["group"])
     return {
         each: shown.where(F.col("column") == each).selectExpr(f"name {each}", *PERIOD_KEYS, "qty")
         for each in columns
     }
 
 
+def with_usual_spellings(grain: DataFrame) -> DataFrame:
+    """Give every brand and line of a grain with a ``row_count`` the spelling with the most records.
+
+    Any roll-up of the result then has one row for all spellings of a name.
+    """
+    respelled = grain
+    for column in _ROLLUPS:
+        counts = grain.groupBy(F.col(column).alias("name")).agg(F.expr("sum(row_count) row_count"))
+        spellings = checkpointed(counts.withColumn("group", folded("name")))
+        usual = _usual_names(spellings).withColumnRenamed("name", "usual")
+        unusual = spellings.join(usual, "group").where("name != usual")
+        changes = checkpointed(unusual.select(F.col("name").alias(column), "usual"))
+        looked_up = lookup_join(respelled, changes, [column], "left")
+        respelled = looked_up.withColumn(column, F.coalesce("usual", column)).select(grain.columns)
+    return respelled
+
+
 def load_folded_rollups(sales: DataFrame, folder: str, run_date: date | None = None) -> DataFrame:
     """Append both folded roll-ups to their targets, and return the rows of this run as stored.
 
@@ -69,3 +80,10 @@ def load_folded_rollups(sales: DataFrame, folder: str, run_date: date | None = N
     return stored.select(
         "target", name.alias("name"), *PERIOD_KEYS, "qty", is_top_line.alias("is_top_line")
     )
+
+
+def _usual_names(spellings: DataFrame) -> DataFrame:
+    """For each ``group``, the ``name`` with the most records, or the smallest of those."""
+    records = spellings.groupBy("group", "name").agg(F.sum("row_count").alias("records"))
+    usual = F.min_by("name", F.struct(-F.zeroifnull("records"), "name"))
+    return records.groupBy("group").agg(usual.alias("name"))

@@ -7,7 +7,7 @@ are separate sales and all count.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -59,9 +59,9 @@ BY_LINE_MONTH = Rollup("sales_by_line_month", ("line", "year", "month"))
 ROLLUPS = (BY_MONTH, BY_BRAND_LINE, BY_BRAND_MONTH, BY_LINE_MONTH)
 
 
-def monthly_grain(sales: DataFrame) -> DataFrame:
+def monthly_grain(sales: DataFrame, *other_totals: Column) -> DataFrame:
     """Quantity by brand, line, year and month: one scan of the sales that serves all roll-ups."""
-    return with_period(sales).groupBy(*_GRAIN).agg(total_qty())
+    return with_period(sales).groupBy(*_GRAIN).agg(total_qty(), *other_totals)
 
 
 def all_rollups(sales: DataFrame) -> DataFrame:

@@ -53,6 +53,22 @@ def test_each_day_follows_the_best_line_of_that_day(spark, data_dir, tmp_path, o
     assert stored_files(output) == before
 
 
+def test_folded_names_give_the_day_to_a_line_that_is_spelled_in_two_ways(spark, tmp_path, output):
+    records = [sale(qty=10), sale(qty=6, line="VÉLAS ", brand="aurora"), sale(line=None)]
+    records += [sale(qty=3, line="Velas")] * 2
+    data_dir = write_tables(tmp_path / "data", sale_records=records)
+    (inbox := tmp_path / "inbox").mkdir()
+
+    summary = run_daily(spark, data_dir, str(inbox), output, MONDAY, fold_names=True)
+
+    assert rows(summary)[:2] == [("line_posts", 0, None, "Velas"), ("sales", 5, 23, None)]
+    assert rows(spark.read.parquet(f"{output}/sales_by_brand_line").drop("batch")) == [
+        ("Aurora", None, 1),
+        ("Aurora", "Brumas", 10),
+        ("Aurora", "Velas", 12),
+    ]
+
+
 def test_a_day_without_any_input_writes_empty_tables(spark, empty_dir, tmp_path, output):
     (tmp_path / "inbox").mkdir()
     summary = run_daily(spark, empty_dir, str(tmp_path / "inbox"), output, MONDAY)

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from shelfpulse.functions.numbers import row_count
 from shelfpulse.rollups import loads, queries, refresh
 from shelfpulse.rollups.best_sellers import best_line_of_sales, line_name
 from shelfpulse.rollups.targets import (
@@ -126,7 +127,8 @@ def test_the_grain_follows_the_sales_without_reading_old_batches_again(spark, ta
     for record in new:
         sales.append(tables.sales(record))
     for _ in range(2):
-        assert rows(refresh.update_grain(sales)) == rows(monthly_grain(tables.sales(*old, *new)))
+        expected = monthly_grain(tables.sales(*old, *new), row_count())
+        assert rows(refresh.update_grain(sales)) == rows(expected)
 
 
 def test_drift_tells_missing_changed_and_stale_groups_apart(tables):
