@@ -93,18 +93,24 @@ def train_block_labeller(
         np.savez(packed := BytesIO(), **fit_block_labeller(examples, settings).weights)
         return pa.array([packed.getvalue()])
 
-    html = F.col("html").cast("binary")
-    sample = (
-        pages.where(F.length(html).between(1, settings.sample_page_bytes))
-        .select(html.alias("html"), F.xxhash64(html).alias("lot"))
-        .orderBy("lot")
-        .limit(settings.sample_pages)
-        .agg(F.sort_array(F.array_distinct(F.collect_list("html"))).alias("pages"))
-    )
+    sample = sample_pages(pages, settings).agg(F.sort_array(F.collect_list("html")).alias("pages"))
     weights = sample.select(F.arrow_udf(fitted, "binary")("pages")).first()[0]
     return BlockLabeller(dict(np.load(BytesIO(weights))))
 
 
+def sample_pages(pages: DataFrame, settings: LabellerSettings = LabellerSettings()) -> DataFrame:
+    """The ``html`` of the different pages with the smallest hashes, as bytes.
+
+    The hashes are chosen first and alone, so copies cannot crowd out other pages, and no task
+    receives a whole sample from each partition.
+    """
+    html = F.col("html").cast("binary")
+    eligible = pages.where(F.length(html).between(1, settings.sample_page_bytes))
+    drawn = eligible.select(html.alias("html"), F.xxhash64(html).alias("lot"))
+    lots = drawn.select("lot").distinct().orderBy("lot").limit(settings.sample_pages)
+    return drawn.where(F.col("lot") <= lots.agg(F.max("lot")).first()[0]).select("html").distinct()
+
+
 def fit_block_labeller(
     examples: Sequence[Labelled], settings: LabellerSettings = LabellerSettings()
 ) -> BlockLabeller:

@@ -8,7 +8,12 @@ import pytest
 
 from shelfpulse.llm import bilstm
 from shelfpulse.llm.corpus import read_corpus
-from shelfpulse.llm.extraction import extract_main_text, train_block_labeller
+from shelfpulse.llm.extraction import (
+    LabellerSettings,
+    extract_main_text,
+    sample_pages,
+    train_block_labeller,
+)
 from shelfpulse.llm.html_blocks import page_blocks
 from tests.comparison import plan, rows
 from tests.llm.samples import stored, with_clashing_columns
@@ -111,3 +116,9 @@ def test_gradients_match_finite_differences_and_context_stays_within_a_sequence(
     nudged = inputs + (np.arange(9) == 5)[:, None]
     moved = ~np.isclose(*(bilstm.logits(weights, each, lengths) for each in (inputs, nudged)))
     assert np.flatnonzero(moved).tolist() == [3, 4, 5, 6, 7]
+
+
+def test_copies_do_not_crowd_other_pages_out_of_the_sample(spark):
+    pages = spark.range(3000).selectExpr("concat('<p>page ', id % 30, '</p>') AS html")
+    sample = rows(sample_pages(pages, LabellerSettings(sample_pages=10)).selectExpr("string(html)"))
+    assert len(sample) == len(set(sample)) == 10
