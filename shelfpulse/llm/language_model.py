@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -106,9 +107,18 @@ def train_language_model(
 
 
 def _head(counts: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    """The commonest short words, commonest first, and their counts."""
+    """The commonest short words, commonest first, and their counts.
+
+    A histogram of the counts first rules out the long tail, which would else reach the one task
+    that merges every partition's best.
+    """
     short = counts.where(F.length("word") <= _HEAD_WORD_BYTES)
-    head = short.orderBy(F.desc("count"), "word").limit(HEAD_WORDS).toArrow()
+    magnitude = F.floor(F.log2("count"))
+    histogram = dict(sorted(short.groupBy(magnitude).count().collect(), reverse=True))
+    from_the_top = zip(histogram, accumulate(histogram.values()))
+    least = next((each for each, words in from_the_top if words >= HEAD_WORDS), 0)
+    contenders = short.where(magnitude >= least)
+    head = contenders.orderBy(F.desc("count"), "word").limit(HEAD_WORDS).toArrow()
     return head["word"].combine_chunks().cast(pa.large_binary()), head["count"].to_numpy()
 
 
