@@ -4,8 +4,9 @@ After Huang et al., "Query-Aware Locality-Sensitive Hashing for Approximate Near
 (VLDB 2015). Each hash function is a single random projection of the unit vectors, kept as a sorted
 array. A vector collides with a query in a projection if it lies in a window centred on the query.
 The windows widen with the search radius, which stands in for hashing again with wider buckets.
-Vectors that have collided often enough are verified, and the search of a segment ends once its
-best ones all lie within the radius.
+Vectors that have collided often enough are verified, and the search of a segment ends once the
+best ones all lie within the radius. A task carries each query's best from segment to segment, so
+later segments need one narrower window, and only one list per query leaves the task.
 
 A vector that is null or zero, or holds a null or non-finite component, takes no part, and neither
 does a row without an id. A repeated id counts once, other columns are ignored, and vectors of
@@ -17,6 +18,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -85,8 +87,9 @@ def nearest_neighbours(
     """Per ``query_id``, the ``count`` nearest found: ``rank``, ``vec_id`` and the cosine ``score``.
 
     A query never finds its own id, ties go to the smaller id, and if there are too few candidates
-    all are returned. A true neighbour is missed with about ``miss_chance`` at most. At 0 every
-    vector is verified, which is the exact search that ``recall`` can be measured against.
+    all are returned. A true neighbour is missed with about ``miss_chance`` at most; which ones
+    depends on the segments that share a task. At 0 every vector is verified, which is the exact
+    search that ``recall`` can be measured against.
     """
     found = search_segments(
         index,
@@ -135,6 +138,22 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt((vectors * vectors).sum(axis=-1))
 
 
+class _Nearest(NamedTuple):
+    """The best verified vectors of one query, nearest first."""
+
+    ids: np.ndarray = np.empty(0, np.int64)
+    scores: np.ndarray = np.empty(0)
+
+    def merged(self, ids: np.ndarray, scores: np.ndarray, count: int) -> "_Nearest":
+        ids, scores = np.append(self.ids, ids), np.append(self.scores, scores)
+        kept = np.lexsort((ids, -scores))[:count]
+        return _Nearest(ids[kept], scores[kept])
+
+    def farthest(self, count: int) -> float:
+        """The distance between unit vectors beyond which no other can be among the best."""
+        return math.sqrt(max(2 - 2 * self.scores[-1], 0)) if len(self.ids) == count else math.inf
+
+
 class _SortedProjections:
     """One segment, opened for searching."""
 
@@ -151,14 +170,13 @@ class _SortedProjections:
         self._keys = (projections + self._shifts[:, None]).reshape(-1)
         self._threshold = _collision_threshold(len(self._directions), miss_chance)
 
-    def nearest(
-        self, query_id: int, query: np.ndarray, count: int
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def improved(self, best: _Nearest, query_id: int, query: np.ndarray, count: int) -> _Nearest:
+        """The nearest among ``best`` and the vectors of this segment."""
         length = _lengths(query)
         centres = self._directions @ (query / length) + self._shifts
         low = high = np.searchsorted(self._keys, centres)
         collisions, unverified = np.zeros(len(self.ids), np.int64), self.ids != query_id
-        best, scores, radius = np.empty(0, np.int64), np.empty(0), _FIRST_RADIUS
+        radius = max(_FIRST_RADIUS, best.farthest(count) if len(best.ids) == count else 0)
         while unverified.any():
             reach = min(_HALF_WIDTH * radius, self._widest)
             lower, higher = np.searchsorted(self._keys, [centres - reach, centres + reach])
@@ -169,16 +187,12 @@ class _SortedProjections:
             unverified[frequent] = False
             # Summed row by row, so that equal vectors get the very same score.
             dots = (self.vectors[frequent] * query).sum(axis=1)
-            best = np.append(best, frequent)
-            scores = np.append(scores, dots / (self._lengths[frequent] * length))
-            kept = np.lexsort((best, -scores))[:count]
-            best, scores = best[kept], scores[kept]
+            best = best.merged(self.ids[frequent], dots / (self._lengths[frequent] * length), count)
 
-            farthest = math.sqrt(max(2 - 2 * scores[-1], 0)) if len(best) == count else math.inf
-            if farthest <= radius:
+            if best.farthest(count) <= radius:
                 break
-            radius = min(radius * _GROWTH, farthest)
-        return self.ids[best], scores
+            radius = min(radius * _GROWTH, best.farthest(count))
+        return best
 
     def _entries_per_vector(self, stretches: Iterable[tuple[int, int]]) -> np.ndarray:
         entries = np.concatenate([self._order[start:stop] for start, stop in stretches])
@@ -197,18 +211,20 @@ def _collision_threshold(projections: int, miss_chance: float) -> int:
 def _search(
     count: int, miss_chance: float, queries: pa.Table, segments: Iterator[Segment]
 ) -> Iterator[pa.RecordBatch]:
+    found: dict[int, _Nearest] = {}
     for segment in segments:
         arrays = _SortedProjections(segment, miss_chance)
         dimension = arrays.vectors.shape[1]
         alike = queries.filter(pc.equal(pc.list_value_length(queries["embedding"]), dimension))
-        if alike.num_rows:
-            query_ids = alike["vec_id"].to_numpy()
-            vectors = _rescaled(from_lists(alike["embedding"])[0].reshape(-1, dimension))
-            ids, scores = zip(*[arrays.nearest(*each, count) for each in zip(query_ids, vectors)])
-            yield pa.record_batch(
-                {
-                    "query_id": np.repeat(query_ids, [len(each) for each in ids]),
-                    "vec_id": np.concatenate(ids),
-                    "score": np.concatenate(scores),
-                }
-            )
+        vectors = _rescaled(from_lists(alike["embedding"])[0].reshape(-1, dimension))
+        for id_, query in zip(alike["vec_id"].to_pylist(), vectors):
+            found[id_] = arrays.improved(found.get(id_, _Nearest()), id_, query, count)
+    if found:
+        ids, scores = zip(*found.values())
+        yield pa.record_batch(
+            {
+                "query_id": np.repeat(list(found), [len(each) for each in ids]),
+                "vec_id": np.concatenate(ids),
+                "score": np.concatenate(scores),
+            }
+        )

@@ -50,6 +50,13 @@ def test_a_search_that_may_miss_nothing_is_exact_over_segments_and_blocks(tables
     assert recall(nearest_neighbours(index, queries), exact) >= 0.95
 
 
+def test_ties_across_the_segments_of_one_task_go_to_the_smallest_ids(tables, output):
+    table = tables.of(VECTOR, *[(vec_id, [0.1, 0.2, 0.7]) for vec_id in range(200)])
+    index = build_vector_index(table, output, IndexSettings(segment_rows=20)).coalesce(1)
+    found = nearest_neighbours(index, table.where("vec_id = 2"))
+    assert [vec_id for _, _, vec_id, _ in rows(found)] == [0, 1, 3, 4, 5]
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(tables, output):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [(1, [1e300, 0.0]), (2, [-1e-300, 0.0]), *[(3, [0.0, 2.0])] * 2, (4, [1.0, 1.0, 1.0])]
