@@ -99,9 +99,11 @@ def _advance(powers: DataFrame) -> tuple[DataFrame, float]:
 def _best_mix(powers: DataFrame) -> np.ndarray:
     """Least squares on sums of products; adding an image to x lowers r by it minus the next one."""
     drops = [f"({old} - {new})" for old, new in zip(_POWERS, _POWERS[1:])]
-    products = powers.selectExpr(*[f"sum({a} * {b})" for a in drops for b in (*drops, "r0")])
-    system = np.array([value or 0.0 for value in products.first()]).reshape(_STEPS, _STEPS + 1)
-    gram, wanted = system[:, :-1], system[:, -1]
+    factors, upper = [*drops, "r0"], np.triu_indices(_STEPS, m=_STEPS + 1)
+    products = powers.selectExpr(*[f"sum({factors[a]} * {factors[b]})" for a, b in zip(*upper)])
+    system = np.zeros((_STEPS, _STEPS + 1))
+    system[upper] = [value or 0.0 for value in products.first()]
+    gram, wanted = system[:, :-1] + np.triu(system[:, :-1], 1).T, system[:, -1]
     scale = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1.0))
     return np.linalg.lstsq(gram / np.outer(scale, scale), wanted / scale, rcond=1e-12)[0] / scale
 

@@ -138,7 +138,10 @@ def test_roots_of_deep_chains_and_none_for_cycles(spark, tables, broadcast_limit
     assert rows(found) == expected
 
 
-def test_page_rank_solves_its_equations(tables):
+@pytest.mark.parametrize("salted", [False, True])
+def test_page_rank_solves_its_equations(tables, request, salted):
+    if salted:
+        request.getfixturevalue("large_table_plans")
     random, size = Random(7), 60
     weights = np.zeros((size, size))
     for _ in range(90):
