@@ -50,6 +50,9 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" or "category-social" describe an element's surroundings or subject.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without|category|tag)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
+# Eight digits are already beyond Unicode, and Python refuses to read numbers of thousands.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass
@@ -91,10 +94,11 @@ def page_blocks(html: str | None) -> list[Block]:
     """The leaves of a whole page in order, with references decoded and white space made single.
 
     Markup, comments and whatever a browser would not show as text are left out. Broken markup is
-    read as far as it makes sense, and a null page has no leaves.
+    read as far as it makes sense, a tag or comment that the page ends in is no text, and a null
+    page has no leaves.
     """
     reader = _Reader()
-    reader.feed(html or "")
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html or ""))
     reader.close()
     return reader.finished()
 
@@ -163,6 +167,11 @@ class _Reader(HTMLParser):
                 self._linked += characters * element.in_link
                 element.characters += characters
 
+    def close(self) -> None:
+        """Some Python versions read unfinished markup as text, and in quadratic time."""
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
+
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers read "<![" as a comment; the inherited method raises on unknown keywords."""
         return self.parse_bogus_comment(start, report)

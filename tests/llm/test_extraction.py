@@ -66,6 +66,22 @@ def test_other_layouts_give_just_the_article(labeller, name):
     assert labeller.main_texts([LAYOUTS[name]])[0].split("\n\n") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    ("ending", "text"),
+    [
+        pytest.param('<a href="/cut/off', "Text", id="cut in a tag"),
+        pytest.param("<!-- cut <b>off", "Text", id="cut in a comment"),
+        pytest.param("<a " * 100_000, "Text", id="tags that never end"),
+        pytest.param("&amp", "Text &", id="cut in a reference"),
+        pytest.param("< 3 <", "Text < 3 <", id="no markup"),
+        pytest.param(f"&#{'9' * 5000};", "Text \N{REPLACEMENT CHARACTER}", id="huge reference"),
+        pytest.param(f"&#{'0' * 5000}65;", "Text A", id="padded reference"),
+    ],
+)
+def test_damaged_pages_keep_their_text_and_leak_no_markup(ending, text):
+    assert [block.text for block in page_blocks(f"<p>Text {ending}")] == [text]
+
+
 def test_odd_pages_have_defined_results(tables, labeller):
     long = "<article>" + f"<p>{ARTICLE[1]}" * 5000
     deep = f"<article>{'<div>' * 5000}<p>😀 {ARTICLE[1]}"
