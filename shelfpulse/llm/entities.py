@@ -36,6 +36,11 @@ _HEXTET = "[0-9A-Fa-f]{1,4}"
 _CAPITALISED = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,40}(?:-\p{Lu}\p{Ll}{1,40})?"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _SECRET_NAME = "(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)"
+# More than a word and the punctuation after it, and not a plain call of a function.
+_UNLIKE_PROSE_OR_CODE = (
+    r"(?=\p{L}{0,512}+(?![.!?])[^\p{L}\p{N}=\s\x22',;]{0,64}+[\p{L}\p{N}=])"
+    r"(?![\p{L}_.]{1,128}+\(\))"
+)
 
 
 class Sameness(Enum):
@@ -48,11 +53,16 @@ class Sameness(Enum):
 
 @dataclass(frozen=True)
 class Detector:
-    """A mention is a ``lead`` that stays as it is, followed by the sensitive ``value``."""
+    """A mention is a ``lead`` that stays as it is, followed by the sensitive ``value``.
+
+    Only the ``guard`` between them may depend on what follows the value. It is asked in the search
+    alone, so that a mention can always be parsed again without its surroundings.
+    """
 
     kind: str
     value: str
     lead: str = ""
+    guard: str = ""
 
 
 SAMENESS = {
@@ -75,8 +85,9 @@ DETECTORS = [
     ),
     Detector(
         "secret",
-        r"(?=\p{L}{0,512}+[^\p{L}\s\x22'.,;!?])[^\s\x22',;]{7,4096}[\p{L}\p{N}=]",
+        r"[^\s\x22',;]{7,4096}[\p{L}\p{N}=]",
         lead=rf"{_SECRET_NAME}[\x22']? ?[=:] ?[\x22']?",
+        guard=_UNLIKE_PROSE_OR_CODE,
     ),
     Detector("secret", r"\p{L}{8,512}", lead=rf"{_SECRET_NAME}(?:=|[\x22']? ?[=:] ?[\x22'])"),
     Detector("secret", "[A-Z0-9]{16}", lead="AKIA"),
@@ -98,7 +109,7 @@ DETECTORS = [
 
 # No mention begins with an ordinary lower-case word; saying so spares trying every detector there.
 _ORDINARY_WORD = r"\p{Ll}*+[.,]?\s(?![=:])"
-_EACH_DETECTOR = "|".join(f"(?:{each.lead})(?:{each.value})" for each in DETECTORS)
+_EACH_DETECTOR = "|".join(f"(?:{each.lead}){each.guard}(?:{each.value})" for each in DETECTORS)
 _ANY_DETECTOR = f"(?!{_ORDINARY_WORD})(?:{_EACH_DETECTOR})"
 MENTION = f"{_WORD_START}(?:{_ANY_DETECTOR}){_WORD_END}"
 
@@ -109,8 +120,9 @@ def mention_pattern(text: Column) -> Column:
     names = F.filter(found, lambda mention: mention["kind"] == "name")
     # In descending order a double name comes before its first half.
     parts = F.sort_array(F.array_distinct(F.flatten(names["values"])), asc=False)
-    choices = F.concat_ws("|", F.lit(_ANY_DETECTOR), parts)
-    return F.concat(F.lit(f"{_WORD_START}(?:"), choices, F.lit(f"){_WORD_END}"))
+    # The parts, which may be thousands or none, are tried only at a capital.
+    start = rf"{_WORD_START}(?:{_ANY_DETECTOR}|(?=\p{{Lu}})(?:(?!)"
+    return F.concat(F.concat_ws("|", F.lit(start), parts), F.lit(f")){_WORD_END}"))
 
 
 def parsed_mention(mention: Column) -> Column:

@@ -66,7 +66,9 @@ def lookalike(kind: Column, entity: Column, seed: Column, attempt: Column) -> Co
     start, end = _kept(_KEPT_START, kind, entity), _kept(_KEPT_END, kind, entity)
     body = entity.substr(F.length(start) + 1, F.length(entity) - F.length(F.concat(start, end)))
     extra_places = F.greatest(attempt - ATTEMPTS_IN_FORMAT + 1, F.lit(0))
-    padding = F.repeat(F.regexp_extract(body, r"[\p{L}\p{N}]", 0), extra_places)
+    # A value of signs alone is padded with digits, or it could never differ from itself.
+    filler = F.regexp_extract(F.concat(body, F.lit("0")), r"[\p{L}\p{N}]", 0)
+    padding = F.repeat(filler, extra_places)
     is_hex = kind.isin("secret", "ipv6") & entity.rlike("^[0-9a-fA-F:-]+$")
     scrambled = F.concat(start, _scrambled(F.concat(padding, body), seed, is_hex), end)
     return F.when(kind == "ipv4", _address(entity, seed, extra_places)).otherwise(scrambled)
