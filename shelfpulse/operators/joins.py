@@ -1,11 +1,19 @@
 """Many-to-one joins that stay balanced when one key holds much of the data."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import (
+    AtomicType,
+    BinaryType,
+    DataType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from shelfpulse.operators.frequent import frequent_values
 
@@ -70,7 +78,8 @@ def with_own_salt(facts: DataFrame, on: Sequence[str], hot: Sequence[int]) -> Da
     The salt comes from a row's values and input partition, not from chance, so a task that is run
     again after an executor is lost sends its rows to the same places.
     """
-    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), _salt_count(facts, on, hot))
+    values = _plain_values(F.struct("*"), facts.schema)
+    salt = F.pmod(F.hash(*values, F.spark_partition_id()), _salt_count(facts, on, hot))
     return facts.withColumn(SALT, salt)
 
 
@@ -80,6 +89,15 @@ def with_every_salt(lookup: DataFrame, on: Sequence[str], hot: Sequence[int]) ->
     return lookup.withColumn(SALT, F.explode(salts))
 
 
+def _plain_values(value: Column, kind: DataType) -> Iterator[Column]:
+    """The single values in a struct at any depth. Spark refuses to hash maps and variants."""
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _plain_values(value[field.name], field.dataType)
+    elif isinstance(kind, AtomicType) and not isinstance(kind, VariantType):
+        yield value
+
+
 def _salt_count(rows: DataFrame, on: Sequence[str], hot: Sequence[int]) -> Column:
     # More salts than partitions, as salted keys are hashed and would leave some partitions idle.
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -50,6 +50,15 @@ def test_hot_keys_match_a_lookup_with_wider_integers(tables, large_table_plans):
     assert column(lookup_join(facts, lookup, ["key"]), "name") == ["a"] * 50
 
 
+def test_hot_rows_may_hold_columns_that_cannot_be_hashed(tables, large_table_plans):
+    facts = tables.of("id int, key int", *enumerate([0] * 50)).selectExpr(
+        "key", "id AS `with.dot`", "struct(array(map(id, id))) AS maps", "parse_json('1') AS json"
+    )
+    joined = lookup_join(facts, tables.of("key int, name string", (0, "a")), ["key"])
+    assert joined.columns == [*facts.columns, "name"]
+    assert column(joined, "name") == ["a"] * 50
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark, skewed, large_table_plans):
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         joined = lookup_join(skewed, spark.range(30_000).toDF("key"), ["key"])
