@@ -26,11 +26,15 @@ GIVEN_NAMES = {
 }
 # Forms of address that announce a name.
 TITLES = "Dr Dra Frau Herr Miss Mlle Mme Mr Mrs Ms Prof Sr Sra".split()
+# Words for a street that follow its name, and words that come before it.
+STREET_ENDINGS = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St".split()
+STREET_OPENINGS = "Alameda Avenida Calle Rua Travessa".split()
 
 _WORD_START = r"(?<![\p{L}\p{N}])"
 _WORD_END = r"(?![\p{L}\p{N}])"
 _NUMBER_START = r"(?<!\d[.,])"
 _NUMBER_END = r"(?!\.\d)"
+_NOT_A_YEAR = r"(?!(?<=\b[Ii]n )(?:19|20)\d\d )"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _CAPITALISED = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,40}(?:-\p{Lu}\p{Ll}{1,40})?"
@@ -74,6 +78,7 @@ SAMENESS = {
     "ipv4": Sameness.EXACT,
     "ipv6": Sameness.ANY_CASE,
     "phone": Sameness.ANY_SEPARATORS,
+    "street": Sameness.ANY_CASE,
     "name": Sameness.ANY_CASE,
 }
 
@@ -92,6 +97,15 @@ DETECTORS = [
     Detector("secret", r"\p{L}{8,512}", lead=rf"{_SECRET_NAME}(?:=|[\x22']? ?[=:] ?[\x22'])"),
     Detector("secret", "[A-Z0-9]{16}", lead="AKIA"),
     Detector("secret", "[A-Za-z0-9]{20,255}", lead="gh[opsu]_|[ps]k_live_|sk-"),
+    Detector("secret", r"[\w-]{20,255}", lead="AIza|github_pat_|glpat-|xox[abprs]-"),
+    Detector("secret", r"[\w-]{8,4096}+\.[\w-]{8,4096}+\.[\w-]{8,4096}", lead="eyJ"),
+    Detector("secret", r"[\w.~+/-]{19,4096}[\w=]", lead="Bearer (?:eyJ)?"),
+    Detector(
+        "secret",
+        r"[A-Za-z0-9+/=\\\s]{31,16384}[A-Za-z0-9+/=]",
+        lead=r"BEGIN (?:[A-Z]{2,10} )?PRIVATE KEY-----\s{0,16}",
+        guard=r"(?=[A-Za-z0-9+/\\]{16})",
+    ),
     Detector("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?"),
     Detector("card", rf"{_NUMBER_START}\d{{4}}(?:[ -]?\d{{4}}){{3}}{_NUMBER_END}"),
     Detector("card", rf"{_NUMBER_START}3[47]\d\d[ -]?\d{{6}}[ -]?\d{{5}}{_NUMBER_END}"),
@@ -101,6 +115,16 @@ DETECTORS = [
     Detector("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}", lead=r"\+1[ .-]?"),
     Detector("phone", r"(?:\(\d{2,3}\) ?\d{3,5}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"),
     Detector("phone", r"\(?\d(?:\)?[ .-]?\d){6,11}", lead=r"\+\d{1,3}[ .-]|\+\d\d"),
+    Detector(
+        "street",
+        rf"{_NUMBER_START}\d{{1,5}} (?:{_CAPITALISED} ){{1,3}}(?:{'|'.join(STREET_ENDINGS)})",
+        guard=_NOT_A_YEAR,
+    ),
+    Detector(
+        "street",
+        rf"{_CAPITALISED}(?: (?:d[aeo]s? )?{_CAPITALISED}){{0,3}},? \d{{1,5}}",
+        lead=rf"(?:{'|'.join(STREET_OPENINGS)}) (?:d[aeo][ls]? )?",
+    ),
     Detector(
         "name", rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}", lead=rf"(?:{'|'.join(TITLES)})\.? "
     ),

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.entities import GIVEN_NAMES, Sameness, has_sameness
+from shelfpulse.llm.entities import GIVEN_NAMES, STREET_ENDINGS, Sameness, has_sameness
 
 # After this many collisions a format counts as used up, and each further attempt is a place longer.
 ATTEMPTS_IN_FORMAT = 8
@@ -31,15 +31,19 @@ _ALPHABETS = {
     r"\p{IsHangul}": "김이박최정강조윤장임한오서신권",
     r"\p{L}": string.ascii_lowercase,
 }
-# Surname endings that show the bearer's gender.
+# Endings of surnames and of unlisted given names that show the bearer's gender.
 _GENDERED_ENDINGS = (
-    "ova eva ová ov ev skaya ska sky ski dóttir sson"
-    " ова ева ина ская ов ев ин ский"
-    " ος ου ης η ας"
+    "ova eva ová ov ev skaya ska sky ski dóttir sson elle ette a o"
+    " ова ева ина ская ов ев ин ский ий а я"
+    " ος ου ης η ας α"
 ).split()
 # The start and the end of an entity that say what it is, not whose it is.
 _KEPT_START = {"card": r"^\d", "iban": r"^[A-Z]{2}", "name": r"^(?:\p{L}['’]|mc)(?=..)"}
-_KEPT_END = {"email": r"\.\p{L}+$", "name": f"(?<=...)(?:{'|'.join(_GENDERED_ENDINGS)})$"}
+_KEPT_END = {
+    "email": r"\.\p{L}+$",
+    "street": f" (?:{'|'.join(STREET_ENDINGS).lower()})$",
+    "name": f"(?<=...)(?:{'|'.join(_GENDERED_ENDINGS)})$",
+}
 
 
 def given_name_swaps(key: str) -> Column:
