@@ -51,6 +51,7 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without|category|tag)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKUP_START = re.compile("<[A-Za-z/!?]")
+_COMMENT = re.compile("<!--(?:-?>|.*?--!?>)", re.DOTALL)
 # Eight digits are already beyond Unicode, and Python refuses to read numbers of thousands.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -172,6 +173,11 @@ class _Reader(HTMLParser):
         if not _MARKUP_START.match(self.rawdata):
             super().close()
 
+    def parse_comment(self, start: int, report: int = 1) -> int:
+        """Browsers also end a comment at "--!>", and take "<!-->" for a whole one."""
+        comment = _COMMENT.match(self.rawdata, start)
+        return comment.end() if comment else -1
+
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers read "<![" as a comment; the inherited method raises on unknown keywords."""
         return self.parse_bogus_comment(start, report)

@@ -71,6 +71,7 @@ def test_other_layouts_give_just_the_article(labeller, name):
     [
         pytest.param('<a href="/cut/off', "Text", id="cut in a tag"),
         pytest.param("<!-- cut <b>off", "Text", id="cut in a comment"),
+        pytest.param("<!-->goes <!--->on <!-- ad --!>here", "Text goes on here", id="odd comments"),
         pytest.param("<a " * 100_000, "Text", id="tags that never end"),
         pytest.param("&amp", "Text &", id="cut in a reference"),
         pytest.param("< 3 <", "Text < 3 <", id="no markup"),
