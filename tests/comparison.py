@@ -1,6 +1,7 @@
 """Looking at Spark results, and holding them to the result of a SQL statement."""
 
 import math
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -46,6 +47,12 @@ def plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def joins_before_packing(frame: DataFrame) -> list[str]:
+    """The joins that a task sets up once for each of the splits that were coalesced into it."""
+    operators = re.findall(r"(?m)^\(\d+\) (\w+)", plan(frame))
+    return [name for name in operators[: operators.index("Coalesce")] if name.endswith("Join")]
+
+
 def assert_same(actual: DataFrame, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
