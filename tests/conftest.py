@@ -4,9 +4,10 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.operators import joins
+from shelfpulse.sources import workbooks
 from tests.awkward import awkward_tables
 from tests.building import Tables, settings, write_tables
 
@@ -76,3 +77,16 @@ def large_table_plans(spark, monkeypatch) -> Iterator[None]:
     }
     with settings(spark, changes):
         yield
+
+
+@pytest.fixture
+def decoded_batches(monkeypatch) -> list[DataFrame]:
+    """The batches of files that workbook loads have handed to the decoder so far."""
+    batches, check_rows = [], workbooks.check_rows
+
+    def recording(files: DataFrame, legacy: bool = False) -> DataFrame:
+        batches.append(files)
+        return check_rows(files, legacy)
+
+    monkeypatch.setattr(workbooks, "check_rows", recording)
+    return batches

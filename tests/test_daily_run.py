@@ -12,7 +12,7 @@ from shelfpulse.plans.steps import DayRun
 from shelfpulse.rollups.queries import sales_by_month_load
 from shelfpulse.rollups.targets import ROLLUPS, all_rollups, stack_rollups
 from tests.building import detail, failing, post, sale, stored_files, write_tables
-from tests.comparison import column, rows
+from tests.comparison import column, joins_before_packing, rows
 from tests.workbook_files import xlsx
 
 MONDAY, TUESDAY = date(2020, 1, 6), date(2020, 1, 7)
@@ -159,3 +159,15 @@ def test_setting_up_never_drops_a_table_that_owns_its_files(spark, data_dir, out
     with pytest.raises(ValueError, match="not an external table"):
         warehouse_setup(spark, data_dir, output, database)
     assert spark.table(f"{database}.sales").count() == 2
+
+
+def test_each_day_picks_out_its_new_workbooks_once_per_task(
+    spark, empty_dir, tmp_path_factory, output, decoded_batches
+):
+    inbox = tmp_path_factory.mktemp("inbox")
+    for day in (1, 2):
+        (inbox / f"{day}.xlsx").write_bytes(xlsx([["QTD_VENDA"], [day]]))
+        run_daily(spark, empty_dir, str(inbox), output, date(2020, 4, day), retry_wait_seconds=0)
+
+    assert [column(batch, "file_path") for batch in decoded_batches] == [["1.xlsx"], ["2.xlsx"]]
+    assert list(map(joins_before_packing, decoded_batches)) == [[], []]
