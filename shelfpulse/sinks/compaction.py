@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.schemas import BIGINT, struct
+from shelfpulse.sinks.manifests import Partition
 from shelfpulse.sinks.tables import VersionedTable
 
 FILE_BYTES = 64 * 1024**2
@@ -46,14 +47,12 @@ def compaction(table: VersionedTable, file_bytes: int = FILE_BYTES) -> Iterator[
         yield
         return
 
-    def merged(rows: DataFrame) -> DataFrame:
-        keys = list(table.partition_by)
-        counts = ",".join(f"{'/'.join(map(str, key))}:{count}" for key, count in wanted.items())
-        count = F.str_to_map(F.lit(counts))[F.array_join(F.array(*keys), "/", "None")].cast("long")
+    def merged(partition: Partition, rows: DataFrame) -> DataFrame:
+        if wanted[partition] == 1:
+            return rows.coalesce(1)
         # By values and input partition, not by chance, so a repeated task gives the same files.
-        file = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), count)
-        dealt = rows.withColumn("_file", file).repartition(sum(wanted.values()), *keys, "_file")
-        return dealt.drop("_file")
+        keyed = rows.withColumn("_file", F.xxhash64(*rows.columns, F.spark_partition_id()))
+        return keyed.repartition(wanted[partition], "_file").drop("_file")
 
     with table.rewriting(wanted, merged):
         yield

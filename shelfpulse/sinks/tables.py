@@ -15,6 +15,7 @@ rewrite of files may overlap in time; a replacement fails if the table changed w
 import re
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfpulse.sinks import files
+from shelfpulse.sinks.concurrency import side_by_side
 from shelfpulse.sinks.manifests import Manifest, Partition, has_manifest
 
 _APPEND, _REPLACE, _REWRITE = "append", "replace", "rewrite"
@@ -169,7 +171,9 @@ class AppendTable:
         history = self._history()
         if any(earlier.name == batch for earlier in history):
             return False
-        with self._staged(rows) as staging:
+        writer = conform(rows, self.schema).write.mode("append").partitionBy(*self.partition_by)
+        with self._staging() as staging:
+            writer.parquet(staging.path)
             for partition in claimed:
                 files.make_folder(self.spark, f"{staging.path}/{self._subfolder(partition)}")
             now = self._history()
@@ -179,11 +183,9 @@ class AppendTable:
         return True
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[files.OwnFolder]:
-        writer = conform(rows, self.schema).write.mode("append").partitionBy(*self.partition_by)
+    def _staging(self) -> Iterator[files.OwnFolder]:
         staging = files.OwnFolder(self.spark, f"{self.path}/_staging", "write")
         try:
-            writer.parquet(staging.path)
             yield staging
         except Exception:
             staging.remove()
@@ -234,17 +236,27 @@ class VersionedTable(AppendTable):
 
     @contextmanager
     def rewriting(
-        self, partitions: Iterable[Partition], arrange: Callable[[DataFrame], DataFrame]
+        self, partitions: Iterable[Partition], arrange: Callable[[Partition, DataFrame], DataFrame]
     ) -> Iterator[None]:
         """Write the present rows of ``partitions`` anew, and switch to them when the block ends.
 
-        ``arrange`` decides on the files and must keep every row. Later appends are not affected.
+        ``arrange`` decides on the files of one partition and must keep every row. Later appends are
+        not affected.
         """
         if not self.partition_by:
             raise ValueError("only the files of a partitioned table can be rewritten")
         history = self._history()
         sources = self._manifest(history).only(partitions)
-        with self._staged(arrange(self._scan(self._folders(history, sources)))) as staging:
+
+        # Straight into the partition's folder: with partitionBy, a task sorts all its rows first.
+        def write(partition: Partition, folder: str) -> None:
+            rows = self._scan(self._folders(history, sources.only([partition])))
+            arranged = conform(arrange(partition, rows), self.schema).drop(*self.partition_by)
+            arranged.write.parquet(f"{folder}/{self._subfolder(partition)}")
+
+        with self._staging() as staging:
+            writes = [partial(write, partition, staging.path) for partition in sources.batches]
+            side_by_side(self.spark, *writes)
             yield
             history = self._history()
             if sources.without(self._manifest(history)).batches:
