@@ -12,7 +12,7 @@ from shelfpulse.plans.steps import DayRun
 from shelfpulse.rollups.queries import sales_by_month_load
 from shelfpulse.rollups.targets import ROLLUPS, all_rollups, stack_rollups
 from tests.building import detail, failing, post, sale, stored_files, write_tables
-from tests.comparison import column, joins_before_packing, rows
+from tests.comparison import column, joins_before_packing, plan, rows
 from tests.workbook_files import xlsx
 
 MONDAY, TUESDAY = date(2020, 1, 6), date(2020, 1, 7)
@@ -171,3 +171,15 @@ def test_each_day_picks_out_its_new_workbooks_once_per_task(
 
     assert [column(batch, "file_path") for batch in decoded_batches] == [["1.xlsx"], ["2.xlsx"]]
     assert list(map(joins_before_packing, decoded_batches)) == [[], []]
+
+
+def test_a_day_neither_shuffles_nor_sorts_the_contents_of_its_workbooks(
+    spark, empty_dir, tmp_path_factory, output, decoded_batches, large_table_plans
+):
+    inbox = tmp_path_factory.mktemp("inbox")
+    (inbox / "a.xlsx").write_bytes(xlsx([["QTD_VENDA"], [7]]))
+    day = run_daily(spark, empty_dir, str(inbox), output, date(2020, 4, 1), retry_wait_seconds=0)
+
+    assert column(day.where("table_name = 'sales'"), "qty") == [7]
+    (batch,) = decoded_batches
+    assert not {"Exchange", "Sort"} & set(plan(batch).split())
