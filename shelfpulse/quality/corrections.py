sales_file_restatement: rewrite months without sorting their records

Symptom: Deleting superseded files from a large sales table spilled to disk.
Evidence: Each task sorted all its kept records by month before writing them back, 101 MB in one task on 6.0 million sales; too many files to broadcast also sent all records through three sorted joins.
Fix: One scan finds each month's totals and withdrawn files, and keep_only streams every affected month into its own folder, filtered by that month's files.
Effect: at 1 GB of input CPU 386 -> 424 s, shuffle 2.28 -> 2.28 GB, spill 0.21 -> 0.00 GB, read 1.61 -> 1.59 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 808 -> 336 MB; at 6 GB of input CPU 1571 -> 1636 s, shuffle 13.83 -> 13.83 GB, spill 8.17 -> 0.00 GB, read 9.64 -> 9.54 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 953 -> 705 MB; with hot keys, at 1 GB of input CPU 411 -> 477 s, shuffle 2.31 -> 2.31 GB, spill 0.22 -> 0.00 GB, read 1.76 -> 1.70 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 808 -> 336 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import PERIOD_KEYS, is_period_among, with_period
+from shelfpulse.functions.dates import PERIOD_KEYS, Period, is_period_among, with_period
 from shelfpulse.functions.numbers import row_count, total_qty
 from shelfpulse.operators.joins import fits_broadcast, lookup_join
 from shelfpulse.operators.ranking import top_per_group
@@ -48,31 +48,51 @@ class CorrectableSales:
         lead the next run to the same months and the same totals.
         """
         superseded = checkpointed(superseded_files(register))
-        withdrawn = lookup_join(self.records.read(), superseded, ["file_id"], "left_semi")
-        months = self.records.partitions_of(withdrawn)
+        parts = checkpointed(_split_totals(self.records.read(), superseded))
+        is_withdrawn = F.col("withdrawn_file").isNotNull()
+        months = self.records.partitions_of(parts.where(is_withdrawn))
         if not months:
             return False
-        kept = lookup_join(self.records.read(months), superseded, ["file_id"], "left_anti")
         totals, is_affected = self.totals.read(), is_period_among(months)
-        self.totals.replace(
-            stack(totals.where(~is_affected), _restated(totals.where(is_affected), kept))
-        )
-        if fits_broadcast(superseded):
-            self.records.keep_only(kept, months)
-        else:
-            # The join has shuffled the records, so they must be sorted into their months again.
-            self.records.replace(kept, partitions=months)
+        restated = _restated(totals.where(is_affected), parts.where(is_affected & ~is_withdrawn))
+        self.totals.replace(stack(totals.where(~is_affected), restated))
+        all_fit = fits_broadcast(superseded)
+
+        def kept(month: Period, records: DataFrame) -> DataFrame:
+            withdrawn = parts.where(is_withdrawn & is_period_among([month]))
+            files = withdrawn.select(F.col("withdrawn_file").alias("file_id"))
+            if all_fit:
+                return records.join(F.broadcast(files), "file_id", "left_anti")
+            # One month's files are measured anew, as they usually fit when all of them do not.
+            return lookup_join(records, files, ["file_id"], "left_anti")
+
+        self.records.keep_only(kept, months)
         return True
 
 
-def _monthly_totals(records: DataFrame) -> DataFrame:
-    return records.groupBy(*PERIOD_KEYS).agg(row_count(), total_qty())
+def _monthly_totals(records: DataFrame, *keys: str) -> DataFrame:
+    return records.groupBy(*PERIOD_KEYS, *keys).agg(row_count(), total_qty())
+
+
+def _split_totals(records: DataFrame, superseded: DataFrame) -> DataFrame:
+    """The totals of each month by ``withdrawn_file``, which is null for the records that stay."""
+    marks = superseded.withColumn("withdrawn_file", F.col("file_id"))
+    if fits_broadcast(marks):
+        amounts = records.withColumn("row_count", F.lit(1))
+    else:
+        # The join will shuffle and sort its input, so it gets each file's totals and not its rows.
+        amounts = checkpointed(_monthly_totals(records, "file_id"))
+    return (
+        lookup_join(amounts, marks, ["file_id"], "left")
+        .groupBy(*PERIOD_KEYS, "withdrawn_file")
+        .agg(F.sum("row_count").alias("row_count"), total_qty())
+    )
 
 
-def _restated(totals: DataFrame, kept: DataFrame) -> DataFrame:
+def _restated(totals: DataFrame, kept_totals: DataFrame) -> DataFrame:
     ever_loaded = totals.selectExpr(*PERIOD_KEYS, "row_count + removed_rows AS loaded_rows")
     return (
-        stack(_monthly_totals(kept), ever_loaded)
+        stack(kept_totals, ever_loaded)
         .groupBy(*PERIOD_KEYS)
         .agg(
             F.sum("row_count").alias("row_count"),

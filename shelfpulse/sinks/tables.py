@@ -30,6 +30,9 @@ from shelfpulse.sinks.manifests import Manifest, Partition, has_manifest
 _APPEND, _REPLACE, _REWRITE = "append", "replace", "rewrite"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Given a partition and its stored rows, the rows to write in their place.
+PartitionRewrite = Callable[[Partition, DataFrame], DataFrame]
+
 
 class _Batch(NamedTuple):
     folder: str
@@ -226,37 +229,45 @@ class VersionedTable(AppendTable):
         return self._publish(self._arranged(rows), _REPLACE, batch_name(batch), partitions)
 
     def keep_only(
-        self, kept: DataFrame, partitions: Iterable[Partition], batch: str | None = None
+        self,
+        kept: DataFrame | PartitionRewrite,
+        partitions: Iterable[Partition],
+        batch: str | None = None,
     ) -> bool:
         """Like ``replace``, for rows that were mostly just filtered from ``partitions``.
 
-        Such rows already lie by partition, so they are written back without a shuffle.
+        Such rows already lie by partition, so they are written back without a shuffle. If ``kept``
+        is a function that filters one partition at a time, they are not sorted either.
         """
-        return self._publish(kept, _REPLACE, batch_name(batch), partitions)
+        batch = batch_name(batch)
+        if isinstance(kept, DataFrame):
+            return self._publish(kept, _REPLACE, batch, partitions)
+        history = self._history()
+        if any(earlier.name == batch for earlier in history):
+            return False
+
+        # Spark splits even a small scan over all cores, which would multiply the files.
+        def filtered(partition: Partition, rows: DataFrame) -> DataFrame:
+            return kept(partition, rows.coalesce(max(1, len(rows.inputFiles()))))
+
+        with self._staging() as staging:
+            self._write_each(staging, history, partitions, filtered)
+            if self._history() != history:
+                raise RuntimeError(f"another writer changed {self.path} during batch {batch}")
+            self._commit(staging, history, _REPLACE, batch)
+        return True
 
     @contextmanager
     def rewriting(
-        self, partitions: Iterable[Partition], arrange: Callable[[Partition, DataFrame], DataFrame]
+        self, partitions: Iterable[Partition], arrange: PartitionRewrite
     ) -> Iterator[None]:
         """Write the present rows of ``partitions`` anew, and switch to them when the block ends.
 
         ``arrange`` decides on the files of one partition and must keep every row. Later appends are
         not affected.
         """
-        if not self.partition_by:
-            raise ValueError("only the files of a partitioned table can be rewritten")
-        history = self._history()
-        sources = self._manifest(history).only(partitions)
-
-        # Straight into the partition's folder: with partitionBy, a task sorts all its rows first.
-        def write(partition: Partition, folder: str) -> None:
-            rows = self._scan(self._folders(history, sources.only([partition])))
-            arranged = conform(arrange(partition, rows), self.schema).drop(*self.partition_by)
-            arranged.write.parquet(f"{folder}/{self._subfolder(partition)}")
-
         with self._staging() as staging:
-            writes = [partial(write, partition, staging.path) for partition in sources.batches]
-            side_by_side(self.spark, *writes)
+            sources = self._write_each(staging, self._history(), partitions, arrange)
             yield
             history = self._history()
             if sources.without(self._manifest(history)).batches:
@@ -274,6 +285,27 @@ class VersionedTable(AppendTable):
         )
         return [folder for folder in written if folder not in current]
 
+    def _write_each(
+        self,
+        staging: files.OwnFolder,
+        history: Sequence[_Batch],
+        partitions: Iterable[Partition],
+        rewrite: PartitionRewrite,
+    ) -> Manifest:
+        """Stage the new rows of each partition, and return the folders they were made from."""
+        if not self.partition_by:
+            raise ValueError("only the files of a partitioned table can be rewritten")
+        sources = self._manifest(history).only(partitions)
+
+        # Straight into the partition's folder: with partitionBy, a task sorts all its rows first.
+        def write(partition: Partition) -> None:
+            rows = self._scan(self._folders(history, sources.only([partition])))
+            rewritten = conform(rewrite(partition, rows), self.schema).drop(*self.partition_by)
+            rewritten.write.parquet(f"{staging.path}/{self._subfolder(partition)}")
+
+        side_by_side(self.spark, *[partial(write, partition) for partition in sources.batches])
+        return sources
+
 
 def save_snapshot(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the current content of the table at ``path`` and read them back."""

@@ -2,13 +2,15 @@
 
 import math
 import re
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfpulse.schemas import INPUT_TABLES
@@ -47,6 +49,24 @@ def plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def readers_of(spark: SparkSession, folder: str) -> Iterator[list[DataFrame]]:
+    """The frames that the block collects, checkpoints or writes from files in ``folder``."""
+    frames, kind = [], type(spark.range(0))
+
+    def recording(action):
+        def run(frame):
+            if any(f"/{folder}" in file for file in frame.inputFiles()):
+                frames.append(frame)
+            return action(frame)
+
+        return run
+
+    actions = {name: recording(getattr(kind, name)) for name in ("collect", "checkpoint")}
+    with patch.multiple(kind, write=property(recording(kind.write.fget)), **actions):
+        yield frames
+
+
 def joins_before_packing(frame: DataFrame) -> list[str]:
     """The joins that a task sets up once for each of the splits that were coalesced into it."""
     operators = re.findall(r"(?m)^\(\d+\) (\w+)", plan(frame))

@@ -9,8 +9,8 @@ from shelfpulse.quality import keying, publishing, repeats
 from shelfpulse.quality.catalogs import BrandMaster
 from shelfpulse.quality.corrections import CorrectableSales
 from shelfpulse.rollups.targets import ROLLUPS
-from tests.building import at, sale, stored_files
-from tests.comparison import column, rows
+from tests.building import at, sale, settings, stored_files
+from tests.comparison import column, plan, readers_of, rows
 
 
 def test_a_repair_keeps_equal_sales_of_the_latest_load_and_is_stable(tables):
@@ -75,6 +75,44 @@ def test_corrections_recover_from_a_stop_between_their_writes(spark, correctable
     assert rows(restarted.totals.read()) == RESTATED
 
 
+def broadcast_limit(spark, size):
+    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": size})
+
+
+def versions(tables, *file_ids):
+    file = {"file_name": "loja.xlsx", "received_at": at("2019-12-01")}
+    return tables.named("sale_files", *[file | {"file_id": file_id} for file_id in file_ids])
+
+
+# The smaller limit holds the files withdrawn from one month, but not all superseded files.
+@pytest.mark.parametrize("limit", ["10m", "100"])
+def test_corrections_neither_sort_nor_shuffle_the_records(spark, tables, correctable, limit):
+    with broadcast_limit(spark, limit), readers_of(spark, "corrected_sales") as frames:
+        correctable.apply_corrections(versions(tables, 1, *range(10, 30)))
+
+    totals, *rewrites = frames
+    assert ") Sort" not in plan(totals) and len(rewrites) == 3
+    for records in rewrites:
+        # With year and month among its columns, the write itself would sort by them.
+        assert set(records.columns) == set(sale())
+        assert ") Sort" not in plan(records) and ") Exchange" not in plan(records)
+    assert rows(correctable.totals.read()) == RESTATED
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_corrections_count_repeated_and_incomplete_records(spark, tables, output, limit):
+    staying = [sale(file_id=None)] * 2 + [sale(None, None, file_id=3, brand=None)] * 2
+    sales = CorrectableSales(spark, output)
+    sales.add(tables.sales(*staying, sale(), sale(), sale(None, 5)), "monday")
+    sales.add(tables.sales(sale(file_id=2), sale(loaded_at="2019-12-12")), "tuesday")
+
+    with broadcast_limit(spark, limit):
+        assert sales.apply_corrections(versions(tables, None, 1, 1, 2, 3))
+
+    assert rows(sales.totals.read()) == [(None, None, 2, None, 1), (2019, 12, 2, 2, 4)]
+    assert rows(sales.records.read().drop("year", "month")) == rows(tables.sales(*staying))
+
+
 def test_the_brand_list_ends_the_same_when_older_sales_come_later_or_again(spark, tables, output):
     newer = tables.sales(
         sale("2019-12-05", brand_id=2, brand="Nova"),

@@ -154,6 +154,29 @@ def test_upsert_replaces_rows_with_the_same_keys(yearly, tables):
     assert rows(yearly.read()) == [(2019, None, 7), (2019, "a", 2), (2020, "a", 8)]
 
 
+def test_filtering_by_partition_is_done_once_and_spares_the_others(yearly, tables):
+    small = [(year, "a", 1) for year in (None, 2019, 2020)]
+    yearly.append(tables.of(COLUMNS, *small, (2019, "b", 2)))
+    years = [(None,), (2019,), (2021,)]
+
+    assert yearly.keep_only(lambda _, stored: stored.where("qty > 1"), years, "monday")
+    assert not yearly.keep_only(lambda _, stored: stored.limit(0), years, "monday")
+    assert rows(yearly.read()) == [(2019, "b", 2), (2020, "a", 1)]
+
+
+def test_filtering_by_partition_that_fails_or_is_overtaken_removes_nothing(yearly, tables):
+    def overtaken(_, stored):
+        yearly.append(tables.of(COLUMNS, (2019, "b", 2)))
+        return stored.limit(0)
+
+    yearly.append(tables.of(COLUMNS, (2019, "a", 1)))
+    with pytest.raises(Exception, match="made-up outage"):
+        yearly.keep_only(lambda _, stored: failing(stored), [(2019,)])
+    with pytest.raises(RuntimeError, match="another writer"):
+        yearly.keep_only(overtaken, [(2019,)])
+    assert rows(yearly.read()) == [(2019, "a", 1), (2019, "b", 2)]
+
+
 def test_a_failed_write_does_not_cut_short_the_one_beside_it(spark, growing, tables):
     with pytest.raises(OSError):
         side_by_side(
