@@ -1,16 +1,19 @@
 """The trusted sales: what stands of the loaded records, under master-list names."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import days_between
-from shelfpulse.functions.numbers import row_count, total_qty
-from shelfpulse.operators.joins import lookup_join
+from shelfpulse.functions.numbers import row_count, sum_or_zero, total_qty
+from shelfpulse.operators.joins import fits_broadcast, lookup_join
 from shelfpulse.operators.stacking import stack
 from shelfpulse.quality.reconciliation import void_loads
-from shelfpulse.quality.repeats import LOAD
+from shelfpulse.quality.repeats import LOAD, load_totals
 from shelfpulse.rollups.targets import ROLLUPS, monthly_grain
 from shelfpulse.sinks.concurrency import side_by_side
 from shelfpulse.sinks.releases import Release, latest_release, next_release
@@ -29,22 +32,39 @@ def publish_trusted_sales(
 ) -> None:
     """Replace all six tables at once, if the stored clean and left-out rows add up to the input."""
     spark = records.sparkSession
-    judged = _with_reason(records, register)
-    standing = judged.where(F.col("reason").isNull())
-    renamed = _with_listed_name(_with_listed_name(standing, brands, "brand"), lines, "line")
+    loads = checkpointed(load_totals(records))
+    void = void_loads(records, register, loads)
     with next_release(spark, f"{folder}/trusted_sales") as draft:
-        clean = draft.write(CLEAN, renamed.select(records.columns))
-        left_out = draft.write(LEFT_OUT, judged.where(F.col("reason").isNotNull()))
-        _check_balance(records, stack(clean, left_out))
-        grain = checkpointed(monthly_grain(clean))
+        with _judged(records, void) as judged:
+            standing = judged.where(F.col("reason").isNull())
+            renamed = _with_listed_name(_with_listed_name(standing, brands, "brand"), lines, "line")
+            clean = draft.write(CLEAN, renamed.select(records.columns))
+            left_out = draft.write(LEFT_OUT, judged.where(F.col("reason").isNotNull()))
+        grain = checkpointed(monthly_grain(clean, row_count()))
+        _check_balance(loads, stack(grain, left_out.withColumn("row_count", F.lit(1))))
         side_by_side(spark, *[partial(draft.write, r.name, r.of_grain(grain)) for r in ROLLUPS])
 
 
-def _with_reason(records: DataFrame, register: DataFrame) -> DataFrame:
+@contextmanager
+def _judged(records: DataFrame, void: DataFrame) -> Iterator[DataFrame]:
+    """The records with their ``reason``, to be read more than once within the block.
+
+    A broadcast join is cheap to repeat. One that shuffles the records is run once and kept on disk.
+    """
+    judged = _with_reason(records, void)
+    if not fits_broadcast(void):
+        judged.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield judged
+    finally:
+        judged.unpersist()
+
+
+def _with_reason(records: DataFrame, void: DataFrame) -> DataFrame:
     """Add the first ``reason`` for leaving a record out: its load's, 'bad_date' or 'no_qty'."""
     delay = days_between("sold_at", "loaded_at")
     own = F.when(delay.isNull() | (delay < 0), "bad_date").when(F.col("qty").isNull(), "no_qty")
-    marked = lookup_join(records, void_loads(records, register), LOAD, "left")
+    marked = lookup_join(records, void, LOAD, "left")
     return marked.select(*records.columns, F.coalesce("reason", own).alias("reason"))
 
 
@@ -53,7 +73,8 @@ def _with_listed_name(records: DataFrame, catalog: DataFrame, kind: str) -> Data
     return listed.withColumn(kind, F.coalesce("listed", kind)).drop("listed")
 
 
-def _check_balance(records: DataFrame, stored: DataFrame) -> None:
-    expected, found = (rows.agg(row_count(), total_qty()).first() for rows in (records, stored))
+def _check_balance(loaded: DataFrame, stored: DataFrame) -> None:
+    sums = sum_or_zero("row_count").alias("row_count"), total_qty()
+    expected, found = (totals.agg(*sums).first() for totals in (loaded, stored))
     if found != expected:
         raise RuntimeError(f"nothing was published: {found} was written of {expected}")

@@ -8,7 +8,7 @@ from shelfpulse.functions.numbers import row_count, sum_or_zero, total_qty
 from shelfpulse.operators.joins import lookup_join
 from shelfpulse.operators.stacking import stack, stack_labelled
 from shelfpulse.quality.corrections import superseded_files
-from shelfpulse.quality.repeats import LOAD, copied_files, replaced_loads
+from shelfpulse.quality.repeats import LOAD, copied_files, load_totals, replaced_loads
 from shelfpulse.sinks.scratch import checkpointed
 
 _PARTS = {
@@ -19,17 +19,21 @@ _PARTS = {
 }
 
 
-def void_loads(records: DataFrame, register: DataFrame) -> DataFrame:
+def void_loads(
+    records: DataFrame, register: DataFrame, loads: DataFrame | None = None
+) -> DataFrame:
     """The loads whose records do not stand, with the first ``reason`` that applies.
 
     That is 'reload' if the file was loaded again later, 'superseded' if a corrected file replaces
-    it, and 'copied' if it is a copy of another file that is not superseded.
+    it, and 'copied' if it is a copy of another file that is not superseded. A caller that has
+    checkpointed the records' ``load_totals`` saves a scan by passing them as ``loads``.
     """
+    if loads is None:
+        loads = checkpointed(load_totals(records))
     superseded = checkpointed(superseded_files(register))
-    current = lookup_join(records, superseded, ["file_id"], "left_anti")
-    copies = copied_files(current).select("file_id")
+    current = lookup_join(loads, superseded, ["file_id"], "left_anti")
+    copies = copied_files(records, current).select("file_id")
     void_files = stack_labelled("of_file", {"superseded": superseded, "copied": copies})
-    loads = checkpointed(records.select(LOAD).distinct())
     reloads = replaced_loads(loads).withColumn("of_load", F.lit("reload"))
     marked = loads.join(void_files, "file_id", "left").join(reloads, LOAD, "left")
     reasons = marked.select(*LOAD, F.coalesce("of_load", "of_file").alias("reason"))

@@ -17,6 +17,11 @@ from shelfpulse.sinks.scratch import checkpointed
 LOAD = ["file_id", "loaded_at"]
 
 
+def load_totals(records: DataFrame) -> DataFrame:
+    """The ``row_count``, ``qty`` and ``fingerprint`` of each load."""
+    return records.groupBy(LOAD).agg(row_count(), total_qty(), fingerprint(*SALE.names))
+
+
 def replaced_loads(records: DataFrame) -> DataFrame:
     """The loads after which the same file was loaded again."""
     loads = checkpointed(records.select(LOAD).distinct())
@@ -33,15 +38,16 @@ def without_reloads(records: DataFrame) -> DataFrame:
     return lookup_join(records, replaced, LOAD, "left_anti").select(records.columns)
 
 
-def copied_files(records: DataFrame) -> DataFrame:
+def copied_files(records: DataFrame, loads: DataFrame | None = None) -> DataFrame:
     """Each file whose latest load holds exactly the rows of a file with a smaller id.
 
     A fingerprint that ignores row order nominates the smallest id of each group as the original.
     Only the nominated files are then compared row by row. Any that turn out to differ are grouped
     again among themselves, so a fingerprint collision costs time but cannot change the answer.
+
+    Given ``loads``, the ``load_totals`` of some or all files, only those files are considered.
     """
-    loads = records.groupBy(LOAD).agg(row_count(), total_qty(), fingerprint(*SALE.names))
-    undecided = checkpointed(_latest(loads))
+    undecided = checkpointed(_latest(load_totals(records) if loads is None else loads))
     copies = []
     while True:
         nominated = checkpointed(_nominate_originals(undecided))

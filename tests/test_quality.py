@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shelfpulse.quality import keying, publishing, repeats
 from shelfpulse.quality.catalogs import BrandMaster
 from shelfpulse.quality.corrections import CorrectableSales
+from shelfpulse.quality.queries import clean_sales_publish
 from shelfpulse.rollups.targets import ROLLUPS
+from shelfpulse.sinks.releases import Release
 from tests.building import at, sale, settings, stored_files
 from tests.comparison import column, plan, readers_of, rows
 
@@ -188,3 +190,43 @@ def test_tables_that_do_not_add_up_are_never_published(spark, publish, output, m
         publish(sale(), sale())
     with pytest.raises(FileNotFoundError):
         publishing.trusted_sales(spark, output)
+
+
+def test_publishing_reads_the_sales_four_times_and_the_clean_table_once(spark, awkward_dir, output):
+    with readers_of(spark, "sale_records") as loaded, readers_of(spark, "sales/") as stored:
+        clean_sales_publish(spark, awkward_dir, output)
+    assert (len(loaded), len(stored)) == (4, 1)
+
+
+def test_both_published_tables_share_one_shuffle_of_the_sales(spark, publish, monkeypatch):
+    plans, write = {}, Release.write
+
+    def recording(release, name, table):
+        if name in (publishing.CLEAN, publishing.LEFT_OUT):
+            plans[name] = plan(table)
+        return write(release, name, table)
+
+    monkeypatch.setattr(Release, "write", recording)
+    spark.catalog.clearCache()
+    with broadcast_limit(spark, "-1"):
+        publish(sale(), sale(file_id=2))
+
+    assert ["InMemoryTableScan" in steps for steps in plans.values()] == [True, True]
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_equal_sales_stand_without_a_file_or_as_copies_of_a_superseded_one(spark, publish, limit):
+    with broadcast_limit(spark, limit):
+        release = publish(
+            *[sale(file_id=file_id, brand_id=None, brand=None) for file_id in (2, 2, 4, 4)],
+            sale(file_id=None),
+            sale(file_id=None, loaded_at="2019-12-12"),
+            sale(file_id=5, qty=3, loaded_at=None),
+        )
+
+    clean = release.read(publishing.CLEAN).select("file_id", "brand")
+    left_out = release.read(publishing.LEFT_OUT).select("file_id", "reason")
+    assert rows(clean) == [(None, "Listed"), (None, "Listed"), (4, None), (4, None)]
+    assert rows(left_out) == [(2, "superseded"), (2, "superseded"), (5, "bad_date")]
+    assert rows(release.read("sales_by_month")) == [(2019, 12, 4)]
